@@ -46,12 +46,14 @@ class ThreadContext:
         base: str | None = None,
         *,
         thread_messages: DataFrame | None = None,
+        store: DataFrame | None = None,
         rules: Rules | None = None,
         run_time: datetime | None = None,
     ):
         self.spark = spark
         self.tables = Tables(spark, base) if base is not None else None
         self._thread_messages = thread_messages
+        self._store = store
         self._rules = rules
         self._run_time = run_time
 
@@ -76,6 +78,8 @@ class ThreadContext:
 
     @cached_property
     def store(self) -> DataFrame:
+        if self._store is not None:
+            return self._store
         return materialize(store_ops.message_store(self.thread_messages))
 
     @cached_property

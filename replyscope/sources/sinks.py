@@ -26,6 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote moments ago (for example an empty dataset it decided to skip)."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write finished (a ``_SUCCESS`` marker exists)."""
     fs, hpath = _fs(spark, table_dir)
@@ -95,7 +102,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -116,7 +122,7 @@ def read_report_csv(spark: SparkSession, path: str, names: list[str]) -> DataFra
     """Read report CSV files back as text columns; the byte-order mark is not part of the first name."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return (
-        spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
+        spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("emptyValue", "")
         .option("enforceSchema", "true")
@@ -133,3 +139,25 @@ def write_report_json(report: DataFrame, path: str) -> str:
 
 def read_report_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", "false").json(path)
+
+
+def snapshot(new_archive: DataFrame, tombstones: DataFrame, folder: str) -> DataFrame:
+    """Save the archive and tombstone sets as new versions; keep the previous archive if the new one shrank.
+
+    Returns one row per dataset with the row count of the version that stands
+    afterwards and whether a new version was written.
+    """
+    spark = new_archive.sparkSession
+    archive_dir = f"{folder.rstrip('/')}/archive"
+    previous = read_latest(spark, archive_dir)
+    before = previous.count() if previous is not None else -1
+    staged = write_version(new_archive, f"{folder.rstrip('/')}/_staged_archive")
+    new_rows = spark.read.parquet(staged).count()
+    replaced = new_rows >= before
+    if replaced:
+        write_version(spark.read.parquet(staged), archive_dir)
+    archive_rows = new_rows if replaced else before
+    dead_path = write_version(tombstones.select("id").distinct(), f"{folder.rstrip('/')}/tombstones")
+    dead_rows = spark.read.parquet(dead_path).count()
+    schema = "dataset string, rows bigint, replaced boolean"
+    return spark.createDataFrame([("archive", archive_rows, replaced), ("tombstones", dead_rows, True)], schema)
