@@ -103,19 +103,13 @@ def conversation_roots(links: DataFrame) -> DataFrame:
     return state.select("id", "top_id", F.col("dist").cast("int").alias("depth"), "top_end")
 
 
-def reply_chains(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every seed's chain: ``(seed_id, hop, id, chain_end)``, hop 0 being the seed.
+def jump_levels(links: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Jump tables ``(id, anc, anc_end)``: for each level, the ancestor ``step`` hops up, with ``step = 2**k``.
 
-    ``links`` comes from ``parent_links``; ``seeds`` has a ``seed_id`` column of
-    stored message ids (repeats are collapsed). Every row carries its chain's end.
+    Level ``k + 1`` is level ``k`` joined with itself. Each level is checkpointed,
+    since the next one reads it twice; the list ends at the first empty level.
     """
     nodes = links.select("id", "up", "end")
-    seed_ids = seeds.select(F.col("seed_id")).where(F.col("seed_id").isNotNull()).distinct()
-    chain = materialize(
-        seed_ids.join(nodes, seed_ids["seed_id"] == nodes["id"], "inner").select(
-            "seed_id", F.lit(0).cast("long").alias("hop"), "id", "end"
-        )
-    )
     ends = nodes.select(F.col("id").alias("anc"), F.col("end").alias("anc_end"))
     jump = materialize(
         nodes.where(F.col("up").isNotNull())
@@ -123,26 +117,51 @@ def reply_chains(links: DataFrame, seeds: DataFrame) -> DataFrame:
         .join(ends, "anc", "inner")
         .select("id", "anc", "anc_end")
     )
+    levels = []
     step = 1
-    rounds = 0
     while not jump.isEmpty():
-        rounds += 1
-        if rounds > MAX_ROUNDS:
+        if len(levels) >= MAX_ROUNDS:
             raise RuntimeError("parent links contain a cycle")
-        grown = chain.join(jump, "id", "inner").select(
-            "seed_id",
-            (F.col("hop") + F.lit(step)).alias("hop"),
-            F.col("anc").alias("id"),
-            F.col("anc_end").alias("end"),
-        )
-        next_jump = (
+        levels.append((jump, step))
+        jump = materialize(
             jump.alias("a")
             .join(jump.alias("b"), F.col("a.anc") == F.col("b.id"), "inner")
             .select(F.col("a.id").alias("id"), F.col("b.anc").alias("anc"), F.col("b.anc_end").alias("anc_end"))
         )
-        chain = materialize(chain.unionByName(grown))
-        jump = materialize(next_jump)
         step *= 2
+    return levels
+
+
+def reply_chains(links: DataFrame, seeds: DataFrame, levels: list[tuple[DataFrame, int]] | None = None) -> DataFrame:
+    """Every seed's chain: ``(seed_id, hop, id, chain_end)``, hop 0 being the seed.
+
+    ``links`` comes from ``parent_links``; ``seeds`` has a ``seed_id`` column of
+    stored message ids (repeats are collapsed). Every row carries its chain's end.
+
+    After level ``k`` every seed holds its hops ``[0, 2**(k+1))``: each chain row
+    looks up its ancestor ``2**k`` hops up and adds it as a new row. The levels
+    are applied as a linear plan of left joins and materialized once.
+    """
+    nodes = links.select("id", "up", "end")
+    if levels is None:
+        levels = jump_levels(links)
+    seed_ids = seeds.select(F.col("seed_id")).where(F.col("seed_id").isNotNull()).distinct()
+    chain = seed_ids.join(nodes, seed_ids["seed_id"] == nodes["id"], "inner").select(
+        "seed_id", F.lit(0).cast("long").alias("hop"), "id", "end"
+    )
+    for jump, step in levels:
+        joined = chain.join(jump, "id", "left")
+        here = F.struct(F.col("hop").alias("hop"), F.col("id").alias("id"), F.col("end").alias("end"))
+        up = F.when(
+            F.col("anc").isNotNull(),
+            F.struct(
+                (F.col("hop") + F.lit(step)).alias("hop"), F.col("anc").alias("id"), F.col("anc_end").alias("end")
+            ),
+        )
+        chain = joined.select(
+            "seed_id", F.explode(F.filter(F.array(here, up), lambda r: r.isNotNull())).alias("r")
+        ).select("seed_id", "r.hop", "r.id", "r.end")
+    chain = materialize(chain)
     tops = chain.where(F.col("end").isNotNull()).select("seed_id", F.col("end").alias("chain_end"))
     return chain.join(tops, "seed_id", "inner").select(
         "seed_id", F.col("hop").cast("int").alias("hop"), "id", "chain_end"

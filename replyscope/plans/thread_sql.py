@@ -260,3 +260,89 @@ SELECT 'brand_export' AS source, count(*) AS n FROM export_seeds WHERE is_seed A
 UNION ALL SELECT 'customer_export', count(*) FROM export_seeds WHERE NOT is_seed AND message_id IS NOT NULL
 UNION ALL SELECT 'archive', count(DISTINCT id) FROM thread_messages
 """
+
+ARCHIVE_FIRST_SEEN_SQL = """
+SELECT id, seq, fetched_at, favorite_count, retweet_count, text FROM thread_messages
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
+"""
+
+MESSAGE_PERMALINKS_SQL = _with(_STORE_CTE) + """
+SELECT id, 'http://chirp.example.com/' || CAST(user_id AS VARCHAR) || '/status/' || CAST(id AS VARCHAR) AS url FROM store
+"""
+
+REPORT_DATES_SQL = _with(_STORE_CTE) + """
+SELECT id, strftime(created_ts, '%m/%d/%Y %I:%M:%S %p') AS report_text,
+       strftime(created_ts, '%a %b %d %H:%M:%S +0000 %Y') AS api_text,
+       strftime(created_ts, '%Y-%m-%d %H:%M:%S') AS db_text, CAST(created_ts AS DATE) AS day
+FROM store
+"""
+
+TIMESTAMP_NORMALIZE_SQL = """
+WITH copies AS (SELECT DISTINCT seq, id, created_at FROM thread_messages),
+parsed AS (
+    SELECT seq, id,
+        CASE WHEN substr(trim(created_at), 1, 3) IN ('Mon','Tue','Wed','Thu','Fri','Sat','Sun')
+             THEN try_strptime(trim(created_at), '%a %b %d %H:%M:%S +0000 %Y') END AS api,
+        try_strptime(trim(created_at), '%Y-%m-%d %H:%M:%S') AS db,
+        try_strptime(trim(created_at), '%m/%d/%Y %I:%M:%S %p') AS rep
+    FROM copies)
+SELECT seq, id, CAST(coalesce(api, db, rep) AS TIMESTAMP) AS created_ts,
+       CASE WHEN api IS NOT NULL THEN 'api' WHEN db IS NOT NULL THEN 'database'
+            WHEN rep IS NOT NULL THEN 'report' END AS created_format
+FROM parsed
+"""
+
+REPLY_TAGS_SQL = _with(_STORE_CTE, _ROLES_CTE) + """
+SELECT s.id,
+""" + ",\n".join(
+    f"""  EXISTS (SELECT 1 FROM marker_rules r WHERE r.channel = 'thread' AND r.use = '{u}'
+                  AND contains(lower(s.text), lower(r.pattern))) AS {u}"""
+    for u in ("is_support", "agent_a", "agent_b", "escalated", "care_team")
+) + """
+FROM store s JOIN roles r USING (id) WHERE r.role <> 'customer'
+"""
+
+EXPORT_LOOKUP_SQL = _with(_STORE_CTE, _EXPORT_CTE) + """
+SELECT id, user_id, created_ts, text FROM store
+WHERE id IN (SELECT message_id FROM export_seeds WHERE message_id IS NOT NULL)
+"""
+
+HYDRATED_MESSAGES_SQL = _with(_STORE_CTE) + """
+SELECT s.id, s.created_ts, s.text, a.id AS author_id, a.screen_name AS author_screen_name,
+       a.name AS author_name, a.followers_count AS author_followers_count
+FROM store s JOIN accounts a ON a.id = s.user_id
+"""
+
+CONVERSATION_SIZES_SQL = _with(
+    _STORE_CTE, _ROLES_CTE,
+    """up(id, hop, cur, parent) AS (
+        SELECT id, 0, id, in_reply_to_status_id FROM store
+        UNION ALL
+        SELECT u.id, u.hop + 1, m.id, m.in_reply_to_status_id FROM up u JOIN store m ON m.id = u.parent)""",
+    """roots AS (SELECT id, cur AS top_id, hop AS depth FROM up
+                 QUALIFY row_number() OVER (PARTITION BY id ORDER BY hop DESC) = 1)""",
+    recursive=True,
+) + """
+SELECT r.top_id, count(*) AS n_messages, count(*) FILTER (WHERE x.role <> 'customer') AS n_brand,
+       CAST(max(r.depth) AS INTEGER) AS max_depth, min(s.created_ts) AS first_ts, max(s.created_ts) AS last_ts
+FROM roots r JOIN store s USING (id) JOIN roles x USING (id)
+GROUP BY r.top_id
+"""
+
+ACCOUNT_STORE_SQL = """
+WITH snaps AS (
+    SELECT "user".*, seq FROM thread_messages WHERE "user".id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY "user".id ORDER BY seq DESC) = 1),
+latest AS (
+    SELECT id, name,
+        CASE WHEN substr(trim(created_at), 1, 3) IN ('Mon','Tue','Wed','Thu','Fri','Sat','Sun')
+             THEN try_strptime(trim(created_at), '%a %b %d %H:%M:%S +0000 %Y') END AS created_at,
+        screen_name, url, description, statuses_count, favourites_count, followers_count, friends_count,
+        listed_count, location, time_zone, lang, protected, verified, geo_enabled
+    FROM snaps)
+SELECT * FROM latest
+UNION ALL
+SELECT id, name, CAST(created_at AS TIMESTAMP), screen_name, url, description, statuses_count, favourites_count,
+       followers_count, friends_count, listed_count, location, time_zone, lang, protected, verified, geo_enabled
+FROM accounts WHERE id NOT IN (SELECT id FROM latest)
+"""
