@@ -18,7 +18,7 @@ other side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.session import materialize
@@ -33,28 +33,41 @@ END_MISSING = "missing"
 MAX_ROUNDS = 62
 
 
-def known_ids(store: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """Per id: whether it is stored and whether it is tombstoned."""
-    stored = store.select("id", F.lit(True).alias("stored"), F.lit(False).alias("dead"))
-    dead = tombstones.select("id", F.lit(False).alias("stored"), F.lit(True).alias("dead"))
+def known_ids(store: DataFrame, tombstones: DataFrame, role: Column | None = None) -> DataFrame:
+    """Per id: whether it is stored, whether it is tombstoned and (given ``role``) whether it is a customer message."""
+    customer = (role == F.lit("customer")) if role is not None else F.lit(False)
+    stored = store.select("id", F.lit(True).alias("stored"), F.lit(False).alias("dead"), customer.alias("customer"))
+    dead = tombstones.select("id", F.lit(False).alias("stored"), F.lit(True).alias("dead"), F.lit(False).alias("customer"))
     return (
         stored.unionByName(dead)
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.bool_or("stored").alias("stored"), F.bool_or("dead").alias("dead"))
+        .agg(
+            F.bool_or("stored").alias("stored"),
+            F.bool_or("dead").alias("dead"),
+            F.bool_or(F.coalesce(F.col("customer"), F.lit(False))).alias("customer"),
+        )
     )
 
 
-def parent_links(store: DataFrame, tombstones: DataFrame) -> DataFrame:
+def parent_links(store: DataFrame, tombstones: DataFrame, role: Column | None = None) -> DataFrame:
     """Per stored message: ``up`` (its parent if stored) and ``end`` (how the chain ends there, else null).
 
     ``end`` is ``root`` for a null parent, ``dead`` for an unstored tombstoned
     parent and ``missing`` for an unstored parent that is not tombstoned.
+
+    Given a ``role`` expression over the store, the links also carry each
+    message's ``role`` and ``answers``: the parent's id when a brand message
+    answers a stored customer message, which is the anchor candidate it offers.
     """
-    known = known_ids(store, tombstones).select(
-        F.col("id").alias("parent_id"), F.col("stored").alias("p_stored"), F.col("dead").alias("p_dead")
+    known = known_ids(store, tombstones, role).select(
+        F.col("id").alias("parent_id"),
+        F.col("stored").alias("p_stored"),
+        F.col("dead").alias("p_dead"),
+        F.col("customer").alias("p_customer"),
     )
-    msgs = store.select("id", F.col("in_reply_to_status_id").alias("parent_id"))
+    extra = [role.alias("role")] if role is not None else []
+    msgs = store.select("id", F.col("in_reply_to_status_id").alias("parent_id"), *extra)
     links = msgs.join(known, "parent_id", "left")
     p_stored = F.coalesce(F.col("p_stored"), F.lit(False))
     p_dead = F.coalesce(F.col("p_dead"), F.lit(False))
@@ -64,7 +77,11 @@ def parent_links(store: DataFrame, tombstones: DataFrame) -> DataFrame:
         .when(p_dead, F.lit(END_DEAD))
         .otherwise(F.lit(END_MISSING))
     )
-    return links.select("id", F.when(p_stored, F.col("parent_id")).alias("up"), end.alias("end"))
+    out = [F.col("id"), F.when(p_stored, F.col("parent_id")).alias("up"), end.alias("end")]
+    if role is not None:
+        answers = (F.col("role") != F.lit("customer")) & F.coalesce(F.col("p_customer"), F.lit(False))
+        out += [F.col("role"), F.when(answers, F.col("parent_id")).alias("answers")]
+    return links.select(*out)
 
 
 def conversation_roots(links: DataFrame) -> DataFrame:
@@ -103,19 +120,22 @@ def conversation_roots(links: DataFrame) -> DataFrame:
     return state.select("id", "top_id", F.col("dist").cast("int").alias("depth"), "top_end")
 
 
-def jump_levels(links: DataFrame) -> list[tuple[DataFrame, int]]:
-    """Jump tables ``(id, anc, anc_end)``: for each level, the ancestor ``step`` hops up, with ``step = 2**k``.
+def jump_levels(links: DataFrame, carry: tuple[str, ...] = ()) -> list[tuple[DataFrame, int]]:
+    """Jump tables ``(id, anc, anc_end, anc_<carry>...)``: per level, the ancestor ``step = 2**k`` hops up.
 
     Level ``k + 1`` is level ``k`` joined with itself. Each level is checkpointed,
     since the next one reads it twice; the list ends at the first empty level.
     """
-    nodes = links.select("id", "up", "end")
-    ends = nodes.select(F.col("id").alias("anc"), F.col("end").alias("anc_end"))
+    nodes = links.select("id", "up", "end", *carry)
+    anc_cols = ["anc_end", *[f"anc_{c}" for c in carry]]
+    ends = nodes.select(
+        F.col("id").alias("anc"), F.col("end").alias("anc_end"), *[F.col(c).alias(f"anc_{c}") for c in carry]
+    )
     jump = materialize(
         nodes.where(F.col("up").isNotNull())
         .select("id", F.col("up").alias("anc"))
         .join(ends, "anc", "inner")
-        .select("id", "anc", "anc_end")
+        .select("id", "anc", *anc_cols)
     )
     levels = []
     step = 1
@@ -126,43 +146,53 @@ def jump_levels(links: DataFrame) -> list[tuple[DataFrame, int]]:
         jump = materialize(
             jump.alias("a")
             .join(jump.alias("b"), F.col("a.anc") == F.col("b.id"), "inner")
-            .select(F.col("a.id").alias("id"), F.col("b.anc").alias("anc"), F.col("b.anc_end").alias("anc_end"))
+            .select(F.col("a.id").alias("id"), F.col("b.anc").alias("anc"), *[F.col(f"b.{c}").alias(c) for c in anc_cols])
         )
         step *= 2
     return levels
 
 
-def reply_chains(links: DataFrame, seeds: DataFrame, levels: list[tuple[DataFrame, int]] | None = None) -> DataFrame:
+def reply_chains(
+    links: DataFrame,
+    seeds: DataFrame,
+    levels: list[tuple[DataFrame, int]] | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Every seed's chain: ``(seed_id, hop, id, chain_end)``, hop 0 being the seed.
 
     ``links`` comes from ``parent_links``; ``seeds`` has a ``seed_id`` column of
-    stored message ids (repeats are collapsed). Every row carries its chain's end.
+    stored message ids (repeats are collapsed). Every row carries its chain's end,
+    and the ``carry`` columns of its message (the levels must carry them too).
 
     After level ``k`` every seed holds its hops ``[0, 2**(k+1))``: each chain row
     looks up its ancestor ``2**k`` hops up and adds it as a new row. The levels
     are applied as a linear plan of left joins and materialized once.
     """
-    nodes = links.select("id", "up", "end")
+    nodes = links.select("id", "up", "end", *carry)
     if levels is None:
-        levels = jump_levels(links)
+        levels = jump_levels(links, carry)
     seed_ids = seeds.select(F.col("seed_id")).where(F.col("seed_id").isNotNull()).distinct()
     chain = seed_ids.join(nodes, seed_ids["seed_id"] == nodes["id"], "inner").select(
-        "seed_id", F.lit(0).cast("long").alias("hop"), "id", "end"
+        "seed_id", F.lit(0).cast("long").alias("hop"), "id", "end", *carry
     )
     for jump, step in levels:
         joined = chain.join(jump, "id", "left")
-        here = F.struct(F.col("hop").alias("hop"), F.col("id").alias("id"), F.col("end").alias("end"))
+        here = F.struct(
+            F.col("hop").alias("hop"), F.col("id").alias("id"), F.col("end").alias("end"),
+            *[F.col(c).alias(c) for c in carry],
+        )
         up = F.when(
             F.col("anc").isNotNull(),
             F.struct(
-                (F.col("hop") + F.lit(step)).alias("hop"), F.col("anc").alias("id"), F.col("anc_end").alias("end")
+                (F.col("hop") + F.lit(step)).alias("hop"), F.col("anc").alias("id"), F.col("anc_end").alias("end"),
+                *[F.col(f"anc_{c}").alias(c) for c in carry],
             ),
         )
         chain = joined.select(
             "seed_id", F.explode(F.filter(F.array(here, up), lambda r: r.isNotNull())).alias("r")
-        ).select("seed_id", "r.hop", "r.id", "r.end")
+        ).select("seed_id", "r.*")
     chain = materialize(chain)
     tops = chain.where(F.col("end").isNotNull()).select("seed_id", F.col("end").alias("chain_end"))
     return chain.join(tops, "seed_id", "inner").select(
-        "seed_id", F.col("hop").cast("int").alias("hop"), "id", "chain_end"
+        "seed_id", F.col("hop").cast("int").alias("hop"), "id", "chain_end", *carry
     )

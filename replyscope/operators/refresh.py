@@ -27,6 +27,8 @@ from replyscope.sources.export import export_seeds
 from replyscope.sources.sinks import read_latest, write_version
 
 STATE_TABLES = ("store", "chains", "roles", "interactions")
+# Per-message columns carried along chain rows (see ``parent_links``).
+CHAIN_CARRY = ("role", "answers")
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,9 @@ def _interactions(kept: DataFrame, store: DataFrame, rules: Rules) -> DataFrame:
 def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
     """Compute the full thread state from a store (see ``message_store``)."""
     seeds = thread_ops.stored_seeds(export_seeds(export, rules), store)
-    links = materialize(chain_ops.parent_links(store, tombstones))
-    chains = materialize(chain_ops.reply_chains(links, seeds))
-    attrs = thread_ops.message_attrs(store, role_ops.message_roles(store, rules))
-    roles = materialize(thread_ops.thread_roles(chains, attrs, seeds))
+    links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
+    chains = chain_ops.reply_chains(links, seeds, carry=CHAIN_CARRY)
+    roles = materialize(thread_ops.thread_roles(chains, seeds))
     kept = thread_ops.first_seed_per_anchor(roles)
     return ThreadState(store, chains, roles, _interactions(kept, store, rules))
 
@@ -106,10 +107,9 @@ def refresh_threads(
     affected = materialize(affected_seeds(state, store, seeds, changed))
     walk_seeds = seeds.join(affected, "seed_id", "left_semi")
 
-    links = chain_ops.parent_links(store, tombstones)
-    new_chains = materialize(chain_ops.reply_chains(links, walk_seeds))
-    attrs = thread_ops.message_attrs(store, role_ops.message_roles(store, rules))
-    new_roles = thread_ops.thread_roles(new_chains, attrs, walk_seeds)
+    links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
+    new_chains = chain_ops.reply_chains(links, walk_seeds, carry=CHAIN_CARRY)
+    new_roles = thread_ops.thread_roles(new_chains, walk_seeds)
 
     old_roles = state.roles.join(affected, "seed_id", "left_semi")
     roles = materialize(state.roles.join(affected, "seed_id", "left_anti").unionByName(new_roles))

@@ -208,12 +208,12 @@ def upsert_accounts(accounts: DataFrame, thread_messages: DataFrame) -> DataFram
 
 def live_messages(store: DataFrame, tombstones: DataFrame) -> DataFrame:
     """Stored messages that are not known to be dead."""
-    return store.join(tombstones.select("id"), "id", "left_anti")
+    return store.join(tombstones.select("id").distinct(), "id", "left_anti")
 
 
 def lookup_by_ids(store: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Stored rows for a table of ids; unknown or null ids give no row and no error."""
-    keys = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
+    keys = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     return store.join(keys, "id", "left_semi")
 
 

@@ -39,41 +39,24 @@ def stored_seeds(seeds: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def message_attrs(store: DataFrame, roles: DataFrame) -> DataFrame:
-    """Per stored message: role, brand flag, parent id, and whether the parent is a stored customer message."""
-    parent_roles = roles.select(F.col("id").alias("parent_id"), F.col("role").alias("parent_role"))
-    return (
-        store.select("id", F.col("in_reply_to_status_id").alias("parent_id"))
-        .join(roles.select("id", "role", "is_brand"), "id", "inner")
-        .join(parent_roles, "parent_id", "left")
-        .select(
-            "id",
-            "role",
-            "is_brand",
-            "parent_id",
-            F.coalesce(F.col("parent_role") == F.lit("customer"), F.lit(False)).alias("parent_is_customer"),
-        )
-    )
-
-
-def thread_roles(chains: DataFrame, attrs: DataFrame, seeds: DataFrame, anchor: str = "nearest") -> DataFrame:
+def thread_roles(chains: DataFrame, seeds: DataFrame, anchor: str = "nearest") -> DataFrame:
     """Reduce each seed's chain to ``(seed_id, seed_ord, anchor_id, touch_id, support_id, chain_end)``.
 
-    ``anchor='nearest'`` is the last message of the oldest customer run;
-    ``anchor='earliest'`` is the farthest customer message on the chain, kept only
-    where a nearest anchor exists.
+    ``chains`` carries each message's ``role`` and ``answers`` (see
+    ``parent_links``). ``anchor='nearest'`` is the last message of the oldest
+    customer run; ``anchor='earliest'`` is the farthest customer message on the
+    chain, kept only where a nearest anchor exists.
     """
-    c = chains.join(attrs, "id", "inner")
-    answered = F.col("is_brand") & F.col("parent_is_customer")
+    answered = F.col("answers").isNotNull()
     aggs = [
-        F.max_by(F.when(answered, F.col("parent_id")), F.when(answered, F.col("hop"))).alias("anchor_id"),
+        F.max_by(F.col("answers"), F.when(answered, F.col("hop"))).alias("anchor_id"),
         F.max_by("id", F.when(F.col("role").isin("support", "reply"), F.col("hop"))).alias("touch_id"),
         F.max_by("id", F.when(F.col("role") == F.lit("support"), F.col("hop"))).alias("support_id"),
         F.first("chain_end").alias("chain_end"),
     ]
     if anchor == "earliest":
         aggs.append(F.max_by("id", F.when(F.col("role") == F.lit("customer"), F.col("hop"))).alias("far_customer"))
-    reduced = c.groupBy("seed_id").agg(*aggs)
+    reduced = chains.groupBy("seed_id").agg(*aggs)
     if anchor == "earliest":
         reduced = reduced.withColumn(
             "anchor_id", F.when(F.col("anchor_id").isNotNull(), F.col("far_customer"))
@@ -160,7 +143,7 @@ def unanswered_messages(seeds: DataFrame, chains: DataFrame, store: DataFrame, t
     )
     on_chain = chains.select("id").distinct()
     kept = (
-        listed.join(tombstones.select("id"), "id", "left_anti")
+        listed.join(tombstones.select("id").distinct(), "id", "left_anti")
         .join(on_chain, "id", "left_anti")
         .join(store.select("id", "user_id", "created_ts", "text"), "id", "inner")
     )
@@ -192,11 +175,12 @@ def exchange_pairs(seeds: DataFrame, store: DataFrame, roles: DataFrame) -> Data
     ).select("post_key", F.col("k.seed_id").alias("reply_id"), F.col("k.seed_ord").alias("seed_ord"))
 
 
-def customer_run_heads(chains: DataFrame, roles: DataFrame) -> DataFrame:
-    """Customer chain rows, marking the one nearest the seed in each run of consecutive customer messages."""
-    c = chains.select("seed_id", "hop", "id").join(roles.select("id", "is_brand"), "id", "inner")
-    prev_brand = F.lag("is_brand").over(Window.partitionBy("seed_id").orderBy("hop"))
-    marked = c.withColumn(
-        "is_run_head", (F.col("hop") == F.lit(0)) | F.coalesce(prev_brand, F.lit(False))
-    )
-    return marked.where(~F.col("is_brand")).select("seed_id", "hop", "id", "is_run_head")
+def customer_run_heads(chains: DataFrame) -> DataFrame:
+    """Customer chain rows, marking the one nearest the seed in each run of consecutive customer messages.
+
+    ``chains`` carries each message's ``role``; runs are judged per seed.
+    """
+    is_brand = F.col("role") != F.lit("customer")
+    prev_brand = F.lag(is_brand).over(Window.partitionBy("seed_id").orderBy("hop"))
+    marked = chains.withColumn("is_run_head", (F.col("hop") == F.lit(0)) | F.coalesce(prev_brand, F.lit(False)))
+    return marked.where(~is_brand).select("seed_id", "hop", "id", "is_run_head")

@@ -124,5 +124,5 @@ def wall_unanswered(posts: DataFrame, comments: DataFrame, rules: Rules) -> Data
         _by_brand(rules)
         & F.col("parent_post_id").isNotNull()
         & F.col("commented_at").between(F.lit(rules.window_start), F.lit(rules.run_time))
-    ).select(F.col("parent_post_id").alias("post_id"))
+    ).select(F.col("parent_post_id").alias("post_id")).distinct()
     return customer_posts(posts, rules).join(answers, "post_id", "left_anti")

@@ -24,6 +24,10 @@ from replyscope.sources.export import export_seeds
 from replyscope.sources.tables import read_table
 
 
+# Per-message columns carried along every chain row.
+CHAIN_CARRY = ("role", "answers")
+
+
 class Tables:
     """Lazy access to the stored tables under ``base``."""
 
@@ -96,24 +100,23 @@ class ThreadContext:
 
     @cached_property
     def links(self) -> DataFrame:
-        return materialize(chain_ops.parent_links(self.store, self.tombstones))
+        """Parent links carrying each message's role and the anchor candidate it offers."""
+        role = role_ops.role_column(self.rules)
+        return materialize(chain_ops.parent_links(self.store, self.tombstones, role))
 
     @cached_property
     def chains(self) -> DataFrame:
-        return materialize(chain_ops.reply_chains(self.links, self.seeds))
-
-    @cached_property
-    def attrs(self) -> DataFrame:
-        return thread_ops.message_attrs(self.store, self.roles)
+        """Every seed's chain, each row carrying its message's ``role`` and ``answers``."""
+        return chain_ops.reply_chains(self.links, self.seeds, carry=CHAIN_CARRY)
 
     def thread_roles(self, anchor: str = "nearest") -> DataFrame:
         if anchor == "nearest":
             return self._nearest_roles
-        return thread_ops.thread_roles(self.chains, self.attrs, self.seeds, anchor=anchor)
+        return thread_ops.thread_roles(self.chains, self.seeds, anchor=anchor)
 
     @cached_property
     def _nearest_roles(self) -> DataFrame:
-        return materialize(thread_ops.thread_roles(self.chains, self.attrs, self.seeds))
+        return materialize(thread_ops.thread_roles(self.chains, self.seeds))
 
     @cached_property
     def kept(self) -> DataFrame:

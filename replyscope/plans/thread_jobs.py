@@ -45,12 +45,12 @@ def export_seeds(spark: SparkSession, base: str) -> DataFrame:
 
 def reply_chains(spark: SparkSession, base: str) -> DataFrame:
     """Every stored brand seed's chain of messages up to the root or the first gap."""
-    return ThreadContext(spark, base).chains
+    return ThreadContext(spark, base).chains.select("seed_id", "hop", "id", "chain_end")
 
 
 def customer_run_heads(spark: SparkSession, base: str) -> DataFrame:
     ctx = ThreadContext(spark, base)
-    return thread_ops.customer_run_heads(ctx.chains, ctx.roles)
+    return thread_ops.customer_run_heads(ctx.chains)
 
 
 def thread_roles(spark: SparkSession, base: str) -> DataFrame:
