@@ -19,7 +19,7 @@ from replyscope.operators import chains as chain_ops
 from replyscope.operators import roles as role_ops
 from replyscope.operators import store as store_ops
 from replyscope.operators import threads as thread_ops
-from replyscope.session import materialize
+from replyscope.session import ensure_utc, materialize
 from replyscope.sources.export import export_seeds
 from replyscope.sources.tables import read_table
 
@@ -32,6 +32,7 @@ class Tables:
     """Lazy access to the stored tables under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str):
+        ensure_utc(spark)
         self.spark = spark
         self.base = base
 
@@ -54,6 +55,7 @@ class ThreadContext:
         rules: Rules | None = None,
         run_time: datetime | None = None,
     ):
+        ensure_utc(spark)
         self.spark = spark
         self.tables = Tables(spark, base) if base is not None else None
         self._thread_messages = thread_messages

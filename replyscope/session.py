@@ -34,6 +34,12 @@ def build_session(master: str = "local[*]", app: str = "replyscope", conf: dict
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """All times are UTC: parsing, rendering and calendar days use the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a private one only for local sessions."""
     sc = spark.sparkContext

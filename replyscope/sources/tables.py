@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from replyscope.session import ensure_utc
+
 TABLES = (
     "thread_messages",
     "accounts",
@@ -23,5 +25,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one stored table; filters and projections applied later reach the Parquet scan."""
+    """Scan one stored table; filters and projections applied later reach the Parquet scan.
+
+    Stored times are instants; the jobs read and render them in UTC.
+    """
+    ensure_utc(spark)
     return spark.read.parquet(table_path(base, name))
