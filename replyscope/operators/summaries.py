@@ -119,3 +119,27 @@ def agent_attribution(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def agent_daily_load(reports: dict[str, DataFrame]) -> DataFrame:
+    """Per report, day and flag: rows attributed (flag ``Y``) and their mean delay.
+
+    ``reports`` maps a channel name to a report with ``post_day``, ``gos`` and the
+    four flag columns. Days and flags without attributed rows give no row.
+    """
+    parts = []
+    for channel, df in reports.items():
+        stacked = df.select(
+            "post_day",
+            F.col("gos").cast("double").alias("gos"),
+            F.explode(F.array(*[F.struct(F.lit(u).alias("flag"), F.col(u).alias("v")) for u in FLAG_USES])).alias("s"),
+        ).where(F.col("s.v") == F.lit("Y"))
+        parts.append(
+            stacked.groupBy("post_day", F.col("s.flag").alias("flag"))
+            .agg(F.count(F.lit(1)).alias("n_replies"), F.avg("gos").alias("mean_gos"))
+            .select(F.lit(channel).alias("channel"), "post_day", "flag", "n_replies", "mean_gos")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

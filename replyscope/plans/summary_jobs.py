@@ -64,3 +64,19 @@ def agent_attribution(spark: SparkSession, base: str, run_time: datetime | None
             "wall_first_support": wall_ops.wall_first_support(t.wall_posts, t.wall_comments, ctx.rules),
         }
     )
+
+
+def agent_daily_load(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Per channel, day and agent/team/escalation flag: attributed first replies and their mean delay.
+
+    The thread side uses first-touch replies; the wall side uses first support comments,
+    the only wall report that carries the flags.
+    """
+    ctx = ThreadContext(spark, base, run_time=run_time)
+    t = ctx.tables
+    return summary_ops.agent_daily_load(
+        {
+            "thread": public(ctx.first_touch(), REPORT12),
+            "wall": wall_ops.wall_first_support(t.wall_posts, t.wall_comments, ctx.rules),
+        }
+    )

@@ -57,3 +57,17 @@ SELECT d.post_day, d.n_posts,
        (SELECT avg(gos) FROM f WHERE f.post_day = d.post_day) AS mean_gos
 FROM days d
 """
+
+
+def _load(channel: str, sql: str) -> str:
+    flags = ("agent_a", "agent_b", "escalated", "care_team")
+    return " UNION ALL ".join(
+        f"SELECT '{channel}' AS channel, post_day, '{f}' AS flag, count(*) AS n_replies, avg(gos) AS mean_gos "
+        f"FROM ({sql}) WHERE {f} = 'Y' GROUP BY post_day"
+        for f in flags
+    )
+
+
+AGENT_DAILY_LOAD_SQL = _load("thread", thread_sql.THREAD_FIRST_TOUCH_SQL) + " UNION ALL " + _load(
+    "wall", wall_sql.WALL_FIRST_SUPPORT_SQL
+)

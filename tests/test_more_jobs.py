@@ -24,6 +24,7 @@ CASES = [
     (summary_jobs.unanswered_backlog_daily, summary_sql.UNANSWERED_BACKLOG_DAILY_SQL),
     (summary_jobs.agent_attribution, summary_sql.AGENT_ATTRIBUTION_SQL),
     (wall_jobs.wall_daily_summary, summary_sql.WALL_DAILY_SUMMARY_SQL),
+    (summary_jobs.agent_daily_load, summary_sql.AGENT_DAILY_LOAD_SQL),
 ]
 
 
