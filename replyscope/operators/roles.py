@@ -9,7 +9,6 @@ from replyscope.config import FLAG_USES, SUPPORT_USE, Rules
 from replyscope.functions.markers import contains_any
 
 THREAD = "thread"
-BRAND_ROLES = ("support", "reply", "broadcast")
 
 
 def is_brand_author(rules: Rules, user_id: str = "user_id") -> Column:

@@ -8,7 +8,6 @@ import math
 import os
 from collections import Counter, defaultdict
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 

@@ -7,9 +7,11 @@ plain brand message and ``S`` a brand message carrying a support marker.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from replyscope.plans import publish_jobs, thread_jobs, wall_jobs
 
@@ -43,18 +45,11 @@ def _mid(case, n):
 
 
 def _parse(spec):
+    """``"2B90<1"`` -> ``(2, "B", 90, 1)``: message 2, role B, minute 90, replying to message 1."""
     out = []
     for token in spec.split():
-        head, _, parent = token.partition("<")
-        n, kind, minute = int(head[0:-len(head.lstrip("0123456789"))] or head), None, None
-        digits = ""
-        for ch in head:
-            if ch.isdigit() and kind is None:
-                digits += ch
-            elif kind is None:
-                kind = ch
-                minute = head[len(digits) + 1:]
-        out.append((int(digits), kind, int(minute), int(parent) if parent else None))
+        n, kind, minute, parent = re.fullmatch(r"(\d+)([CBS])(\d+)(?:<(\d+))?", token).groups()
+        out.append((int(n), kind, int(minute), int(parent) if parent else None))
     return out
 
 
@@ -85,7 +80,7 @@ def _build_thread_tables(spark, folder):
     for c, t in (("lang", "string"), ("favorited", "boolean"), ("retweeted", "boolean"),
                  ("favorite_count", "bigint"), ("retweet_count", "bigint"), ("possibly_sensitive", "boolean"),
                  ("in_reply_to_user_id", "bigint")):
-        tm = tm.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast(t))
+        tm = tm.withColumn(c, F.lit(None).cast(t))
     tm.write.parquet(f"{folder}/thread_messages.parquet")
     spark.createDataFrame(export, "row_no bigint, export_file string, article_url string, author string, content string") \
         .write.parquet(f"{folder}/listening_export.parquet")
