@@ -184,3 +184,52 @@ def customer_run_heads(chains: DataFrame) -> DataFrame:
     prev_brand = F.lag(is_brand).over(Window.partitionBy("seed_id").orderBy("hop"))
     marked = chains.withColumn("is_run_head", (F.col("hop") == F.lit(0)) | F.coalesce(prev_brand, F.lit(False)))
     return marked.where(~is_brand).select("seed_id", "hop", "id", "is_run_head")
+
+
+def lookup_mode_first_touch(
+    chains: DataFrame, seeds: DataFrame, stored: DataFrame, store: DataFrame, rules: Rules
+) -> DataFrame:
+    """First touch when every walk stops at the first chain message that already holds a stored result.
+
+    ``stored`` holds interaction records; a message holds a result if it is the
+    reply (``support_tweet_id``) of one. A seed's walk covers the hops below its
+    stop, which are reduced and reported as usual (``source`` ``walk``); the
+    stored first-touch records of the stop message are reported again
+    (``source`` ``stored``), once per seed that stops there. Only results stored
+    before the run count, so the result does not depend on the order seeds are
+    processed in.
+    """
+    replies = stored.select(F.col("support_tweet_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    stops = chains.join(replies, "id", "left_semi").groupBy("seed_id").agg(F.min("hop").alias("stop_hop"))
+    walked_rows = (
+        chains.join(stops, "seed_id", "left")
+        .where(F.col("stop_hop").isNull() | (F.col("hop") < F.col("stop_hop")))
+        .withColumn(
+            "answers",
+            F.when(F.col("stop_hop").isNull() | (F.col("hop") + 1 < F.col("stop_hop")), F.col("answers")),
+        )
+        .drop("stop_hop")
+    )
+    kept = first_seed_per_anchor(thread_roles(walked_rows, seeds))
+    walked = thread_report(first_touch_pairs(kept), store, rules).select(*REPORT12).withColumn("source", F.lit("walk"))
+    stop_ids = chains.join(stops, "seed_id", "inner").where(F.col("hop") == F.col("stop_hop")).select(
+        F.col("id").alias("support_tweet_id")
+    )
+    flags = flag_columns(rules, "support_tweet_text")
+    reused = (
+        stored.where(F.col("gos_type") == F.lit("first_touch"))
+        .join(stop_ids, "support_tweet_id", "inner")
+        .select(
+            F.col("user_tweet_id").cast("string").alias("post_id"),
+            F.col("user_tweet_url").alias("post_url"),
+            F.col("user_tweet_date").alias("post_ts"),
+            F.col("user_tweet_text").alias("post_text"),
+            F.to_date("user_tweet_date").alias("post_day"),
+            F.col("support_tweet_date").alias("reply_ts"),
+            F.col("support_tweet_text").alias("reply_text"),
+            F.col("support_gos").alias("gos"),
+            *[yes_no(flags[u]).alias(u) for u in FLAG_USES],
+            F.lit("stored").alias("source"),
+        )
+    )
+    return walked.unionByName(reused)
