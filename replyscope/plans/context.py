@@ -19,7 +19,7 @@ from replyscope.operators import chains as chain_ops
 from replyscope.operators import roles as role_ops
 from replyscope.operators import store as store_ops
 from replyscope.operators import threads as thread_ops
-from replyscope.session import ensure_utc, materialize
+from replyscope.session import bucketed, ensure_utc, materialize
 from replyscope.sources.export import export_seeds
 from replyscope.sources.tables import read_table
 
@@ -86,7 +86,7 @@ class ThreadContext:
     def store(self) -> DataFrame:
         if self._store is not None:
             return self._store
-        return materialize(store_ops.message_store(self.thread_messages))
+        return bucketed(store_ops.message_store(self.thread_messages), "id")
 
     @cached_property
     def roles(self) -> DataFrame:

@@ -70,6 +70,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``key`` in the shared folder and return it.
+
+    Unlike a checkpoint, a bucketed table keeps its hash layout when read back
+    under adaptive execution, so later joins on ``key`` shuffle only the other side.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    path = new_work_dir(spark, f"bucketed-{key}")
+    name = "replyscope_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    (
+        df.repartition(n, key)
+        .write.bucketBy(n, key)
+        .option("path", path)
+        .mode("error")
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that plain file APIs can read the path."""
     if path.startswith("file:"):
