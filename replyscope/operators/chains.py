@@ -3,11 +3,17 @@
 Threads can be hundreds of messages deep, so walking one hop per Spark round
 would need as many rounds as the deepest thread. Both walks here double instead:
 
-* ``conversation_roots`` uses pointer jumping. Each round every unfinished
-  message jumps to its target's target, so ``k`` rounds cover ``2**k`` hops.
-* ``reply_chains`` builds jump tables ``J_k`` (the ancestor ``2**k`` hops up)
-  and grows every seed's chain from hops ``[0, 2**k)`` to ``[0, 2**(k+1))`` with
-  one join per round.
+* ``walk_up`` uses pointer jumping. Each round every unfinished message jumps
+  to its target's target, so ``k`` rounds cover ``2**k`` hops, and it reduces
+  the chain above every message (its top, and the farthest anchor, touch and
+  support candidates) as it goes. Thread reports and conversation roots come
+  from it, so no job that only needs a reduction builds per-seed chain rows,
+  whose number grows with the square of a thread's depth.
+* ``chain_members`` marks every message on some seed's chain with the same
+  per-round jumps.
+* ``reply_chains`` lists chain rows: with jump tables ``J_k`` (the ancestor
+  ``2**k`` hops up) it grows every seed's chain from hops ``[0, 2**k)`` to
+  ``[0, 2**(k+1))`` with one join per round.
 
 Every round is checkpointed to the shared checkpoint folder, which keeps plans
 short and lets a lost executor cost one round, not the whole walk. Joins are on
@@ -84,22 +90,57 @@ def parent_links(store: DataFrame, tombstones: DataFrame, role: Column | None =
     return links.select(*out)
 
 
-def conversation_roots(links: DataFrame) -> DataFrame:
-    """For every stored message: the last stored ancestor reached (``top_id``), the links followed, and how it ends."""
-    state = materialize(
-        links.select(
-            "id",
-            F.col("up").alias("jump"),
-            F.when(F.col("up").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-            F.when(F.col("up").isNull(), F.col("id")).alias("top_id"),
-            F.when(F.col("up").isNull(), F.col("end")).alias("top_end"),
-        )
-    )
-    rounds = 0
-    while not state.where(F.col("jump").isNotNull()).isEmpty():
-        rounds += 1
-        if rounds > MAX_ROUNDS:
+def walk_up(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Pointer jumping over every stored message, reducing its whole chain on the way up.
+
+    Returns the final state, one row per stored message:
+
+    * ``top_id``, ``depth``, ``top_end``: the last stored ancestor, the links
+      followed to reach it, and how the chain ends there;
+    * when ``links`` carries ``role`` and ``answers``: ``anchor_id`` (the
+      farthest anchor candidate offered), ``touch_id`` (farthest support or
+      reply message), ``support_id`` (farthest support message) and
+      ``far_customer`` (farthest customer message) on the message's chain.
+
+    and, per round ``r``, the jump table ``(id, jump)`` to the ancestor
+    ``2**r`` hops up (messages with no such ancestor are left out).
+
+    In state ``r`` an unfinished message covers hops ``[0, 2**r)`` of its chain
+    and its ``jump`` is the message at hop ``2**r``; a finished one covers its
+    whole chain. A round appends the target's covered segment to each unfinished
+    message's own. Everything in the target's segment is farther from the
+    message than anything in its own, so "farthest match wins" becomes
+    ``coalesce(target's, own)``. The cost is one join of the unfinished rows per
+    round, ``log2`` of the deepest chain rounds in all, however many messages
+    share a chain; no per-seed chain rows are built.
+    """
+    cols = set(links.columns)
+    reduce_roles = {"role", "answers"} <= cols
+    reduced = ["anchor_id", "touch_id", "support_id", "far_customer"] if reduce_roles else []
+    first = [
+        "id",
+        F.col("up").alias("jump"),
+        F.when(F.col("up").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
+        F.when(F.col("up").isNull(), F.col("id")).alias("top_id"),
+        F.when(F.col("up").isNull(), F.col("end")).alias("top_end"),
+    ]
+    if reduce_roles:
+        role = F.col("role")
+        first += [
+            F.col("answers").alias("anchor_id"),
+            F.when(role.isin("support", "reply"), F.col("id")).alias("touch_id"),
+            F.when(role == F.lit("support"), F.col("id")).alias("support_id"),
+            F.when(role == F.lit("customer"), F.col("id")).alias("far_customer"),
+        ]
+    state = materialize(links.select(*first))
+    jumps = []
+    while True:
+        jump = state.where(F.col("jump").isNotNull()).select("id", "jump")
+        if jump.isEmpty():
+            break
+        if len(jumps) >= MAX_ROUNDS:
             raise RuntimeError("parent links contain a cycle")
+        jumps.append(jump)
         done = state.where(F.col("jump").isNull())
         active = state.where(F.col("jump").isNotNull())
         target = state.select(
@@ -108,6 +149,7 @@ def conversation_roots(links: DataFrame) -> DataFrame:
             F.col("dist").alias("t_dist"),
             F.col("top_id").alias("t_top"),
             F.col("top_end").alias("t_end"),
+            *[F.col(c).alias(f"t_{c}") for c in reduced],
         )
         stepped = active.join(target, "jump", "inner").select(
             "id",
@@ -115,9 +157,34 @@ def conversation_roots(links: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("t_dist")).alias("dist"),
             F.col("t_top").alias("top_id"),
             F.col("t_end").alias("top_end"),
+            *[F.coalesce(F.col(f"t_{c}"), F.col(c)).alias(c) for c in reduced],
         )
         state = materialize(done.unionByName(stepped))
-    return state.select("id", "top_id", F.col("dist").cast("int").alias("depth"), "top_end")
+    final = state.select(
+        "id", "top_id", F.col("dist").cast("int").alias("depth"), "top_end", *reduced
+    )
+    return final, jumps
+
+
+def conversation_roots(links: DataFrame) -> DataFrame:
+    """For every stored message: the last stored ancestor reached (``top_id``), the links followed, and how it ends."""
+    final, _ = walk_up(links.select("id", "up", "end"))
+    return final.select("id", "top_id", "depth", "top_end")
+
+
+def chain_members(seeds: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Every message on some seed's chain (the stored seeds and all their stored ancestors), once each.
+
+    ``jumps`` are the per-round jump tables of ``walk_up``. After round ``r`` the
+    set holds every message fewer than ``2**(r+1)`` hops above a seed: each
+    member adds the ancestor ``2**r`` hops above it. Both sides of each join are
+    unique by id, and repeats of a shared ancestor are dropped map-side.
+    """
+    members = materialize(seeds.select(F.col("seed_id").alias("id")).where(F.col("id").isNotNull()).distinct())
+    for jump in jumps:
+        reached = members.join(jump, "id", "inner").select(F.col("jump").alias("id"))
+        members = materialize(members.unionByName(reached).distinct())
+    return members
 
 
 def jump_levels(links: DataFrame, carry: tuple[str, ...] = ()) -> list[tuple[DataFrame, int]]:

@@ -68,6 +68,29 @@ def thread_roles(chains: DataFrame, seeds: DataFrame, anchor: str = "nearest") -
     )
 
 
+def roles_from_walk(walked: DataFrame, seeds: DataFrame, anchor: str = "nearest") -> DataFrame:
+    """``thread_roles`` read off ``walk_up``'s per-message reductions: one lookup per seed, no chain rows.
+
+    Gives the same rows as ``thread_roles`` over the seeds' chains.
+    """
+    if anchor == "nearest":
+        anchor_id = F.col("anchor_id")
+    elif anchor == "earliest":
+        anchor_id = F.when(F.col("anchor_id").isNotNull(), F.col("far_customer"))
+    else:
+        raise ValueError(f"unknown anchor rule {anchor!r}")
+    reduced = walked.select(
+        F.col("id").alias("seed_id"),
+        anchor_id.alias("anchor_id"),
+        "touch_id",
+        "support_id",
+        F.col("top_end").alias("chain_end"),
+    )
+    return seeds.select("seed_id", "seed_ord").join(reduced, "seed_id", "inner").select(
+        "seed_id", "seed_ord", "anchor_id", "touch_id", "support_id", "chain_end"
+    )
+
+
 def first_seed_per_anchor(roles: DataFrame) -> DataFrame:
     """For each anchor keep the seed listed first in the export."""
     kept = (
@@ -134,14 +157,18 @@ def first_support_pairs(kept: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_messages(seeds: DataFrame, chains: DataFrame, store: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """Exported customer messages that are stored, not dead, and on no seed's chain."""
+def unanswered_messages(seeds: DataFrame, on_chain: DataFrame, store: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """Exported customer messages that are stored, not dead, and on no seed's chain.
+
+    ``on_chain`` lists the ids on any seed's chain: ``chain_members``, or the
+    ``id`` column of chain rows.
+    """
     listed = (
         seeds.where(~F.col("is_seed") & F.col("message_id").isNotNull())
         .groupBy(F.col("message_id").alias("id"))
         .agg(F.min("seed_ord").alias("seed_ord"))
     )
-    on_chain = chains.select("id").distinct()
+    on_chain = on_chain.select("id").distinct()
     kept = (
         listed.join(tombstones.select("id").distinct(), "id", "left_anti")
         .join(on_chain, "id", "left_anti")

@@ -111,14 +111,24 @@ class ThreadContext:
         """Every seed's chain, each row carrying its message's ``role`` and ``answers``."""
         return chain_ops.reply_chains(self.links, self.seeds, carry=CHAIN_CARRY)
 
+    @cached_property
+    def walk(self) -> tuple[DataFrame, list[DataFrame]]:
+        """Per-message chain reductions and the per-round jump tables (see ``walk_up``)."""
+        return chain_ops.walk_up(self.links)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """Ids on any seed's chain."""
+        return chain_ops.chain_members(self.seeds, self.walk[1])
+
     def thread_roles(self, anchor: str = "nearest") -> DataFrame:
         if anchor == "nearest":
             return self._nearest_roles
-        return thread_ops.thread_roles(self.chains, self.seeds, anchor=anchor)
+        return thread_ops.roles_from_walk(self.walk[0], self.seeds, anchor=anchor)
 
     @cached_property
     def _nearest_roles(self) -> DataFrame:
-        return materialize(thread_ops.thread_roles(self.chains, self.seeds))
+        return materialize(thread_ops.roles_from_walk(self.walk[0], self.seeds))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -136,7 +146,7 @@ class ThreadContext:
         )
 
     def unanswered(self) -> DataFrame:
-        return thread_ops.unanswered_messages(self.export, self.chains, self.store, self.tombstones)
+        return thread_ops.unanswered_messages(self.export, self.members, self.store, self.tombstones)
 
 
 def public(report: DataFrame, columns) -> DataFrame:

@@ -129,13 +129,13 @@ def stored_interaction_lookup(spark: SparkSession, base: str) -> DataFrame:
 def conversation_roots(spark: SparkSession, base: str) -> DataFrame:
     """For every stored message the oldest stored ancestor, its distance, and how the conversation ends."""
     ctx = ThreadContext(spark, base)
-    return chain_ops.conversation_roots(ctx.links)
+    return ctx.walk[0].select("id", "top_id", "depth", "top_end")
 
 
 def conversation_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Size, depth, brand share and time span of every reconstructed conversation."""
     ctx = ThreadContext(spark, base)
-    roots = chain_ops.conversation_roots(ctx.links)
+    roots = ctx.walk[0].select("id", "top_id", "depth")
     rows = roots.join(ctx.store.select("id", "created_ts"), "id").join(ctx.roles.select("id", "is_brand"), "id")
     return rows.groupBy("top_id").agg(
         F.count(F.lit(1)).alias("n_messages"),
