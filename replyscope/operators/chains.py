@@ -133,17 +133,19 @@ def walk_up(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             F.when(role == F.lit("customer"), F.col("id")).alias("far_customer"),
         ]
     state = materialize(links.select(*first))
+    # Finished rows are written once, in the round that finishes them; each round
+    # rewrites only the rows still climbing, which thin out quickly in a bushy forest.
+    finished = [state.where(F.col("jump").isNull())]
+    active = state.where(F.col("jump").isNotNull())
     jumps = []
-    while True:
-        jump = state.where(F.col("jump").isNotNull()).select("id", "jump")
-        if jump.isEmpty():
-            break
+    while not active.isEmpty():
         if len(jumps) >= MAX_ROUNDS:
             raise RuntimeError("parent links contain a cycle")
-        jumps.append(jump)
-        done = state.where(F.col("jump").isNull())
-        active = state.where(F.col("jump").isNotNull())
-        target = state.select(
+        jumps.append(active.select("id", "jump"))
+        known = finished[0]
+        for piece in finished[1:] + [active]:
+            known = known.unionByName(piece)
+        target = known.select(
             F.col("id").alias("jump"),
             F.col("jump").alias("t_jump"),
             F.col("dist").alias("t_dist"),
@@ -151,18 +153,22 @@ def walk_up(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             F.col("top_end").alias("t_end"),
             *[F.col(c).alias(f"t_{c}") for c in reduced],
         )
-        stepped = active.join(target, "jump", "inner").select(
-            "id",
-            F.col("t_jump").alias("jump"),
-            (F.col("dist") + F.col("t_dist")).alias("dist"),
-            F.col("t_top").alias("top_id"),
-            F.col("t_end").alias("top_end"),
-            *[F.coalesce(F.col(f"t_{c}"), F.col(c)).alias(c) for c in reduced],
+        stepped = materialize(
+            active.join(target, "jump", "inner").select(
+                "id",
+                F.col("t_jump").alias("jump"),
+                (F.col("dist") + F.col("t_dist")).alias("dist"),
+                F.col("t_top").alias("top_id"),
+                F.col("t_end").alias("top_end"),
+                *[F.coalesce(F.col(f"t_{c}"), F.col(c)).alias(c) for c in reduced],
+            )
         )
-        state = materialize(done.unionByName(stepped))
-    final = state.select(
-        "id", "top_id", F.col("dist").cast("int").alias("depth"), "top_end", *reduced
-    )
+        finished.append(stepped.where(F.col("jump").isNull()))
+        active = stepped.where(F.col("jump").isNotNull())
+    done = finished[0]
+    for piece in finished[1:]:
+        done = done.unionByName(piece)
+    final = done.select("id", "top_id", F.col("dist").cast("int").alias("depth"), "top_end", *reduced)
     return final, jumps
 
 
