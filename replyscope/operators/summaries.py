@@ -21,6 +21,8 @@ PERCENTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.02
 # Days whose estimate is below this are counted exactly, so small counts are exact.
 EXACT_BELOW = 200
+# Service levels reported, in hours: a first touch within this delay meets the level.
+SERVICE_LEVEL_HOURS = (1, 4, 24)
 
 
 def channel_first_touch(thread_first_touch: DataFrame, wall_first_touch: DataFrame) -> DataFrame:
@@ -143,3 +145,48 @@ def agent_daily_load(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def service_level_daily(first_touch: DataFrame) -> DataFrame:
+    """Per channel and day: first-touch rows, rows with a delay, and rows answered within each service level.
+
+    A row meets a level when its delay is known and at most that many hours
+    (negative delays, a reply dated before its post, count as met). ``share_24h``
+    is the share of rows with a delay that meet the 24-hour level.
+    """
+    timed = F.col("gos").isNotNull()
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(timed).alias("n_timed")]
+    aggs += [F.count_if(timed & (F.col("gos") <= F.lit(h))).alias(f"within_{h}h") for h in SERVICE_LEVEL_HOURS]
+    out = first_touch.groupBy("channel", "post_day").agg(*aggs)
+    return out.select(
+        "channel",
+        "post_day",
+        *[F.col(c).cast("long").alias(c) for c in ["n", "n_timed"] + [f"within_{h}h" for h in SERVICE_LEVEL_HOURS]],
+        F.when(F.col("n_timed") > 0, F.col("within_24h") / F.col("n_timed")).alias("share_24h"),
+    )
+
+
+def hourly_load_profile(customer_messages: DataFrame, first_touch: DataFrame) -> DataFrame:
+    """Per channel, UTC weekday (1 = Sunday) and hour: customer messages, first touches and their mean delay.
+
+    ``customer_messages`` has ``channel`` and ``ts``; ``first_touch`` has
+    ``channel``, ``post_ts`` and ``gos``. Both are tagged and grouped in one
+    aggregation (partial per task, then one shuffle of at most 168 slots per
+    channel), so no join is needed. Messages with no time form their own slot.
+    """
+    msgs = customer_messages.select(
+        "channel", F.col("ts"), F.lit(1).alias("is_msg"), F.lit(0).alias("is_touch"),
+        F.lit(None).cast("double").alias("gos"),
+    )
+    touches = first_touch.select(
+        "channel", F.col("post_ts").alias("ts"), F.lit(0).alias("is_msg"), F.lit(1).alias("is_touch"),
+        F.col("gos").cast("double").alias("gos"),
+    )
+    both = msgs.unionByName(touches)
+    return both.groupBy(
+        "channel", F.dayofweek("ts").alias("weekday"), F.hour("ts").alias("hour")
+    ).agg(
+        F.sum("is_msg").cast("long").alias("n_messages"),
+        F.sum("is_touch").cast("long").alias("n_first_touch"),
+        F.avg("gos").alias("mean_gos"),
+    )

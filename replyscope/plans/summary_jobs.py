@@ -80,3 +80,28 @@ def agent_daily_load(spark: SparkSession, base: str, run_time: datetime | None =
             "wall": wall_ops.wall_first_support(t.wall_posts, t.wall_comments, ctx.rules),
         }
     )
+
+
+def service_level_daily(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Per channel and day: how many first touches came within 1, 4 and 24 hours."""
+    return summary_ops.service_level_daily(_channels(spark, base, run_time)[1])
+
+
+def hourly_load_profile(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Customer messages and first touches per channel, UTC weekday and hour, for staffing the care team."""
+    ctx = ThreadContext(spark, base, run_time=run_time)
+    t = ctx.tables
+    customers = ctx.roles.where(F.col("role") == F.lit("customer")).select("id")
+    thread_msgs = ctx.store.join(customers, "id", "left_semi").select(
+        F.lit(summary_ops.THREAD).alias("channel"), F.col("created_ts").alias("ts")
+    )
+    wall_msgs = wall_ops.customer_posts(t.wall_posts, ctx.rules).select(
+        F.lit(summary_ops.WALL).alias("channel"), F.col("post_ts").alias("ts")
+    )
+    wall_touch = wall_ops.wall_first_touch(t.wall_posts, t.wall_comments, ctx.rules)
+    touches = public(ctx.first_touch(), REPORT12).select(
+        F.lit(summary_ops.THREAD).alias("channel"), "post_ts", F.col("gos").cast("double").alias("gos")
+    ).unionByName(
+        wall_touch.select(F.lit(summary_ops.WALL).alias("channel"), "post_ts", F.col("gos").cast("double").alias("gos"))
+    )
+    return summary_ops.hourly_load_profile(thread_msgs.unionByName(wall_msgs), touches)

@@ -71,3 +71,25 @@ def _load(channel: str, sql: str) -> str:
 AGENT_DAILY_LOAD_SQL = _load("thread", thread_sql.THREAD_FIRST_TOUCH_SQL) + " UNION ALL " + _load(
     "wall", wall_sql.WALL_FIRST_SUPPORT_SQL
 )
+
+SERVICE_LEVEL_DAILY_SQL = f"""
+WITH t AS ({CHANNEL_FIRST_TOUCH_SQL})
+SELECT channel, post_day, count(*) AS n, count(gos) AS n_timed,
+       count(*) FILTER (WHERE gos <= 1) AS within_1h, count(*) FILTER (WHERE gos <= 4) AS within_4h,
+       count(*) FILTER (WHERE gos <= 24) AS within_24h,
+       CASE WHEN count(gos) > 0 THEN (count(*) FILTER (WHERE gos <= 24)) / count(gos) END AS share_24h
+FROM t GROUP BY channel, post_day
+"""
+
+HOURLY_LOAD_PROFILE_SQL = f"""
+WITH tc AS ({thread_sql.CUSTOMER_MESSAGE_TIMES_SQL}), wc AS ({wall_sql.WALL_CUSTOMER_POSTS_SQL}),
+     tt AS ({thread_sql.THREAD_FIRST_TOUCH_SQL}), wt AS ({wall_sql.WALL_FIRST_TOUCH_SQL}),
+     rows AS (
+        SELECT 'thread' AS channel, created_ts AS ts, 1 AS is_msg, 0 AS is_touch, CAST(NULL AS DOUBLE) AS gos FROM tc
+        UNION ALL SELECT 'wall', post_ts, 1, 0, NULL FROM wc
+        UNION ALL SELECT 'thread', post_ts, 0, 1, gos FROM tt
+        UNION ALL SELECT 'wall', post_ts, 0, 1, CAST(gos AS DOUBLE) FROM wt)
+SELECT channel, CAST(dayofweek(ts) + 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+       sum(is_msg) AS n_messages, sum(is_touch) AS n_first_touch, avg(gos) AS mean_gos
+FROM rows GROUP BY ALL
+"""

@@ -124,6 +124,10 @@ _WALK = _BASE + (_CHAINS_CTE, _THREAD_ROLES_CTE)
 
 MESSAGE_STORE_SQL = _with(_STORE_CTE) + "\nSELECT * FROM store"
 
+CUSTOMER_MESSAGE_TIMES_SQL = _with(_STORE_CTE, _ROLES_CTE) + (
+    "\nSELECT s.id, s.created_ts FROM store s JOIN roles r ON r.id = s.id WHERE r.role = 'customer'"
+)
+
 MESSAGE_ROLES_SQL = _with(_STORE_CTE, _ROLES_CTE) + "\nSELECT id, user_id, role, role <> 'customer' AS is_brand FROM roles"
 
 EXPORT_SEEDS_SQL = _with(_STORE_CTE, _EXPORT_CTE) + "\nSELECT * FROM export_seeds"

@@ -25,6 +25,8 @@ CASES = [
     (summary_jobs.agent_attribution, summary_sql.AGENT_ATTRIBUTION_SQL),
     (wall_jobs.wall_daily_summary, summary_sql.WALL_DAILY_SUMMARY_SQL),
     (summary_jobs.agent_daily_load, summary_sql.AGENT_DAILY_LOAD_SQL),
+    (summary_jobs.service_level_daily, summary_sql.SERVICE_LEVEL_DAILY_SQL),
+    (summary_jobs.hourly_load_profile, summary_sql.HOURLY_LOAD_PROFILE_SQL),
 ]
 
 
