@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replyscope.config import Rules
@@ -37,9 +37,10 @@ def read_listening_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
     """Read headered export CSV files, keeping file and row order as ``row_no``.
 
     Multi-line quoted fields are allowed, so each file is read whole by one task;
-    parallelism comes from having many files. Order is file name, then position in
+    parallelism comes from having many files. Order is file path, then position in
     the file: positions are taken at the scan, before any shuffle, and files are
-    ranked from the driver's own file listing (metadata, one entry per file).
+    ranked in a table of one row per file, which is broadcast back to the rows.
+    A line break inside a quoted field is kept and comes back as ``\n``.
     """
     raw = (
         spark.read.option("header", True)
@@ -49,10 +50,6 @@ def read_listening_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
         .csv(path)
     )
     cols = {c.lower(): c for c in raw.columns}
-    files = sorted(raw.inputFiles())
-    ranks = spark.createDataFrame(
-        [(f, i) for i, f in enumerate(files)], "export_file string, file_rank long"
-    )
     tagged = raw.select(
         F.col("_metadata.file_path").alias("export_file"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -60,12 +57,15 @@ def read_listening_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
         F.col(cols.get("author", "author")).alias("author"),
         (F.col(cols["content"]) if "content" in cols else F.lit(None).cast("string")).alias("content"),
     )
-    first = tagged.groupBy("export_file").agg(F.min("_pos").alias("_first"))
+    # One row per file: where its rows start, and its rank by path. The window
+    # sees only this per-file table, never the rows.
+    files = tagged.groupBy("export_file").agg(F.min("_pos").alias("_first")).withColumn(
+        "file_rank", F.row_number().over(Window.orderBy("export_file")) - F.lit(1)
+    )
     return (
-        tagged.join(F.broadcast(first), "export_file")
-        .join(F.broadcast(ranks), "export_file", "left")
+        tagged.join(F.broadcast(files), "export_file")
         .select(
-            (F.coalesce(F.col("file_rank"), F.lit(0)) * F.lit(1 << 40) + (F.col("_pos") - F.col("_first")) + 1)
+            (F.col("file_rank") * F.lit(1 << 40) + (F.col("_pos") - F.col("_first")) + 1)
             .cast("long")
             .alias("row_no"),
             "export_file",
