@@ -26,6 +26,7 @@ SERVICE_LEVEL_HOURS = (1, 4, 24)
 
 
 def channel_first_touch(thread_first_touch: DataFrame, wall_first_touch: DataFrame) -> DataFrame:
+    """First-touch rows of both channels in one table: channel, post id, post day and delay in hours."""
     def part(df: DataFrame, channel: str) -> DataFrame:
         return df.select(
             F.lit(channel).alias("channel"), "post_id", "post_day", F.col("gos").cast("double").alias("gos")
@@ -91,6 +92,7 @@ def distinct_customers(messages: DataFrame) -> DataFrame:
 
 
 def unanswered_backlog(thread_unanswered: DataFrame, wall_unanswered: DataFrame) -> DataFrame:
+    """Unanswered rows of both channels counted per channel and UTC day."""
     rows = thread_unanswered.select(F.lit(THREAD).alias("channel"), F.to_date("post_ts").alias("day")).unionByName(
         wall_unanswered.select(F.lit(WALL).alias("channel"), F.to_date("post_ts").alias("day"))
     )

@@ -146,12 +146,14 @@ def thread_report(pairs: DataFrame, store: DataFrame, rules: Rules, keep: tuple[
 
 
 def first_touch_pairs(kept: DataFrame) -> DataFrame:
+    """Anchor and first-touch reply of every kept seed that has a touch."""
     return kept.where(F.col("touch_id").isNotNull()).select(
         F.col("anchor_id").alias("post_key"), F.col("touch_id").alias("reply_id"), "seed_ord", "chain_end"
     )
 
 
 def first_support_pairs(kept: DataFrame) -> DataFrame:
+    """Anchor and first support reply of every kept seed that has both a touch and a support reply."""
     return kept.where(F.col("touch_id").isNotNull() & F.col("support_id").isNotNull()).select(
         F.col("anchor_id").alias("post_key"), F.col("support_id").alias("reply_id"), "seed_ord", "chain_end"
     )

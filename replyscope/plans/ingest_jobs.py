@@ -21,6 +21,7 @@ def archive_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 
 def field_presence(spark: SparkSession, base: str) -> DataFrame:
+    """How many archived JSON records carry each key, at message level and author level."""
     return archive_src.field_presence(Tables(spark, base).archive_lines)
 
 
@@ -38,6 +39,7 @@ def fetch_worklist(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 
 def fetch_triage(spark: SparkSession, base: str) -> DataFrame:
+    """Per looked-up id, the action its latest fetch attempt calls for: store, retry, tombstone or unknown."""
     return fetch_ops.fetch_triage(Tables(spark, base).fetch_log)
 
 
@@ -49,5 +51,6 @@ def tombstone_merge(spark: SparkSession, base: str, out: str | None = None) -> D
 
 
 def fetch_backlog_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Missing messages and the hours needed to fetch them all under the lookup quota."""
     ctx = ThreadContext(spark, base)
     return fetch_ops.fetch_backlog(fetch_ops.fetch_worklist(ctx.export, ctx.store, ctx.tombstones))

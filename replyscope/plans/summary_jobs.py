@@ -27,10 +27,12 @@ def channel_first_touch(spark: SparkSession, base: str, run_time: datetime | Non
 
 
 def daily_response_summary(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Per channel and day: first-touch rows, and mean, median, minimum and maximum delay in hours."""
     return summary_ops.daily_response_summary(_channels(spark, base, run_time)[1])
 
 
 def response_time_percentiles_approx(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile first-touch delay per channel."""
     return summary_ops.response_time_percentiles(_channels(spark, base, run_time)[1])
 
 
@@ -47,6 +49,7 @@ def distinct_customers_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unanswered_backlog_daily(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Unanswered customer messages per channel and UTC day of the message."""
     ctx = ThreadContext(spark, base, run_time=run_time)
     t = ctx.tables
     wall = wall_ops.wall_unanswered(t.wall_posts, t.wall_comments, ctx.rules)

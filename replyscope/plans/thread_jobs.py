@@ -34,6 +34,7 @@ def message_store(spark: SparkSession, base: str, out: str | None = None) -> Dat
 
 
 def message_roles(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored message as customer, support, reply or broadcast, by its author and support markers."""
     ctx = ThreadContext(spark, base)
     return ctx.roles
 
@@ -49,11 +50,13 @@ def reply_chains(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_run_heads(spark: SparkSession, base: str) -> DataFrame:
+    """Customer rows of every seed's chain, marking the one nearest the seed in each run of customer messages."""
     ctx = ThreadContext(spark, base)
     return thread_ops.customer_run_heads(ctx.chains)
 
 
 def thread_roles(spark: SparkSession, base: str) -> DataFrame:
+    """Each seed's anchor customer message, first-touch reply and first support reply, read off the doubling walk."""
     return ThreadContext(spark, base).thread_roles().select(
         "seed_id", "anchor_id", "touch_id", "support_id", "chain_end"
     )
@@ -147,19 +150,23 @@ def conversation_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Stored replies fetched before their stored parent: the arrivals that can change a finished thread."""
     return store_ops.late_arrivals(ThreadContext(spark, base).thread_messages)
 
 
 def brand_reply_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per brand account, its stored messages counted by role (support, reply, broadcast)."""
     return role_ops.brand_reply_mix(ThreadContext(spark, base).roles)
 
 
 def reply_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored brand message with its agent, care-team and escalation flags from the thread markers."""
     ctx = ThreadContext(spark, base)
     return role_ops.reply_tags(ctx.store, ctx.roles, ctx.rules)
 
 
 def message_permalinks(spark: SparkSession, base: str) -> DataFrame:
+    """The public link of every stored thread message (null if the message has no id)."""
     store = ThreadContext(spark, base).store
     return store.select("id", message_url(F.col("user_id"), F.col("id")).alias("url"))
 
@@ -177,6 +184,7 @@ def report_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def serial_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored message's time as a spreadsheet serial date: days since 1899-12-30 plus the day fraction."""
     store = ThreadContext(spark, base).store
     return store.select("id", serial_date("created_ts").alias("serial"))
 
@@ -192,6 +200,7 @@ def timestamp_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 
 def live_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The message store without messages known to be dead."""
     ctx = ThreadContext(spark, base)
     return store_ops.live_messages(ctx.store, ctx.tombstones).select("id", "user_id", "created_ts")
 
@@ -204,11 +213,13 @@ def export_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hydrated_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored message joined to its stored author; messages without a stored author are dropped."""
     ctx = ThreadContext(spark, base)
     return store_ops.hydrate_messages(ctx.store, ctx.table("accounts"))
 
 
 def archive_first_seen(spark: SparkSession, base: str) -> DataFrame:
+    """The archive with the first copy (lowest seq) of every id, as when fetched copies merge in first-write-wins."""
     return store_ops.first_seen(ThreadContext(spark, base).thread_messages)
 
 

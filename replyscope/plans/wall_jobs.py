@@ -45,11 +45,13 @@ def wall_unanswered(spark: SparkSession, base: str, run_time: datetime | None =
 
 
 def wall_brand_replies(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Every customer post paired with each brand comment on it, marking support comments."""
     t = Tables(spark, base)
     return wall_ops.wall_brand_replies(t.wall_posts, t.wall_comments, _rules(t, run_time))
 
 
 def wall_post_permalinks(spark: SparkSession, base: str) -> DataFrame:
+    """The public link of every wall post (null if its id has no page prefix)."""
     t = Tables(spark, base)
     return wall_ops.wall_post_permalinks(t.wall_posts, _rules(t, None))
 
