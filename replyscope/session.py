@@ -70,14 +70,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Target size of one bucket file of a work table.
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def bucket_count(df: DataFrame, target_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for ``df``: its estimated size over ``target_bytes``, at least the shuffle partition count.
+
+    The estimate is the optimizer's (file sizes of the scanned tables carried
+    through the plan), so no job runs to compute it.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(floor, -(-size // target_bytes))
+
+
 def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` in the shared folder and return it.
 
     Unlike a checkpoint, a bucketed table keeps its hash layout when read back
     under adaptive execution, so later joins on ``key`` shuffle only the other side.
+    The bucket count grows with the data (see ``bucket_count``), so buckets stay
+    a few hundred megabytes however large the table is.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = buckets or bucket_count(df)
     path = new_work_dir(spark, f"bucketed-{key}")
     name = "replyscope_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
     (

@@ -60,3 +60,14 @@ def test_reports_use_no_python(spark, sf0001):
     for df in (ctx.first_touch(), ctx.unanswered(), wall_ops.wall_first_support(t.wall_posts, t.wall_comments, rules)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_bucket_count_grows_with_the_data(spark):
+    from replyscope.session import bucket_count
+
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = spark.range(1000)
+    big = spark.range(10_000_000)
+    assert bucket_count(small) == floor
+    assert bucket_count(big, target_bytes=1 << 20) > floor
+    assert bucket_count(big, target_bytes=1 << 20) > bucket_count(big, target_bytes=1 << 22)
