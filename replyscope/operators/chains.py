@@ -172,6 +172,36 @@ def walk_up(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     return final, jumps
 
 
+END_STOP = "stop"
+
+
+def cut_links(links: DataFrame, stops: DataFrame) -> DataFrame:
+    """``links`` with every chain cut at the ``stops`` (a DataFrame of ``id``).
+
+    A stop ends each chain that reaches it (``end`` is ``stop``) and contributes
+    nothing itself: no role and no anchor candidate. A message directly below a
+    stop offers no anchor candidate either, since the candidate would be the stop.
+    Walking the cut links reduces, for every message, only the hops below the
+    first stop on its chain.
+    """
+    stop_ids = stops.select("id").where(F.col("id").isNotNull()).distinct()
+    own = stop_ids.select("id", F.lit(True).alias("_is_stop"))
+    above = stop_ids.select(F.col("id").alias("up"), F.lit(True).alias("_up_stop"))
+    marked = links.join(own, "id", "left").join(above, "up", "left")
+    is_stop = F.coalesce(F.col("_is_stop"), F.lit(False))
+    up_stop = F.coalesce(F.col("_up_stop"), F.lit(False))
+    cols = [
+        "id",
+        F.when(~is_stop, F.col("up")).alias("up"),
+        F.when(is_stop, F.lit(END_STOP)).otherwise(F.col("end")).alias("end"),
+    ]
+    if "role" in links.columns:
+        cols.append(F.when(~is_stop, F.col("role")).alias("role"))
+    if "answers" in links.columns:
+        cols.append(F.when(~is_stop & ~up_stop, F.col("answers")).alias("answers"))
+    return marked.select(*cols)
+
+
 def conversation_roots(links: DataFrame) -> DataFrame:
     """For every stored message: the last stored ancestor reached (``top_id``), the links followed, and how it ends."""
     final, _ = walk_up(links.select("id", "up", "end"))

@@ -23,6 +23,7 @@ from replyscope.config import FLAG_USES, Rules
 from replyscope.functions.hours import response_hours
 from replyscope.functions.links import message_url
 from replyscope.functions.markers import yes_no
+from replyscope.operators.chains import END_STOP, cut_links, walk_up
 from replyscope.operators.roles import flag_columns
 
 REPORT4 = ("post_id", "post_url", "post_ts", "post_text")
@@ -216,33 +217,30 @@ def customer_run_heads(chains: DataFrame) -> DataFrame:
 
 
 def lookup_mode_first_touch(
-    chains: DataFrame, seeds: DataFrame, stored: DataFrame, store: DataFrame, rules: Rules
+    links: DataFrame, seeds: DataFrame, stored: DataFrame, store: DataFrame, rules: Rules
 ) -> DataFrame:
     """First touch when every walk stops at the first chain message that already holds a stored result.
 
-    ``stored`` holds interaction records; a message holds a result if it is the
-    reply (``support_tweet_id``) of one. A seed's walk covers the hops below its
-    stop, which are reduced and reported as usual (``source`` ``walk``); the
-    stored first-touch records of the stop message are reported again
-    (``source`` ``stored``), once per seed that stops there. Only results stored
-    before the run count, so the result does not depend on the order seeds are
-    processed in.
+    ``links`` come from ``parent_links`` with roles; ``stored`` holds interaction
+    records, and a message holds a result if it is the reply
+    (``support_tweet_id``) of one. A seed's walk covers the hops below its stop,
+    which are reduced and reported as usual (``source`` ``walk``); the stored
+    first-touch records of the stop message are reported again (``source``
+    ``stored``), once per seed that stops there. Only results stored before the
+    run count, so the result does not depend on the order seeds are processed in.
+
+    The walk is the doubling walk over links cut at the stops, so no per-seed
+    chain rows are built.
     """
-    replies = stored.select(F.col("support_tweet_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    stops = chains.join(replies, "id", "left_semi").groupBy("seed_id").agg(F.min("hop").alias("stop_hop"))
-    walked_rows = (
-        chains.join(stops, "seed_id", "left")
-        .where(F.col("stop_hop").isNull() | (F.col("hop") < F.col("stop_hop")))
-        .withColumn(
-            "answers",
-            F.when(F.col("stop_hop").isNull() | (F.col("hop") + 1 < F.col("stop_hop")), F.col("answers")),
-        )
-        .drop("stop_hop")
-    )
-    kept = first_seed_per_anchor(thread_roles(walked_rows, seeds))
+    replies = stored.select(F.col("support_tweet_id").alias("id"))
+    walked_state, _ = walk_up(cut_links(links, replies))
+    kept = first_seed_per_anchor(roles_from_walk(walked_state, seeds))
     walked = thread_report(first_touch_pairs(kept), store, rules).select(*REPORT12).withColumn("source", F.lit("walk"))
-    stop_ids = chains.join(stops, "seed_id", "inner").where(F.col("hop") == F.col("stop_hop")).select(
-        F.col("id").alias("support_tweet_id")
+    stop_ids = (
+        seeds.select("seed_id")
+        .join(walked_state.select(F.col("id").alias("seed_id"), "top_id", "top_end"), "seed_id", "inner")
+        .where(F.col("top_end") == F.lit(END_STOP))
+        .select(F.col("top_id").alias("support_tweet_id"))
     )
     flags = flag_columns(rules, "support_tweet_text")
     reused = (
