@@ -66,15 +66,22 @@ def parent_links(store: DataFrame, tombstones: DataFrame, role: Column | None =
     message's ``role`` and ``answers``: the parent's id when a brand message
     answers a stored customer message, which is the anchor candidate it offers.
     """
-    known = known_ids(store, tombstones, role).select(
-        F.col("id").alias("parent_id"),
-        F.col("stored").alias("p_stored"),
-        F.col("dead").alias("p_dead"),
-        F.col("customer").alias("p_customer"),
+    # The parent's facts come from two lookups keyed by id: the store (bucketed by id,
+    # so only the messages are shuffled, once, by parent id) and the tombstones.
+    # No union of every stored id with the tombstones is grouped first.
+    customer = (role == F.lit("customer")) if role is not None else F.lit(False)
+    parents = store.select(
+        F.col("id").alias("parent_id"), F.lit(True).alias("p_stored"), customer.alias("p_customer")
+    )
+    dead = (
+        tombstones.select(F.col("id").alias("parent_id"))
+        .where(F.col("parent_id").isNotNull())
+        .distinct()
+        .select("parent_id", F.lit(True).alias("p_dead"))
     )
     extra = [role.alias("role")] if role is not None else []
     msgs = store.select("id", F.col("in_reply_to_status_id").alias("parent_id"), *extra)
-    links = msgs.join(known, "parent_id", "left")
+    links = msgs.join(parents, "parent_id", "left").join(dead, "parent_id", "left")
     p_stored = F.coalesce(F.col("p_stored"), F.lit(False))
     p_dead = F.coalesce(F.col("p_dead"), F.lit(False))
     end = (
