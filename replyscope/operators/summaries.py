@@ -7,7 +7,7 @@ delay value, not per row; percentiles and distinct customers use Spark's sketche
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replyscope.config import FLAG_USES
@@ -192,3 +192,68 @@ def hourly_load_profile(customer_messages: DataFrame, first_touch: DataFrame) ->
         F.sum("is_touch").cast("long").alias("n_first_touch"),
         F.avg("gos").alias("mean_gos"),
     )
+
+
+# A customer's new first-touched post counts as a repeat contact when the same
+# customer had another first-touched post on the same channel within this many days before it.
+REPEAT_WINDOW_DAYS = 7
+
+
+def repeat_contacts(contacts: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per channel and day: first-touched posts, distinct customers, and repeat contacts.
+
+    ``contacts`` has ``channel``, ``post_id``, ``customer`` and ``post_ts``, one
+    row per first-touched post (repeated rows of a post count once). A post is a
+    repeat when its customer has another post on the channel strictly earlier and
+    at most ``window_days`` days before it. Posts with no customer or no time are
+    counted in ``n_contacts`` but are never repeats and never make one.
+
+    No step groups a customer's raw posts: posts are counted per customer, day and
+    timestamp, then per customer and day (both combine partially on the map side),
+    so the only per-customer window runs over at most one row per active day. A
+    customer with a third of all posts still gives that window one row per day.
+    Within a day every post later than the day's first is a repeat; the posts at the
+    day's first timestamp are repeats when the latest post of the previous
+    ``window_days`` days is close enough.
+    """
+    known = F.col("customer").isNotNull() & F.col("post_ts").isNotNull()
+    posts = contacts.groupBy("channel", "post_id").agg(
+        F.min("customer").alias("customer"), F.min("post_ts").alias("post_ts")
+    )
+    dated = posts.select(
+        "channel",
+        F.when(known, F.col("customer")).alias("customer"),
+        F.to_date("post_ts").alias("post_day"),
+        F.when(known, F.col("post_ts")).alias("ts"),
+    )
+    per_ts = dated.groupBy("channel", "customer", "post_day", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_ts.groupBy("channel", "customer", "post_day").agg(
+        F.sum("n").alias("n"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min_by("n", "ts").alias("n_first"),
+    )
+    earlier = (
+        Window.partitionBy("channel", "customer")
+        .orderBy(F.unix_date("post_day"))
+        .rangeBetween(-window_days, -1)
+    )
+    scored = per_day.withColumn("prev_ts", F.max("last_ts").over(earlier))
+    close = F.col("prev_ts").isNotNull() & (
+        F.col("prev_ts") >= F.col("first_ts") - F.make_dt_interval(F.lit(window_days))
+    )
+    repeats = F.when(
+        F.col("first_ts").isNotNull(),
+        F.col("n") - F.col("n_first") + F.when(close, F.col("n_first")).otherwise(F.lit(0)),
+    ).otherwise(F.lit(0))
+    return (
+        scored.select("channel", "customer", "post_day", "n", repeats.alias("n_repeat"))
+        .groupBy("channel", "post_day")
+        .agg(
+            F.sum("n").cast("long").alias("n_contacts"),
+            F.count("customer").alias("n_customers"),
+            F.sum("n_repeat").cast("long").alias("n_repeat"),
+            F.count_if(F.col("n_repeat") > 0).alias("n_repeat_customers"),
+        )
+        .withColumn("repeat_share", F.col("n_repeat") / F.col("n_contacts"))
+    )

@@ -108,3 +108,26 @@ def hourly_load_profile(spark: SparkSession, base: str, run_time: datetime | Non
         wall_touch.select(F.lit(summary_ops.WALL).alias("channel"), "post_ts", F.col("gos").cast("double").alias("gos"))
     )
     return summary_ops.hourly_load_profile(thread_msgs.unionByName(wall_msgs), touches)
+
+
+def repeat_contacts(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Per channel and day: first-touched posts, and those whose customer had another within 7 days before.
+
+    Customers who come back soon after being answered point at issues the first
+    reply did not settle. Thread posts take their author from the store; wall posts
+    from the post's author.
+    """
+    ctx = ThreadContext(spark, base, run_time=run_time)
+    t = ctx.tables
+    authors = ctx.store.select(F.col("id").alias("post_key"), F.col("user_id").cast("string").alias("customer"))
+    thread = ctx.first_touch().select("post_key", "post_id", "post_ts").join(authors, "post_key", "left").select(
+        F.lit(summary_ops.THREAD).alias("channel"), "post_id", "customer", "post_ts"
+    )
+    wall_authors = t.wall_posts.select("post_id", F.col("from_user_id").alias("customer"))
+    wall = (
+        wall_ops.wall_first_touch(t.wall_posts, t.wall_comments, ctx.rules)
+        .select("post_id", "post_ts")
+        .join(wall_authors, "post_id", "left")
+        .select(F.lit(summary_ops.WALL).alias("channel"), "post_id", "customer", "post_ts")
+    )
+    return summary_ops.repeat_contacts(thread.unionByName(wall))

@@ -93,3 +93,31 @@ SELECT channel, CAST(dayofweek(ts) + 1 AS INTEGER) AS weekday, CAST(hour(ts) AS
        sum(is_msg) AS n_messages, sum(is_touch) AS n_first_touch, avg(gos) AS mean_gos
 FROM rows GROUP BY ALL
 """
+
+# Brute force: a post is a repeat when an earlier post of the same customer and channel lies within 7 days.
+REPEAT_CONTACTS_SQL = f"""
+WITH store AS ({thread_sql.MESSAGE_STORE_SQL}), tt AS ({thread_sql.THREAD_FIRST_TOUCH_SQL}),
+     wt AS ({wall_sql.WALL_FIRST_TOUCH_SQL}),
+     raw AS (
+        SELECT 'thread' AS channel, tt.post_id, CAST(s.user_id AS VARCHAR) AS customer, tt.post_ts
+        FROM tt LEFT JOIN store s ON CAST(s.id AS VARCHAR) = tt.post_id
+        UNION ALL
+        SELECT 'wall', wt.post_id, p.from_user_id, wt.post_ts
+        FROM wt LEFT JOIN wall_posts p ON p.post_id = wt.post_id),
+     posts AS (SELECT channel, post_id, min(customer) AS customer, min(post_ts) AS post_ts FROM raw GROUP BY ALL),
+     flagged AS (
+        SELECT a.channel, a.post_id, a.customer, a.post_ts,
+               a.customer IS NOT NULL AND a.post_ts IS NOT NULL AND EXISTS (
+                   SELECT 1 FROM posts b
+                   WHERE b.channel = a.channel AND b.customer = a.customer AND b.post_ts < a.post_ts
+                     AND b.post_ts >= a.post_ts - INTERVAL 7 DAY) AS is_repeat
+        FROM posts a),
+     per_customer AS (
+        SELECT channel, CAST(post_ts AS DATE) AS post_day,
+               CASE WHEN post_ts IS NOT NULL THEN customer END AS customer,
+               count(*) AS n, count(*) FILTER (WHERE is_repeat) AS n_repeat
+        FROM flagged GROUP BY ALL)
+SELECT channel, post_day, sum(n) AS n_contacts, count(customer) AS n_customers, sum(n_repeat) AS n_repeat,
+       count(*) FILTER (WHERE n_repeat > 0) AS n_repeat_customers, sum(n_repeat) / sum(n) AS repeat_share
+FROM per_customer GROUP BY channel, post_day
+"""

@@ -27,6 +27,7 @@ CASES = [
     (summary_jobs.agent_daily_load, summary_sql.AGENT_DAILY_LOAD_SQL),
     (summary_jobs.service_level_daily, summary_sql.SERVICE_LEVEL_DAILY_SQL),
     (summary_jobs.hourly_load_profile, summary_sql.HOURLY_LOAD_PROFILE_SQL),
+    (summary_jobs.repeat_contacts, summary_sql.REPEAT_CONTACTS_SQL),
 ]
 
 
