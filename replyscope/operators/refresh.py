@@ -1,12 +1,14 @@
 """Incremental refresh of thread results when new archived copies arrive.
 
-The thread state is four tables: the message store, every seed's chain, every
-seed's reduced roles, and the interaction records. A batch of raw copies changes
-the store; a thread's result can change only if its chain contains a message the
-batch touched, or its chain stopped just below one (a parent that arrived late).
-Those seeds, and seeds that are new, are walked again; every anchor they held
-before or hold now is reduced again, and its interaction rows are *replaced*.
-Everything else is reused as stored, so the result equals a full recompute.
+The thread state is three tables, each linear in the data: the message store,
+every seed's reduced roles (one row per seed), and the interaction records. A
+batch of raw copies changes the store. Each batch walks the merged store's
+parent links by pointer jumping (``walk_up``: log-depth rounds over the
+messages, no per-seed chain rows) and reads every seed's roles off the walk.
+An anchor's interaction rows are *replaced* when a seed that held it before or
+holds it now changed roles, or when its anchor, touch or support message is in
+the batch (its text or time may have changed); every other row is kept as
+stored, so the result equals a full recompute.
 """
 
 from __future__ import annotations
@@ -26,17 +28,18 @@ from replyscope.session import materialize
 from replyscope.sources.export import export_seeds
 from replyscope.sources.sinks import read_latest, write_version
 
-STATE_TABLES = ("store", "chains", "roles", "interactions")
-# Per-message columns carried along chain rows (see ``parent_links``).
-CHAIN_CARRY = ("role", "answers")
+STATE_TABLES = ("store", "roles", "interactions")
+# Columns of a seed's roles row; a change in any of them re-renders its anchors.
+ROLE_COLUMNS = ("seed_ord", "anchor_id", "touch_id", "support_id", "chain_end")
 
 
 @dataclass(frozen=True)
 class ThreadState:
     store: DataFrame
-    chains: DataFrame
     roles: DataFrame
     interactions: DataFrame
+    # Ids on some seed's chain, from the walk that made this state; not saved.
+    members: DataFrame | None = None
 
     def save(self, folder: str, version: int | None = None) -> "ThreadState":
         """Write every table as a new version under ``folder`` and return the state read back."""
@@ -62,28 +65,45 @@ def _interactions(kept: DataFrame, store: DataFrame, rules: Rules) -> DataFrame:
     return to_interactions(touch, support)
 
 
-def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
-    """Compute the full thread state from a store (see ``message_store``)."""
+def _walk(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Every seed's roles and the ids on some seed's chain, from one pointer-jumping walk."""
     seeds = thread_ops.stored_seeds(export_seeds(export, rules), store)
     links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
-    chains = chain_ops.reply_chains(links, seeds, carry=CHAIN_CARRY)
-    roles = materialize(thread_ops.thread_roles(chains, seeds))
+    walked, jumps = chain_ops.walk_up(links)
+    roles = materialize(thread_ops.roles_from_walk(walked, seeds))
+    return roles, chain_ops.chain_members(seeds, jumps)
+
+
+def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
+    """Compute the full thread state from a store (see ``message_store``)."""
+    roles, members = _walk(store, export, tombstones, rules)
     kept = thread_ops.first_seed_per_anchor(roles)
-    return ThreadState(store, chains, roles, _interactions(kept, store, rules))
-
-
-def affected_seeds(state: ThreadState, store: DataFrame, seeds: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """Seeds to walk again: new seeds, and seeds whose chain holds a changed id or stops just below one."""
-    new = seeds.select("seed_id").join(state.roles.select("seed_id"), "seed_id", "left_anti")
-    parents = store.select("id", F.col("in_reply_to_status_id").alias("parent_id"))
-    keys = (
-        state.chains.select("seed_id", "id")
-        .join(parents, "id", "left")
-        .select("seed_id", F.explode(F.array("id", "parent_id")).alias("key"))
-        .where(F.col("key").isNotNull())
+    return ThreadState(store, roles, _interactions(kept, store, rules), members)
+
+
+def stale_anchors(old_roles: DataFrame, roles: DataFrame, changed_ids: DataFrame) -> DataFrame:
+    """Anchors whose interaction rows must be rendered again.
+
+    The anchors, before and after, of every seed whose roles row appeared,
+    disappeared or changed, and the anchors whose anchor, touch or support
+    message is among ``changed_ids``.
+    """
+    old = old_roles.select("seed_id", *[F.col(c).alias(f"old_{c}") for c in ROLE_COLUMNS])
+    same = F.lit(True)
+    for c in ROLE_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    moved = (
+        roles.join(old, "seed_id", "full_outer")
+        .where(~same)
+        .select(F.explode(F.array("anchor_id", "old_anchor_id")).alias("anchor_id"))
     )
-    touched = keys.join(changed_ids.select(F.col("id").alias("key")), "key", "left_semi").select("seed_id")
-    return new.unionByName(touched).distinct()
+    ids = changed_ids.select(F.col("id").alias("key"))
+    hit = (
+        roles.select("anchor_id", F.explode(F.array("anchor_id", "touch_id", "support_id")).alias("key"))
+        .join(ids, "key", "left_semi")
+        .select("anchor_id")
+    )
+    return moved.unionByName(hit).where(F.col("anchor_id").isNotNull()).distinct()
 
 
 def refresh_threads(
@@ -96,33 +116,18 @@ def refresh_threads(
 ) -> ThreadState:
     """Apply a batch of raw archive copies to the thread state.
 
-    With ``full`` everything is recomputed from the merged store; otherwise only
-    the threads the batch touches are. Both give the same rows.
+    With ``full`` everything is recomputed from the merged store; otherwise the
+    roles are walked again and only the anchors they or the batch touch are
+    rendered again. Both give the same rows.
     """
     store = materialize(store_ops.upsert_messages(state.store, batch))
     if full:
         return build_state(store, export, tombstones, rules)
-    seeds = thread_ops.stored_seeds(export_seeds(export, rules), store)
+    roles, members = _walk(store, export, tombstones, rules)
     changed = batch.select("id").where(F.col("id").isNotNull()).distinct()
-    affected = materialize(affected_seeds(state, store, seeds, changed))
-    walk_seeds = seeds.join(affected, "seed_id", "left_semi")
-
-    links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
-    new_chains = chain_ops.reply_chains(links, walk_seeds, carry=CHAIN_CARRY)
-    new_roles = thread_ops.thread_roles(new_chains, walk_seeds)
-
-    old_roles = state.roles.join(affected, "seed_id", "left_semi")
-    roles = materialize(state.roles.join(affected, "seed_id", "left_anti").unionByName(new_roles))
-    chains = materialize(state.chains.join(affected, "seed_id", "left_anti").unionByName(new_chains))
-
-    anchors = (
-        old_roles.select("anchor_id")
-        .unionByName(roles.join(affected, "seed_id", "left_semi").select("anchor_id"))
-        .where(F.col("anchor_id").isNotNull())
-        .distinct()
-    )
+    anchors = materialize(stale_anchors(state.roles, roles, changed))
     kept = thread_ops.first_seed_per_anchor(roles.join(anchors, "anchor_id", "left_semi"))
     fresh = _interactions(kept, store, rules)
     stale = anchors.select(F.col("anchor_id").alias("user_tweet_id"))
     interactions = state.interactions.join(stale, "user_tweet_id", "left_anti").unionByName(fresh)
-    return ThreadState(store, chains, roles, interactions)
+    return ThreadState(store, roles, interactions, members)
