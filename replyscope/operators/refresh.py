@@ -38,8 +38,15 @@ class ThreadState:
     store: DataFrame
     roles: DataFrame
     interactions: DataFrame
-    # Ids on some seed's chain, from the walk that made this state; not saved.
-    members: DataFrame | None = None
+    # The seeds and per-round jump tables of the walk that made this state; not saved.
+    seeds: DataFrame | None = None
+    jumps: tuple[DataFrame, ...] = ()
+
+    def chain_members(self) -> DataFrame:
+        """Ids on some seed's chain, from the walk that made this state (see ``chain_members``)."""
+        if self.seeds is None:
+            raise ValueError("this state was read back from tables and holds no walk")
+        return chain_ops.chain_members(self.seeds, list(self.jumps))
 
     def save(self, folder: str, version: int | None = None) -> "ThreadState":
         """Write every table as a new version under ``folder`` and return the state read back."""
@@ -65,20 +72,20 @@ def _interactions(kept: DataFrame, store: DataFrame, rules: Rules) -> DataFrame:
     return to_interactions(touch, support)
 
 
-def _walk(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """Every seed's roles and the ids on some seed's chain, from one pointer-jumping walk."""
+def _walk(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules):
+    """Every seed's roles from one pointer-jumping walk, with the seeds and the walk's jump tables."""
     seeds = thread_ops.stored_seeds(export_seeds(export, rules), store)
     links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
     walked, jumps = chain_ops.walk_up(links)
     roles = materialize(thread_ops.roles_from_walk(walked, seeds))
-    return roles, chain_ops.chain_members(seeds, jumps)
+    return roles, seeds, tuple(jumps)
 
 
 def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
     """Compute the full thread state from a store (see ``message_store``)."""
-    roles, members = _walk(store, export, tombstones, rules)
+    roles, seeds, jumps = _walk(store, export, tombstones, rules)
     kept = thread_ops.first_seed_per_anchor(roles)
-    return ThreadState(store, roles, _interactions(kept, store, rules), members)
+    return ThreadState(store, roles, _interactions(kept, store, rules), seeds, jumps)
 
 
 def stale_anchors(old_roles: DataFrame, roles: DataFrame, changed_ids: DataFrame) -> DataFrame:
@@ -123,11 +130,11 @@ def refresh_threads(
     store = materialize(store_ops.upsert_messages(state.store, batch))
     if full:
         return build_state(store, export, tombstones, rules)
-    roles, members = _walk(store, export, tombstones, rules)
+    roles, seeds, jumps = _walk(store, export, tombstones, rules)
     changed = batch.select("id").where(F.col("id").isNotNull()).distinct()
     anchors = materialize(stale_anchors(state.roles, roles, changed))
     kept = thread_ops.first_seed_per_anchor(roles.join(anchors, "anchor_id", "left_semi"))
     fresh = _interactions(kept, store, rules)
     stale = anchors.select(F.col("anchor_id").alias("user_tweet_id"))
     interactions = state.interactions.join(stale, "user_tweet_id", "left_anti").unionByName(fresh)
-    return ThreadState(store, roles, interactions, members)
+    return ThreadState(store, roles, interactions, seeds, jumps)

@@ -64,7 +64,7 @@ def start_thread_refresh(
         known = session.read.parquet(version_path(f"{state_dir}/accounts", batch_id))
         write_version(store_ops.upsert_accounts(known, batch), f"{state_dir}/accounts", batch_id + 1)
         unanswered = thread_ops.unanswered_messages(
-            _export_seeds(export, rules), after.members, saved.store, tombstones
+            _export_seeds(export, rules), after.chain_members(), saved.store, tombstones
         ).select(*thread_ops.REPORT4)
         write_version(unanswered, f"{state_dir}/unanswered", batch_id + 1)
 
