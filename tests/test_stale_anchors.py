@@ -1,0 +1,35 @@
+"""Which anchors an incremental refresh renders again, on roles rows made up for the test."""
+
+from __future__ import annotations
+
+from replyscope.operators.refresh import stale_anchors
+
+ROLES = "seed_id long, seed_ord long, anchor_id long, touch_id long, support_id long, chain_end string"
+
+
+def test_stale_anchors(spark):
+    old = spark.createDataFrame(
+        [
+            (1, 0, 10, 11, None, "root"),  # unchanged, untouched
+            (2, 1, 20, 21, 22, "root"),  # unchanged, but its support message is in the batch
+            (3, 2, 30, 31, None, "missing"),  # moves to anchor 35 when its parent arrives
+            (4, 3, 40, 41, None, "root"),  # gone from the export
+            (5, 4, None, None, None, "root"),  # gains an anchor
+            (6, 5, 60, 61, None, "root"),  # listed earlier in the export now
+        ],
+        ROLES,
+    )
+    new = spark.createDataFrame(
+        [
+            (1, 0, 10, 11, None, "root"),
+            (2, 1, 20, 21, 22, "root"),
+            (3, 2, 35, 31, None, "root"),
+            (5, 4, 50, 51, None, "root"),
+            (6, 0, 60, 61, None, "root"),
+            (7, 6, 70, 71, None, "root"),  # a new seed
+        ],
+        ROLES,
+    )
+    changed = spark.createDataFrame([(22,), (99,), (None,)], "id long")
+    got = sorted(r.anchor_id for r in stale_anchors(old, new, changed).collect())
+    assert got == [20, 30, 35, 40, 50, 60, 70]
