@@ -114,3 +114,18 @@ def post_sets(draw):
 @given(post_sets())
 def test_equals_python_count_on_any_posts(spark, rows):
     assert _spark_counts(spark, rows) == _python_counts(rows)
+
+
+def test_does_not_depend_on_partitioning(spark):
+    t0 = datetime(2024, 2, 1)
+    rows = [("thread", f"h{i}", "hot", t0 + timedelta(hours=7 * i)) for i in range(300)]
+    rows += [("wall", f"w{i}", f"c{i % 13}", t0 + timedelta(hours=31 * i)) for i in range(120)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = _spark_counts(spark, rows)
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = _spark_counts(spark, rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many == _python_counts(rows)
