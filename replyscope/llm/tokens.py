@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,32 @@ REMEMBERED = 400_000
 LONG_PIECE = 40
 # Words of at most this many bytes are merged in one go; cutting them would save nothing.
 SHORT_WORD = 24
-# What the vocabulary's split rule finds in lower-case printable ASCII.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ a-z0-9]+")
+# Printable ASCII and accented Latin letters: here normalizing is lower-casing, and the
+# vocabulary's split rule comes down to LATIN_WORDS.
+LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
+LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-įı-ſ]+|[0-9]|[^ a-z0-9ß-öø-įı-ſ]+")
+
+
+class RememberedPieces(dict):
+    """Ids of pieces, packed as 32-bit integers; an unknown piece is encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = np.array(self.encode(piece.decode()), np.int32).tobytes()
+        if len(piece) <= LONG_PIECE:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+def byte_alphabet() -> dict[int, int]:
+    """The vocabularies' letter for each byte: itself if it prints, else the next one from code point 256."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {byte: 256 + i for i, byte in enumerate(hidden)}
 
 
 class PieceEncoder:
@@ -46,6 +71,7 @@ class PieceEncoder:
         # The same merges with and without the mark of a word's end, for a word's last fragment and the others.
         self.merge_last = rules.model.tokenize
         self.merge_inner = BPE(vocab=model["vocab"], merges=[tuple(m) for m in model["merges"]]).tokenize
+        self.letters = byte_alphabet()
         special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.tokens = {i: t for t, i in {**model["vocab"], **special}.items()}
         self.special = {t.encode(): i for t, i in special.items()}
@@ -53,12 +79,13 @@ class PieceEncoder:
         self.find_special = re.compile(b"(" + b"|".join(map(re.escape, names)) + b")")
         bare = [t.removesuffix(model["end_of_word_suffix"]) for t in model["vocab"]]
         self.joinable = {t[i : i + 2] for t in bare for i in range(len(t) - 1)}
-        self.known: dict[bytes, list[int]] = {}
+        self.pieces = RememberedPieces(self.encode_piece)
 
     def words(self, piece: str) -> list[str]:
         """Normalized words of a piece, in the vocabulary's byte alphabet."""
-        if piece.isascii() and piece.isprintable():
-            return ASCII_WORDS.findall(piece.lower())
+        if LATIN.fullmatch(piece):
+            words = LATIN_WORDS.findall(piece.lower())
+            return words if piece.isascii() else [w.encode().decode("latin-1").translate(self.letters) for w in words]
         return [word for word, _ in self.split_words(self.normalize(piece))]
 
     def fragments(self, word: str) -> list[str]:
@@ -66,10 +93,10 @@ class PieceEncoder:
         cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joinable), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: str) -> list[int]:
         """Ids of a piece of text that starts and ends at white space or the text's ends."""
         out: list[int] = []
-        for word in self.words(piece.decode()):
+        for word in self.words(piece):
             if len(word) > SHORT_WORD:
                 *inner, word = self.fragments(word)
                 for part in inner:
@@ -77,29 +104,17 @@ class PieceEncoder:
             out += [t.id for t in self.merge_last(word)]
         return out
 
-    def _encode_plain(self, text: bytes, out: list[int]) -> None:
-        known = self.known
-        for piece in text.split():  # of bytes: at ASCII white space only
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece)
-                if len(piece) <= LONG_PIECE:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
-            out += ids
-
-    def encode(self, text: bytes | None) -> list[int]:
-        """Ids of a whole text in UTF-8; special tokens written out in it become their ids."""
-        out: list[int] = []
+    def encode(self, text: bytes | None) -> bytes:
+        """Ids of a whole text in UTF-8, as 32-bit integers; special tokens written out in it become their ids."""
         if not text:
-            return out
-        for part in self.find_special.split(text) if self.find_special else [text]:
+            return b""
+        out = []
+        for part in self.find_special.split(text):
             if part in self.special:
-                out.append(self.special[part])
+                out.append(np.int32(self.special[part]).tobytes())
             else:
-                self._encode_plain(part, out)
-        return out
+                out += map(self.pieces.__getitem__, part.split())  # bytes are split at ASCII white space only
+        return b"".join(out)
 
     def decode(self, ids: list[int] | None) -> str:
         """The tokens' text joined by blanks, as a vocabulary without a decoder gives it; unknown ids are skipped."""
@@ -125,7 +140,9 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 texts = part.column("text").cast(pa.binary()).to_pylist()
-                ids = pa.array([codec.encode(t) for t in texts], pa.list_(pa.int32()))
+                packed = [codec.encode(t) for t in texts]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,24 +39,34 @@ def codec():
     return PieceEncoder(vocabulary_path())
 
 
+def encoded(codec, text):
+    return np.frombuffer(codec.encode(text and text.encode()), np.int32).tolist()
+
+
 def test_odd_texts_equal_the_library(codec, library):
     for text in ODD_TEXTS:
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert codec.encode(text and text.encode()) == ids, text and text[:40]
+        assert encoded(codec, text) == ids, text and text[:40]
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=80))
 def test_any_text_equals_the_library(codec, library, text):
-    assert codec.encode(text.encode()) == library.encode(text, add_special_tokens=False).ids
+    assert encoded(codec, text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_every_latin_letter_equals_the_library(codec, library):
+    letters = [chr(c) for c in range(0x21, 0x180)]
+    for text in [*letters, *(f"a{c}1{c}" for c in letters), "".join(letters)]:
+        assert encoded(codec, text) == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_random_letter_runs_are_cut_only_where_no_token_reaches(codec, library):
     rng = random.Random(1)
     for _ in range(300):
         text = "".join(rng.choice("aeiouqzxjkvbßé'") for _ in range(rng.randint(1, 60)))
-        assert codec.encode(text.encode()) == library.encode(text, add_special_tokens=False).ids
+        assert encoded(codec, text) == library.encode(text, add_special_tokens=False).ids
 
 
 def test_digests_over_a_table(spark, documents, library):
