@@ -16,14 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replyscope.llm.bitmaps import flagged, hash_bitmap
 from replyscope.llm.words import LOWER_ASCII, Words, byte_class, find_words, joined, run_hashes, text_slices, word_hashes
 from replyscope.session import materialize
 from replyscope.sources.tables import read_table
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-# The filter that spares the join most of the documents' shingles has a fixed size of 16 MB.
-FILTER_BITS = 27
 
 # Words are made of digits, the letters a to z and everything beyond ASCII.
 ALPHANUMERIC = byte_class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
@@ -67,20 +66,6 @@ def benchmark_windows(items: DataFrame, window_words: int = WINDOW_WORDS, shingl
     return found.groupBy("passage", "size", "shingles").agg(F.collect_set("item_id").alias("items"))
 
 
-def _bitmap(shingles: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a flag for the leading bits of each ``shingle``."""
-    # At most one row per 64-bit word of the bitmap reaches the driver.
-    rows = (
-        shingles.select(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).alias("x"))
-        .groupBy(F.shiftright("x", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(x & 63 AS int)))").alias("bits"))
-        .toArrow()
-    )
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return out
-
-
 def _find_shingles(part: pa.RecordBatch, widths: list[int], bitmap: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Shingles of the texts that pass the bitmap: their hashes, first words and texts."""
     words, hashes = _scan(part.column("text"))
@@ -90,8 +75,7 @@ def _find_shingles(part: pa.RecordBatch, widths: list[int], bitmap: np.ndarray)
         at = np.arange(max(0, len(hashes) - width + 1))
         at = at[text_of[at] == text_of[at + width - 1]]
         found = run_hashes(hashes, at, width)
-        top = found >> np.uint64(64 - FILTER_BITS)
-        hit = (bitmap[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63)) & np.uint64(1)).astype(bool)
+        hit = flagged(bitmap, found)
         shingles.append(found[hit])
         places.append(at[hit])
     at = np.concatenate(places)
@@ -100,7 +84,7 @@ def _find_shingles(part: pa.RecordBatch, widths: list[int], bitmap: np.ndarray)
 
 def _shingle_counts(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
     """How often the documents hold each of the shingles: ``(shingle, n)``; others may be listed too."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(shingles))
+    bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(shingles, "shingle"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +101,7 @@ def _candidates(docs: DataFrame, prefixes: DataFrame, widths: list[int], window_
     A place has the shingle, the number of its first word, the words around it that a window
     could reach, and how many of those stand before it.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(prefixes))
+    bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(prefixes, "shingle"))
     place = pa.struct([("shingle", pa.int64()), ("at", pa.int32()), ("before", pa.int32()), ("around", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
