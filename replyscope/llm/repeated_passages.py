@@ -30,9 +30,9 @@ from replyscope.sources.tables import read_table
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 10
 # Strings of one minimiser that a single task takes; beyond it their windows travel as hashes.
-MINIMISER_LIMIT = 50_000
+MINIMISER_LIMIT = 20_000
 # Bytes of strings whose windows are sorted at once, if their minimisers allow a cut.
-SORT_BYTES = 16 << 20
+SORT_BYTES = 3 << 20
 
 
 def window_hashes(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +192,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, minimiser_
     spans = _repeats_in_strings(source.mapInArrow(pack, f"minimiser long, {PLACE}, words string"), window_words)
     if not crowded.value.any():
         return spans
-    windows = source.mapInArrow(crowded_windows, f"one long, two long, {PLACE}")
+    windows = materialize(source.mapInArrow(crowded_windows, f"one long, two long, {PLACE}"))
     repeated = windows.groupBy("one", "two").count().filter("count > 1").drop("count")
     return spans.union(
         windows.join(repeated, ["one", "two"]).select("doc_id", "text_hash", "at", F.col("at") + window_words)

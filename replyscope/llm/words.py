@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -117,7 +117,7 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             table[0] = 1
             tables.append(np.cumprod(table, dtype=np.uint64))
         have = (tables[0], tables[1])
-        if size <= 4 * SLICE_BYTES:
+        if size <= 8 * SLICE_BYTES:
             _powers[base] = have
     return have
 

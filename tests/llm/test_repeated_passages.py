@@ -35,7 +35,7 @@ def sample_rows(size):
     return rows + [(90, None), (91, ""), (5, rows[5][1]), (None, rows[6][1]), (None, "x"), (92, "same " * 4000)]
 
 
-@pytest.mark.parametrize("size,limit", [(35, 50_000), (12, 50_000), (35, 5), (4, 3)])
+@pytest.mark.parametrize("size,limit", [(35, 20_000), (12, 20_000), (35, 5), (4, 3)])
 def test_removed_words_equal_brute_force(spark, documents, monkeypatch, size, limit):
     monkeypatch.setattr(repeated_passages, "SORT_BYTES", 2000)
     rows = sample_rows(size)
