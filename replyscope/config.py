@@ -2,19 +2,18 @@
 
 The rules come from two small configuration tables (``brand_accounts`` and
 ``marker_rules``). They are read once per job into a frozen ``Rules`` object and
-turned into column expressions, so the work itself stays on the executors. Their
-size is checked before they are read: they describe accounts and signatures, not
-traffic, and must stay small.
+turned into column expressions, so the work itself stays on the executors. They
+describe accounts and signatures, not traffic, and do not grow with it; repeated
+rows are dropped before they are read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-
-MAX_CONFIG_ROWS = 10_000
+from pyspark.sql import functions as F
 
 # Public link formats of the two channels.
 MESSAGE_LINK_PREFIX = "http://chirp.example.com/"
@@ -23,8 +22,8 @@ WALL_LINK_PREFIX = "https://wall.example.com/permalink.php?id="
 WALL_LINK_MIDDLE = "&v=wall&story_fbid="
 
 # The wall reports count posts from this instant to the run time, both inclusive.
-WALL_WINDOW_START = datetime(2014, 10, 1, 0, 0, 0)
-DEFAULT_RUN_TIME = datetime(2024, 3, 15, 0, 0, 0)
+WALL_WINDOW_START = datetime(2014, 10, 1, tzinfo=UTC)
+DEFAULT_RUN_TIME = datetime(2024, 3, 15, tzinfo=UTC)
 
 # Uses of marker patterns. Thread messages are support messages if they carry an
 # ``is_support`` marker; the other four uses become the report flags.
@@ -61,21 +60,18 @@ class Rules:
         return replace(self, run_time=run_time)
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it must be a small configuration table")
-    return rows
+def as_utc(time: datetime) -> datetime:
+    """The instant a report bound stands for; a time without a zone is UTC, wherever the job is started."""
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def load_rules(brand_accounts: DataFrame, marker_rules: DataFrame, run_time: datetime | None = None) -> Rules:
-    """Read the two configuration tables into ``Rules``."""
-    accounts = _bounded_rows(
-        brand_accounts.select("account_id", "channel", "screen_name", "role"), "brand_accounts"
-    )
-    markers = _bounded_rows(
-        marker_rules.select("rule_no", "channel", "use", "pattern", "case_sensitive"), "marker_rules"
-    )
+def load_rules(brand_accounts: DataFrame, marker_rules: DataFrame | None = None, run_time: datetime | None = None) -> Rules:
+    """Read the configuration tables into ``Rules``; jobs that tag no texts need no marker rules."""
+    accounts = brand_accounts.select("account_id", "channel", "screen_name", "role").distinct().collect()
+    markers = []
+    if marker_rules is not None:
+        rules = marker_rules.groupBy("channel", "use", "pattern", "case_sensitive").agg(F.min("rule_no").alias("rule_no"))
+        markers = rules.collect()
     thread = [r for r in accounts if r["channel"] == "thread" and r["account_id"] is not None]
     page = sorted(str(r["account_id"]) for r in accounts if r["channel"] == "wall" and r["role"] == "page")
     support = sorted(str(r["account_id"]) for r in accounts if r["channel"] == "wall" and r["role"] == "support")

@@ -66,9 +66,9 @@ def parent_links(store: DataFrame, tombstones: DataFrame, role: Column | None =
     message's ``role`` and ``answers``: the parent's id when a brand message
     answers a stored customer message, which is the anchor candidate it offers.
     """
-    # The parent's facts come from two lookups keyed by id: the store (bucketed by id,
-    # so only the messages are shuffled, once, by parent id) and the tombstones.
-    # No union of every stored id with the tombstones is grouped first.
+    # The parent's facts are looked up once per distinct parent and stored. The messages
+    # then join them by themselves, so that adaptive execution can split a parent that very
+    # many messages answer. Roots have no parent to look up and stay out of the join.
     customer = (role == F.lit("customer")) if role is not None else F.lit(False)
     parents = store.select(
         F.col("id").alias("parent_id"), F.lit(True).alias("p_stored"), customer.alias("p_customer")
@@ -81,7 +81,11 @@ def parent_links(store: DataFrame, tombstones: DataFrame, role: Column | None =
     )
     extra = [role.alias("role")] if role is not None else []
     msgs = store.select("id", F.col("in_reply_to_status_id").alias("parent_id"), *extra)
-    links = msgs.join(parents, "parent_id", "left").join(dead, "parent_id", "left")
+    replies = msgs.where(F.col("parent_id").isNotNull())
+    asked = replies.select("parent_id").distinct()
+    facts = materialize(asked.join(parents, "parent_id", "left").join(dead, "parent_id", "left"))
+    roots = msgs.where(F.col("parent_id").isNull())
+    links = replies.join(facts, "parent_id").unionByName(roots, allowMissingColumns=True)
     p_stored = F.coalesce(F.col("p_stored"), F.lit(False))
     p_dead = F.coalesce(F.col("p_dead"), F.lit(False))
     end = (

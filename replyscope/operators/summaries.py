@@ -2,7 +2,7 @@
 
 All statistics are grouped aggregations that combine partially on the map side.
 The daily median is exact (``percentile_disc``) and holds one count per distinct
-delay value, not per row; percentiles and distinct customers use Spark's sketches.
+delay value, not per row; percentiles use Spark's sketch.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ WALL = "wall"
 
 # Rank error of the percentile sketch, as a share of the row count.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
-# Days whose estimate is below this are counted exactly, so small counts are exact.
-EXACT_BELOW = 200
 # Service levels reported, in hours: a first touch within this delay meets the level.
 SERVICE_LEVEL_HOURS = (1, 4, 24)
 
@@ -63,31 +59,14 @@ def response_time_percentiles(first_touch: DataFrame) -> DataFrame:
 
 
 def distinct_customers(messages: DataFrame) -> DataFrame:
-    """Per UTC day: exact message count and an estimate of distinct authors, exact for small days.
+    """Per UTC day: message count and distinct authors, both exact.
 
-    ``messages`` has ``day`` and ``user_id``. A sketch estimates every day; days
-    whose estimate is small are recounted exactly from their distinct pairs.
+    ``messages`` has ``day`` and ``user_id``. Messages are first counted per day and
+    author, so a very active author is one row afterwards.
     """
-    daily = messages.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("estimate"),
-    )
-    small = daily.where(F.col("estimate") < EXACT_BELOW).select("day")
-    exact = (
-        messages.join(small, "day", "left_semi")
-        .where(F.col("user_id").isNotNull())
-        .select("day", "user_id")
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return daily.join(exact, "day", "left").select(
-        "day",
-        F.col("n_messages").cast("long").alias("n_messages"),
-        F.when(F.col("estimate") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("long")
-        .alias("customers"),
+    per_author = messages.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_author.groupBy("day").agg(
+        F.sum("n").cast("long").alias("n_messages"), F.count("user_id").alias("customers")
     )
 
 
@@ -257,3 +236,36 @@ def repeat_contacts(contacts: DataFrame, window_days: int = REPEAT_WINDOW_DAYS)
         )
         .withColumn("repeat_share", F.col("n_repeat") / F.col("n_contacts"))
     )
+
+
+def first_contact_resolution(contacts: DataFrame, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per channel, day and flag of the first reply: posts, and those whose customer did not come back soon.
+
+    ``contacts`` has ``channel``, ``post_id``, ``customer``, ``post_ts`` and the four flag
+    columns (``Y`` or ``N``), one row per first-touched post. A customer came back if another
+    of their posts on the channel is later, by at most ``window_days`` days. Posts without a
+    time are left out; a post without a customer is resolved.
+
+    A customer's next post is looked for within the day, then on the next active day, so no
+    window holds more than the distinct times of one day or one row per day.
+    """
+    dated = contacts.where(F.col("post_ts").isNotNull()).withColumn("post_day", F.to_date("post_ts"))
+    keys = ["channel", "customer", "post_day"]
+    times = dated.where(F.col("customer").isNotNull()).select(*keys, "post_ts").distinct()
+    later = times.withColumn("later", F.lead("post_ts").over(Window.partitionBy(*keys).orderBy("post_ts")))
+    days = times.groupBy(*keys).agg(F.min("post_ts").alias("first_ts"))
+    days = days.withColumn(
+        "next_day", F.lead("first_ts").over(Window.partitionBy("channel", "customer").orderBy("post_day"))
+    ).drop("first_ts")
+    next_post = later.join(days, keys).select(*keys, "post_ts", F.coalesce("later", "next_day").alias("next_ts"))
+    returned = F.coalesce(
+        F.col("next_ts") <= F.col("post_ts") + F.make_dt_interval(F.lit(window_days)), F.lit(False)
+    )
+    flags = F.array(*[F.when(F.col(u) == "Y", F.lit(u)) for u in FLAG_USES])
+    return (
+        dated.join(next_post, [*keys, "post_ts"], "left")
+        .select("channel", "post_day", F.explode(F.array_compact(flags)).alias("flag"), returned.alias("returned"))
+        .groupBy("channel", "post_day", "flag")
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(~F.col("returned")).alias("n_resolved"))
+        .withColumn("resolved_share", F.col("n_resolved") / F.col("n_posts"))
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replyscope.config import FLAG_USES, Rules
+from replyscope.config import FLAG_USES, Rules, as_utc
 from replyscope.functions.hours import whole_hours
 from replyscope.functions.links import wall_post_url
 from replyscope.functions.markers import contains_any, yes_no
@@ -26,6 +26,10 @@ def _lit_or_null(value: str | None) -> Column:
     return F.lit(value).cast("string")
 
 
+def _in_window(time: str, rules: Rules) -> Column:
+    return F.col(time).between(F.lit(as_utc(rules.window_start)), F.lit(as_utc(rules.run_time)))
+
+
 def wall_post_permalinks(posts: DataFrame, rules: Rules) -> DataFrame:
     return posts.select("post_id", wall_post_url(rules.wall_page_id, F.col("post_id")).alias("post_url"))
 
@@ -36,7 +40,7 @@ def customer_posts(posts: DataFrame, rules: Rules) -> DataFrame:
     keep = (
         (F.col("page_id") == page)
         & (F.col("from_user_id") != page)
-        & F.col("posted_at").between(F.lit(rules.window_start), F.lit(rules.run_time))
+        & _in_window("posted_at", rules)
     )
     return posts.where(keep).select(
         "post_id",
@@ -123,6 +127,6 @@ def wall_unanswered(posts: DataFrame, comments: DataFrame, rules: Rules) -> Data
     answers = comments.where(
         _by_brand(rules)
         & F.col("parent_post_id").isNotNull()
-        & F.col("commented_at").between(F.lit(rules.window_start), F.lit(rules.run_time))
+        & _in_window("commented_at", rules)
     ).select(F.col("parent_post_id").alias("post_id")).distinct()
     return customer_posts(posts, rules).join(answers, "post_id", "left_anti")

@@ -74,6 +74,11 @@ class ThreadContext:
             return self._rules
         return load_rules(self.table("brand_accounts"), self.table("marker_rules"), self._run_time)
 
+    @cached_property
+    def accounts(self) -> Rules:
+        """The rules without marker patterns, for jobs that only tell brand accounts from customers."""
+        return self._rules if self._rules is not None else load_rules(self.table("brand_accounts"))
+
     @cached_property
     def thread_messages(self) -> DataFrame:
         return self._thread_messages if self._thread_messages is not None else self.table("thread_messages")
@@ -94,7 +99,7 @@ class ThreadContext:
 
     @cached_property
     def export(self) -> DataFrame:
-        return export_seeds(self.table("listening_export"), self.rules)
+        return export_seeds(self.table("listening_export"), self.accounts)
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -116,10 +121,17 @@ class ThreadContext:
         """Per-message chain reductions and the per-round jump tables (see ``walk_up``)."""
         return chain_ops.walk_up(self.links)
 
+    @cached_property
+    def bare_walk(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The walk without roles, for jobs that only ask where chains lead."""
+        if "walk" in self.__dict__:
+            return self.walk
+        return chain_ops.walk_up(materialize(chain_ops.parent_links(self.store, self.tombstones)))
+
     @cached_property
     def members(self) -> DataFrame:
         """Ids on any seed's chain."""
-        return chain_ops.chain_members(self.seeds, self.walk[1])
+        return chain_ops.chain_members(self.seeds, self.bare_walk[1])
 
     def thread_roles(self, anchor: str = "nearest") -> DataFrame:
         if anchor == "nearest":

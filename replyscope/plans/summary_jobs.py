@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replyscope.config import FLAG_USES
+from replyscope.functions.markers import contains_any, yes_no
 from replyscope.operators import summaries as summary_ops
 from replyscope.operators import wall as wall_ops
 from replyscope.operators.threads import REPORT4, REPORT12
@@ -37,7 +39,7 @@ def response_time_percentiles_approx(spark: SparkSession, base: str, run_time: d
 
 
 def distinct_customers_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Per UTC day of customer messages: exact message count and estimated distinct customers."""
+    """Per UTC day of customer messages: message count and distinct customers."""
     ctx = ThreadContext(spark, base)
     customers = ctx.roles.where(F.col("role") == F.lit("customer")).select("id")
     msgs = (
@@ -131,3 +133,22 @@ def repeat_contacts(spark: SparkSession, base: str, run_time: datetime | None =
         .select(F.lit(summary_ops.WALL).alias("channel"), "post_id", "customer", "post_ts")
     )
     return summary_ops.repeat_contacts(thread.unionByName(wall))
+
+
+def first_contact_resolution(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:
+    """Share of first-touched posts whose customer did not come back within 7 days, by who replied first."""
+    ctx = ThreadContext(spark, base, run_time=run_time)
+    t = ctx.tables
+    authors = ctx.store.select(F.col("id").alias("post_key"), F.col("user_id").cast("string").alias("customer"))
+    thread = ctx.first_touch().select("post_key", "post_id", "post_ts", *FLAG_USES).join(authors, "post_key", "left")
+    wall_authors = t.wall_posts.select("post_id", F.col("from_user_id").alias("customer"))
+    wall = wall_ops.wall_first_touch(t.wall_posts, t.wall_comments, ctx.rules).join(wall_authors, "post_id", "left")
+    wall_flags = [
+        yes_no(contains_any("reply_text", ctx.rules.patterns(wall_ops.WALL, use))).alias(use) for use in FLAG_USES
+    ]
+    columns = ["channel", "post_id", "customer", "post_ts", *FLAG_USES]
+    return summary_ops.first_contact_resolution(
+        thread.withColumn("channel", F.lit(summary_ops.THREAD)).select(columns).unionByName(
+            wall.select(F.lit(summary_ops.WALL).alias("channel"), "post_id", "customer", "post_ts", *wall_flags)
+        )
+    )

@@ -132,7 +132,7 @@ def stored_interaction_lookup(spark: SparkSession, base: str) -> DataFrame:
 def conversation_roots(spark: SparkSession, base: str) -> DataFrame:
     """For every stored message the oldest stored ancestor, its distance, and how the conversation ends."""
     ctx = ThreadContext(spark, base)
-    return ctx.walk[0].select("id", "top_id", "depth", "top_end")
+    return ctx.bare_walk[0].select("id", "top_id", "depth", "top_end")
 
 
 def conversation_sizes(spark: SparkSession, base: str) -> DataFrame:

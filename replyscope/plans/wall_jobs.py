@@ -53,7 +53,7 @@ def wall_brand_replies(spark: SparkSession, base: str, run_time: datetime | None
 def wall_post_permalinks(spark: SparkSession, base: str) -> DataFrame:
     """The public link of every wall post (null if its id has no page prefix)."""
     t = Tables(spark, base)
-    return wall_ops.wall_post_permalinks(t.wall_posts, _rules(t, None))
+    return wall_ops.wall_post_permalinks(t.wall_posts, load_rules(t.brand_accounts))
 
 
 def wall_daily_summary(spark: SparkSession, base: str, run_time: datetime | None = None) -> DataFrame:

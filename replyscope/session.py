@@ -8,7 +8,6 @@ to a fresh private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,7 +82,8 @@ def bucket_count(df: DataFrame, target_bytes: int = BUCKET_BYTES) -> int:
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(floor, -(-size // target_bytes))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+    return min(most, max(floor, -(-size // target_bytes)))
 
 
 def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
@@ -106,12 +106,3 @@ def bucketed(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
         .saveAsTable(name)
     )
     return spark.table(name)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that plain file APIs can read the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -39,7 +39,14 @@ def _typed(v: str, path: str, sql_type: str, json_type: str) -> F.Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_v`` (the parsed record, null if the line is not valid JSON) and ``_is_object``."""
-    parsed = lines.withColumn("_v", F.expr(f"try_parse_json({line_col})"))
+    # A record may repeat a key; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores what follows a complete value. Within an array and within an object,
+    # nothing can follow the record unseen.
+    listed, held = (F.expr(f"try_parse_json(concat('{a}', {line_col}, '{b}'))") for a, b in (("[", "]"), ('{"v":', "}")))
+    parsed = lines.withColumn("_list", listed).withColumn("_held", held).withColumn(
+        "_v", F.expr("if(_held IS NOT NULL AND variant_get(_list, '$[1]') IS NULL, variant_get(_list, '$[0]'), NULL)")
+    ).drop("_list", "_held")
     return parsed.withColumn(
         "_is_object", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     )

@@ -90,7 +90,7 @@ def render_for_csv(report: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(f.dataType, T.DoubleType | T.FloatType):
-            c = F.format_string("%.1f", c)
+            c = F.when(c.isNotNull(), F.format_string("%.1f", c))
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
@@ -108,6 +108,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for a quoted empty value while a file is read, to tell it from a null; no report text holds it.
+EMPTY_TEXT = "\ue000empty\ue000"
+
+
 def write_report_csv(report: DataFrame, path: str, bom: bool = True) -> str:
     """Write a report as UTF-8 CSV with a header; with ``bom`` the header starts with U+FEFF."""
     rendered = render_for_csv(report)
@@ -121,14 +125,15 @@ def write_report_csv(report: DataFrame, path: str, bom: bool = True) -> str:
 def read_report_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Read report CSV files back as text columns; the byte-order mark is not part of the first name."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (
+    rows = (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
-        .option("emptyValue", "")
+        .option("emptyValue", EMPTY_TEXT)
         .option("enforceSchema", "true")
         .schema(schema)
         .csv(path)
     )
+    return rows.select(*[F.when(F.col(n) == EMPTY_TEXT, "").otherwise(F.col(n)).alias(n) for n in names])
 
 
 def write_report_json(report: DataFrame, path: str) -> str:
