@@ -24,8 +24,8 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 20_000
 WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 5
-# Unknown words a task remembers; when full, the memory starts afresh.
-REMEMBERED = 500_000
+# Words a task remembers; when full, the memory starts afresh.
+REMEMBERED = 250_000
 SMOOTHING = 0.5
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -53,11 +53,18 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Log frequency per language of each entry, centred so that languages compare at zero."""
-    table = np.array(list(counts.values())) + SMOOTHING
-    logs = np.log(table / table.sum(axis=0))
-    return dict(zip(counts, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)))
+class LogFrequencies:
+    """Log frequency per language of words or n-grams, centred so that languages compare at zero."""
+
+    def __init__(self, counts: dict[str, np.ndarray], languages: int):
+        self.rows = {entry: row for row, entry in enumerate(counts)}
+        table = np.array(list(counts.values())).reshape(len(counts), languages) + SMOOTHING
+        logs = np.log(table / table.sum(axis=0))
+        self.table = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32) if len(logs) else logs
+
+    def find(self, entries: list[str]) -> np.ndarray:
+        """The rows of those entries that are known."""
+        return self.table[[self.rows[e] for e in entries if e in self.rows]]
 
 
 class LanguageModel:
@@ -76,16 +83,19 @@ class LanguageModel:
                 for gram in _grams(word, size):
                     have = grams[size - 1].get(gram)
                     grams[size - 1][gram] = n if have is None else have + n
-        self.words = _log_frequencies(words) if words else {}
-        self.grams = [_log_frequencies(g) if g else {} for g in grams]
-
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean log frequencies of the longest known n-grams of a word."""
+        grams[0].pop(" ", None)  # every word has its edges
+        self.words = LogFrequencies(words, len(self.languages))
+        self.grams = [LogFrequencies(g, len(self.languages)) for g in grams]
+
+    def evidence(self, word: str) -> np.ndarray:
+        """A word's log frequencies, or the mean of those of its longest known n-grams."""
+        known = self.words.rows.get(word)
+        if known is not None:
+            return self.words.table[known]
         for size in range(LONGEST_GRAM, 0, -1):
-            known = self.grams[size - 1]
-            found = [known[g] for g in _grams(word, size) if g in known and g != " "]
-            if found:
-                return sum(found) / len(found)
+            found = self.grams[size - 1].find(_grams(word, size))
+            if len(found):
+                return np.add.reduce(found) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -104,8 +114,7 @@ class LanguageScorer:
         row = len(self.rows)
         if row >= len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        known = self.model.words.get(word)
-        self.table[row] = self.model.unseen(word) if known is None else known
+        self.table[row] = self.model.evidence(word)
         return row
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:

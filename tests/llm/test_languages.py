@@ -36,8 +36,8 @@ def test_held_out_texts_are_recognised_and_odd_ones_are_defined(spark):
 def test_unseen_words_fall_back_to_their_longest_known_grams(spark):
     rows = [(1, "xx", "tomato potato"), (2, "yy", "brücke lücke")]
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
-    assert model.unseen("stomato").argmax() == 0 and model.unseen("zücken").argmax() == 1
-    assert not model.unseen("漢字").any()
+    assert model.evidence("stomato").argmax() == 0 and model.evidence("zücken").argmax() == 1
+    assert not model.evidence("漢字").any()
 
 
 def test_nothing_learned_means_no_language(spark):
