@@ -306,5 +306,8 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
     def listed(column: str) -> F.Column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(number, BASE_KINDS), digest, listed("spans").alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -10,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from replyscope.llm.personal_data import (
-    Candidates, find_personal_data, learn_spans, luhn, made_up_sentence, pattern_spans, personal_data,
+    Candidates,
+    document_personal_data,
+    find_personal_data,
+    learn_spans,
+    luhn,
+    made_up_sentence,
+    pattern_spans,
+    personal_data,
 )
 
 
@@ -76,3 +84,13 @@ def test_table_with_odd_rows(spark, documents, model):
         (1, ()), (2, ()), (3, ((0, "email", 6),)), (None, ((0, "ip", 8),)), (4, ((80_000, "email", 80_011),)),
     }
     assert personal_data(documents([]), model).count() == 0
+
+
+def test_stored_documents_are_counted_by_kind(spark, documents, tmp_path):
+    text = "x@y.zz 10.0.0.1 z@y.zz +1 555 010 0199"
+    documents([(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    spans = "email:0:6,ip:7:15,email:16:22,phone:23:38"
+    assert (rows[1].n_email, rows[1].n_ip, rows[1].n_card, rows[1].n_phone) == (2, 1, 0, 1)
+    assert (rows[1].base_sha256, rows[1].spans) == (hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert (rows[2].n_email, rows[2].base_sha256, rows[2].spans) == (0, hashlib.sha256(b"").hexdigest(), "")
