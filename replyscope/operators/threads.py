@@ -146,6 +146,22 @@ def thread_report(pairs: DataFrame, store: DataFrame, rules: Rules, keep: tuple[
     )
 
 
+def response_times(walked: DataFrame, store: DataFrame) -> DataFrame:
+    """Hours from each walked message's anchor to its touch and to its support message, if it has the first two."""
+    found = walked.where(F.col("anchor_id").isNotNull() & F.col("touch_id").isNotNull())
+    for use in ("anchor", "touch", "support"):
+        times = store.select(F.col("id").alias(f"{use}_id"), F.col("created_ts").alias(f"{use}_ts"))
+        found = found.join(times, f"{use}_id", "left")
+    return found.select(
+        F.col("id").alias("message_id"),
+        "anchor_id",
+        "touch_id",
+        "support_id",
+        response_hours("anchor_ts", "touch_ts").alias("gos"),
+        response_hours("anchor_ts", "support_ts").alias("support_gos"),
+    )
+
+
 def first_touch_pairs(kept: DataFrame) -> DataFrame:
     """Anchor and first-touch reply of every kept seed that has a touch."""
     return kept.where(F.col("touch_id").isNotNull()).select(

@@ -104,6 +104,12 @@ def wall_first_touch(posts: DataFrame, comments: DataFrame, rules: Rules) -> Dat
     )
 
 
+def posts_with_first_reply(posts: DataFrame, comments: DataFrame, rules: Rules) -> DataFrame:
+    """Every customer post with the time of its earliest brand comment, null if it has none."""
+    first = _earliest(brand_comments(comments, rules)).select("post_id", "reply_ts")
+    return customer_posts(posts, rules).join(first, "post_id", "left")
+
+
 def wall_first_support(posts: DataFrame, comments: DataFrame, rules: Rules) -> DataFrame:
     """Whole hours to the earliest support comment, with the wall-marker flags of that comment."""
     first = _earliest(brand_comments(comments, rules).where(F.col("is_support")))

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replyscope.config import FLAG_USES
+from replyscope.config import DEFAULT_RUN_TIME, FLAG_USES
 from replyscope.functions.markers import contains_any, yes_no
+from replyscope.operators import queues as queue_ops
 from replyscope.operators import summaries as summary_ops
 from replyscope.operators import wall as wall_ops
+from replyscope.operators.cases import customer_cases as customer_cases_of
+from replyscope.operators.store import message_store
 from replyscope.operators.threads import REPORT4, REPORT12
 from replyscope.plans.context import ThreadContext, public
 
+# The hours over which the open queue is reported unless others are asked for.
+QUEUE_START = datetime(2023, 12, 1, tzinfo=UTC)
+QUEUE_END = DEFAULT_RUN_TIME
+
 
 def _channels(spark: SparkSession, base: str, run_time: datetime | None) -> tuple[ThreadContext, DataFrame]:
     ctx = ThreadContext(spark, base, run_time=run_time)
@@ -152,3 +159,33 @@ def first_contact_resolution(spark: SparkSession, base: str, run_time: datetime
             wall.select(F.lit(summary_ops.WALL).alias("channel"), "post_id", "customer", "post_ts", *wall_flags)
         )
     )
+
+
+def _waiting_posts(ctx: ThreadContext) -> DataFrame:
+    """Customer posts of both channels with the time of their first reply, null if they never got one."""
+    t = ctx.tables
+    answered = ctx.first_touch().where(F.col("reply_ts").isNotNull()).select("post_ts", "reply_ts")
+    thread = answered.unionByName(ctx.unanswered().select("post_ts"), allowMissingColumns=True)
+    wall = wall_ops.posts_with_first_reply(t.wall_posts, t.wall_comments, ctx.rules).select("post_ts", "reply_ts")
+    return thread.withColumn("channel", F.lit(summary_ops.THREAD)).unionByName(
+        wall.withColumn("channel", F.lit(summary_ops.WALL))
+    )
+
+
+def open_queue_hourly(
+    spark: SparkSession, base: str, first: datetime = QUEUE_START, last: datetime = QUEUE_END
+) -> DataFrame:
+    """Customer posts waiting for a first reply at every full hour, per channel, for staffing and alarms."""
+    posts = _waiting_posts(ThreadContext(spark, base))
+    return queue_ops.open_queue_hourly(posts, [summary_ops.THREAD, summary_ops.WALL], first, last)
+
+
+def answer_curve(spark: SparkSession, base: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Per channel, the chance that a post is answered within so many hours, counting those that still wait."""
+    return queue_ops.answer_curve(_waiting_posts(ThreadContext(spark, base, run_time=run_time)), run_time)
+
+
+def customer_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's contacts with the brand joined into cases, with span, effort and who wrote last."""
+    ctx = ThreadContext(spark, base)
+    return customer_cases_of(message_store(ctx.thread_messages), ctx.accounts)

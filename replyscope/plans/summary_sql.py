@@ -121,3 +121,66 @@ SELECT channel, post_day, sum(n) AS n_contacts, count(customer) AS n_customers,
        count(*) FILTER (WHERE n_repeat > 0) AS n_repeat_customers, sum(n_repeat) / sum(n) AS repeat_share
 FROM per_customer GROUP BY channel, post_day
 """
+
+_WAITING = f"""
+tt AS ({thread_sql.THREAD_FIRST_TOUCH_SQL}), tu AS ({thread_sql.THREAD_UNANSWERED_SQL}),
+wp AS ({wall_sql.WALL_CUSTOMER_POSTS_SQL}), wt AS ({wall_sql.WALL_FIRST_TOUCH_SQL}),
+posts AS (
+    SELECT 'thread' AS channel, post_ts, reply_ts FROM tt WHERE reply_ts IS NOT NULL
+    UNION ALL SELECT 'thread', post_ts, NULL FROM tu
+    UNION ALL SELECT 'wall', wp.post_ts, r.reply_ts
+    FROM wp LEFT JOIN (SELECT DISTINCT post_id, reply_ts FROM wt) r USING (post_id))
+"""
+
+# Brute force: every post is held against every hour.
+OPEN_QUEUE_HOURLY_SQL = f"""
+WITH {_WAITING},
+hours AS (
+    SELECT channel, hour
+    FROM (VALUES ('thread'), ('wall')) c(channel),
+         (SELECT unnest(generate_series(TIMESTAMPTZ '2023-12-01 00:00:00+00', TIMESTAMPTZ '2024-03-15 00:00:00+00',
+                                        INTERVAL 1 HOUR)) AS hour))
+SELECT h.channel, h.hour, count(p.post_ts) AS n_waiting,
+       count(p.post_ts) FILTER (WHERE p.post_ts < h.hour - INTERVAL 24 HOUR) AS n_over_24h,
+       count(p.post_ts) FILTER (WHERE p.reply_ts IS NULL) AS n_never_answered
+FROM hours h LEFT JOIN posts p
+  ON p.channel = h.channel AND p.post_ts <= h.hour AND (p.reply_ts > h.hour OR p.reply_ts IS NULL)
+GROUP BY ALL
+"""
+
+ANSWER_CURVE_SQL = f"""
+WITH {_WAITING},
+waits AS (
+    SELECT channel, coalesce(reply_ts <= run_time, false) AS answered,
+           greatest(0, CAST(floor((epoch_us(CASE WHEN reply_ts <= run_time THEN reply_ts ELSE run_time END)
+                                   - epoch_us(post_ts)) / 3600000000) AS BIGINT)) AS hours
+    FROM posts, (SELECT TIMESTAMPTZ '2024-03-15 00:00:00+00' AS run_time) WHERE post_ts <= run_time),
+answers AS (SELECT channel, hours, count(*) AS n_answered FROM waits WHERE answered GROUP BY ALL),
+risks AS (
+    SELECT a.channel, a.hours, count(*) AS n_at_risk, any_value(a.n_answered) AS n_answered
+    FROM answers a JOIN waits w ON w.channel = a.channel AND w.hours >= a.hours GROUP BY ALL)
+SELECT r.channel, r.hours, any_value(r.n_at_risk) AS n_at_risk, any_value(r.n_answered) AS n_answered,
+       1 - product(1 - e.n_answered / e.n_at_risk) AS answered_share
+FROM risks r JOIN risks e ON e.channel = r.channel AND e.hours <= r.hours GROUP BY r.channel, r.hours
+"""
+
+CUSTOMER_CASES_SQL = f"""
+WITH store AS ({thread_sql.MESSAGE_STORE_SQL}),
+brand AS (SELECT DISTINCT CAST(account_id AS BIGINT) AS id FROM brand_accounts
+          WHERE channel = 'thread' AND account_id IS NOT NULL),
+sides AS (
+    SELECT id, created_ts, user_id AS author, user_id IN (FROM brand) AS by_brand,
+           CASE WHEN user_id IN (FROM brand) THEN in_reply_to_user_id ELSE user_id END AS customer
+    FROM store WHERE created_ts IS NOT NULL),
+contacts AS (SELECT * FROM sides WHERE customer IS NOT NULL AND customer NOT IN (FROM brand)),
+gaps AS (
+    SELECT *, coalesce(created_ts - lag(created_ts) OVER w > INTERVAL 604800 SECOND, true) AS opens
+    FROM contacts WINDOW w AS (PARTITION BY customer ORDER BY created_ts, id)),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY customer ORDER BY created_ts, id) AS case_no FROM gaps)
+SELECT customer AS user_id, min(created_ts) AS opened_at, max(created_ts) AS last_at,
+       count(*) FILTER (WHERE NOT by_brand) AS n_customer, count(*) FILTER (WHERE by_brand) AS n_brand,
+       count(DISTINCT author) FILTER (WHERE by_brand) AS n_agents,
+       arg_max(by_brand, (created_ts, id)) AS brand_last
+FROM numbered GROUP BY customer, case_no
+"""

@@ -83,6 +83,21 @@ def thread_unanswered(spark: SparkSession, base: str) -> DataFrame:
     return public(ThreadContext(spark, base).unanswered(), REPORT4)
 
 
+def message_response_lookup(spark: SparkSession, base: str, ids: DataFrame | None = None) -> DataFrame:
+    """Response times of chosen brand messages (``ids`` with an ``id`` column; all stored ones by default).
+
+    Each message is judged by its own chain, whether or not an export lists it. Other ids, and
+    messages without an anchor or a touch, give no row.
+    """
+    ctx = ThreadContext(spark, base)
+    # Dead ids only name the way a chain ends, which plays no part here.
+    no_tombstones = ctx.store.select("id").where(F.lit(False))
+    links = materialize(chain_ops.parent_links(ctx.store, no_tombstones, role_ops.role_column(ctx.rules)))
+    brand = links.where(F.col("role") != F.lit("customer")).select("id")
+    chosen = brand if ids is None else brand.join(ids.select("id").distinct(), "id", "left_semi")
+    return thread_ops.response_times(chain_ops.walk_up(links)[0].join(chosen, "id", "left_semi"), ctx.store)
+
+
 def thread_exchange_times(spark: SparkSession, base: str) -> DataFrame:
     """Every directly answered customer message and its earliest answering seed."""
     ctx = ThreadContext(spark, base)

@@ -28,6 +28,9 @@ CASES = [
     (summary_jobs.service_level_daily, summary_sql.SERVICE_LEVEL_DAILY_SQL),
     (summary_jobs.hourly_load_profile, summary_sql.HOURLY_LOAD_PROFILE_SQL),
     (summary_jobs.repeat_contacts, summary_sql.REPEAT_CONTACTS_SQL),
+    (summary_jobs.open_queue_hourly, summary_sql.OPEN_QUEUE_HOURLY_SQL),
+    (summary_jobs.answer_curve, summary_sql.ANSWER_CURVE_SQL),
+    (summary_jobs.customer_cases, summary_sql.CUSTOMER_CASES_SQL),
 ]
 
 
