@@ -8,7 +8,7 @@ instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replyscope.functions.timestamps import parse_api_time
@@ -124,13 +124,24 @@ def required_field_audit(archive_lines: DataFrame, keys: tuple[str, ...] = REQUI
 
 
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON-lines archive files as ``(line_no, source_file, line)``; line order is kept per file."""
-    raw = spark.read.text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_no"),
+    """Read JSON-lines archive files as ``(line_no, source_file, line)``, numbered by file path, then line.
+
+    Spark reads large files in pieces and in any order. A piece has no more lines than bytes, so
+    the offset where it begins, plus the line's place in it, orders the lines of a file.
+    """
+    raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
+    pieces = raw.groupBy("source_file", "piece").agg(F.min("pos").alias("first_pos"))
+    # This window sees one row per piece of a file, never the lines.
+    ranked = pieces.withColumn("file_rank", F.dense_rank().over(Window.orderBy("source_file")) - 1)
+    place = F.col("piece") + (F.col("piece") > 0).cast("long") + F.col("pos") - F.col("first_pos")
+    return raw.join(ranked, ["source_file", "piece"]).select(
+        (F.col("file_rank") * F.lit(1 << 40) + place).alias("line_no"), "source_file", "line"
+    )
 
 
 def read_tombstone_file(spark: SparkSession, path: str) -> DataFrame:

@@ -39,7 +39,7 @@ def read_listening_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
     Multi-line quoted fields are allowed, so each file is read whole by one task;
     parallelism comes from having many files. Order is file path, then position in
     the file: positions are taken at the scan, before any shuffle, and files are
-    ranked in a table of one row per file, which is broadcast back to the rows.
+    ranked in a table of one row per file, which is joined back to the rows.
     A line break inside a quoted field is kept and comes back as ``\n``.
     """
     raw = (
@@ -63,7 +63,7 @@ def read_listening_csv(spark: SparkSession, path: str, encoding: str = "UTF-8")
         "file_rank", F.row_number().over(Window.orderBy("export_file")) - F.lit(1)
     )
     return (
-        tagged.join(F.broadcast(files), "export_file")
+        tagged.join(files, "export_file")
         .select(
             (F.col("file_rank") * F.lit(1 << 40) + (F.col("_pos") - F.col("_first")) + 1)
             .cast("long")

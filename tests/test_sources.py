@@ -72,3 +72,22 @@ def test_archive_lines_parse_last_copy_wins_and_quarantine(spark):
     assert got[8]["in_reply_to_status_id"] == 7
     assert str(got[8]["created_ts"]) == "2024-01-01 11:00:00"
     assert quarantine.count() == 3
+
+
+def test_archive_lines_are_numbered_by_file_then_line(spark):
+    folder = tempfile.mkdtemp(prefix="archives-")
+    _write(folder, "a.jsonl", "".join(f"a{i}\n" for i in range(5)))
+    _write(folder, "b.jsonl", "".join(f"b{i}\n" + "\n" * (i % 3) for i in range(3000)))
+    _write(folder, "c.jsonl", "\n" * 500 + "c")
+    want = [open(os.path.join(folder, f"{name}.jsonl")).read().splitlines() for name in "abc"]
+    # Small pieces, so that one file is read by several tasks.
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        rows = read_archive_lines(spark, folder).orderBy("line_no").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [r.line for r in rows] == [line for lines in want for line in lines]
+    assert len({r.line_no for r in rows}) == len(rows)
