@@ -195,7 +195,8 @@ def cut_links(links: DataFrame, stops: DataFrame) -> DataFrame:
     Walking the cut links reduces, for every message, only the hops below the
     first stop on its chain.
     """
-    stop_ids = stops.select("id").where(F.col("id").isNotNull()).distinct()
+    # Stored, so that adaptive execution can split roots and much-answered parents in the joins.
+    stop_ids = materialize(stops.select("id").where(F.col("id").isNotNull()).distinct())
     own = stop_ids.select("id", F.lit(True).alias("_is_stop"))
     above = stop_ids.select(F.col("id").alias("up"), F.lit(True).alias("_up_stop"))
     marked = links.join(own, "id", "left").join(above, "up", "left")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.functions.timestamps import parse_api_time, parse_created_at
+from replyscope.session import materialize
 
 # Fields a later copy may change.
 MUTABLE = ("text", "favorited", "favorite_count", "retweeted", "retweet_count", "possibly_sensitive")
@@ -237,8 +238,12 @@ def hydrate_messages(store: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def late_arrivals(thread_messages: DataFrame) -> DataFrame:
-    """Stored replies whose first copy arrived before their stored parent's first copy."""
-    first = (
+    """Stored replies whose first copy arrived before their stored parent's first copy.
+
+    First copies are stored before they meet their parents: both sides of that join are then
+    shuffled, and adaptive execution can split a parent with very many answers.
+    """
+    first = materialize(
         thread_messages.select("id", "seq", "in_reply_to_status_id")
         .groupBy("id")
         .agg(F.min_by("in_reply_to_status_id", F.col("seq")).alias("parent_id"), F.min("seq").alias("seq"))

@@ -25,6 +25,7 @@ from replyscope.functions.links import message_url
 from replyscope.functions.markers import yes_no
 from replyscope.operators.chains import END_STOP, cut_links, walk_up
 from replyscope.operators.roles import flag_columns
+from replyscope.session import materialize
 
 REPORT4 = ("post_id", "post_url", "post_ts", "post_text")
 REPORT12 = REPORT4 + ("post_day", "reply_ts", "reply_text", "gos") + FLAG_USES
@@ -118,7 +119,11 @@ def fastest_touch_per_anchor(roles: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def thread_report(pairs: DataFrame, store: DataFrame, rules: Rules, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Render ``(post_key, reply_id)`` pairs as the 12-column report; ``keep`` names extra columns to carry."""
+    """Render ``(post_key, reply_id)`` pairs as the 12-column report; ``keep`` names extra columns to carry.
+
+    One reply may answer very many posts. The replies asked for are looked up once each and
+    stored, so that both sides of the last join are shuffled and adaptive execution can split it.
+    """
     post = store.select(
         F.col("id").alias("post_key"),
         F.col("user_id").alias("_post_user"),
@@ -128,7 +133,8 @@ def thread_report(pairs: DataFrame, store: DataFrame, rules: Rules, keep: tuple[
     reply = store.select(
         F.col("id").alias("reply_id"), F.col("created_ts").alias("reply_ts"), F.col("text").alias("reply_text")
     )
-    joined = pairs.select("post_key", "reply_id", *keep).join(post, "post_key", "inner").join(reply, "reply_id", "left")
+    replies = materialize(reply.join(pairs.select("reply_id").distinct(), "reply_id", "left_semi"))
+    joined = pairs.select("post_key", "reply_id", *keep).join(post, "post_key", "inner").join(replies, "reply_id", "left")
     flags = flag_columns(rules, "reply_text")
     return joined.select(
         F.col("post_key").cast("string").alias("post_id"),
@@ -213,12 +219,16 @@ def exchange_pairs(seeds: DataFrame, store: DataFrame, roles: DataFrame) -> Data
         "seed_id",
         "inner",
     )
-    customers = roles.where(F.col("role") == F.lit("customer")).select(F.col("id").alias("post_key"))
-    paired = answers.join(customers, "post_key", "left_semi")
+    # Reduced before the parents are looked up: a message with very many answers joins as one row.
     order = F.struct(F.col("seed_ts").isNull(), F.col("seed_ts"), F.col("seed_id"))
-    return paired.groupBy("post_key").agg(
-        F.min_by(F.struct("seed_id", "seed_ord"), order).alias("k")
-    ).select("post_key", F.col("k.seed_id").alias("reply_id"), F.col("k.seed_ord").alias("seed_ord"))
+    earliest = (
+        answers.where(F.col("post_key").isNotNull())
+        .groupBy("post_key")
+        .agg(F.min_by(F.struct("seed_id", "seed_ord"), order).alias("k"))
+        .select("post_key", F.col("k.seed_id").alias("reply_id"), F.col("k.seed_ord").alias("seed_ord"))
+    )
+    customers = roles.where(F.col("role") == F.lit("customer")).select(F.col("id").alias("post_key"))
+    return earliest.join(customers, "post_key", "left_semi")
 
 
 def customer_run_heads(chains: DataFrame) -> DataFrame:

@@ -51,6 +51,8 @@ class ThreadContext:
         base: str | None = None,
         *,
         thread_messages: DataFrame | None = None,
+        listening_export: DataFrame | None = None,
+        tombstones: DataFrame | None = None,
         store: DataFrame | None = None,
         rules: Rules | None = None,
         run_time: datetime | None = None,
@@ -59,6 +61,8 @@ class ThreadContext:
         self.spark = spark
         self.tables = Tables(spark, base) if base is not None else None
         self._thread_messages = thread_messages
+        self._listening_export = listening_export
+        self._tombstones = tombstones
         self._store = store
         self._rules = rules
         self._run_time = run_time
@@ -85,7 +89,7 @@ class ThreadContext:
 
     @cached_property
     def tombstones(self) -> DataFrame:
-        return self.table("tombstones")
+        return self._tombstones if self._tombstones is not None else self.table("tombstones")
 
     @cached_property
     def store(self) -> DataFrame:
@@ -99,7 +103,8 @@ class ThreadContext:
 
     @cached_property
     def export(self) -> DataFrame:
-        return export_seeds(self.table("listening_export"), self.accounts)
+        listed = self._listening_export if self._listening_export is not None else self.table("listening_export")
+        return export_seeds(listed, self.accounts)
 
     @cached_property
     def seeds(self) -> DataFrame:

@@ -144,6 +144,23 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# What the message store needs of a saved message; other fields are skipped while parsing.
+SAVED_MESSAGE = (
+    "id bigint, seq bigint, user struct<id: bigint>, created_at string, text string, lang string, "
+    "in_reply_to_status_id bigint, in_reply_to_user_id bigint, favorited boolean, favorite_count bigint, "
+    "retweeted boolean, retweet_count bigint, possibly_sensitive boolean"
+)
+
+
+def read_message_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Read archive files that hold one JSON array of message objects each.
+
+    A file is read by one task, so parallelism comes from having many files. A file that is
+    not valid JSON stops the read: a report without its messages would be wrong unnoticed.
+    """
+    return spark.read.schema(SAVED_MESSAGE).json(path, multiLine=True, mode="FAILFAST", encoding="UTF-8")
+
+
 def read_tombstone_file(spark: SparkSession, path: str) -> DataFrame:
     """Read files holding one bare JSON array of ids each, as ``(id)``."""
     raw = spark.read.text(path, wholetext=True)
