@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replyscope.config import Rules, load_rules
+from replyscope.operators import message_language as language_ops
 from replyscope.operators import wall as wall_ops
+from replyscope.operators.roles import is_brand_author
+from replyscope.operators.store import message_store
 from replyscope.plans.context import Tables
 from replyscope.plans.output import write_table
+from replyscope.session import materialize, new_work_dir
 
 
 def _rules(t: Tables, run_time: datetime | None) -> Rules:
@@ -83,3 +87,31 @@ def wall_daily_summary(spark: SparkSession, base: str, run_time: datetime | None
         *[F.col(c).cast("long").alias(c) for c in ("n_posts", "n_first_touch", "n_support", "n_unanswered")],
         F.col("mean_gos").cast("double"),
     )
+
+
+def wall_post_languages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The language of every customer post, learned from thread customers' labelled messages.
+
+    A tenth of the distinct texts is kept out of learning; how many of them are told right is
+    written per language as table ``wall_post_language_accuracy``.
+    """
+    t = Tables(spark, base)
+    rules = load_rules(t.brand_accounts)
+    labelled = materialize(
+        message_store(t.thread_messages)
+        .where(~is_brand_author(rules) & F.col("lang").isNotNull() & (F.col("lang") != "und"))
+        .select("id", "text", "lang", (F.crc32("text") % 10 == 0).alias("kept_out"))
+    )
+    learned = labelled.where(~F.col("kept_out"))
+    votes = language_ops.learn_votes(learned)
+    most = learned.groupBy("lang").count().orderBy(F.desc("count"), "lang").first()
+    usual = most["lang"] if most else None
+
+    out = out or new_work_dir(spark, "tables")
+    accuracy = language_ops.language_accuracy(labelled.where("kept_out"), votes, usual)
+    write_table(accuracy, "wall_post_language_accuracy", out)
+
+    by_others = F.coalesce(F.col("from_user_id") != F.lit(rules.wall_support_id), F.lit(True))
+    posts = wall_ops.customer_posts(t.wall_posts.where(by_others), rules)
+    told = language_ops.message_languages(posts.select(F.col("post_id").alias("id"), F.col("post_text").alias("text")), votes, usual)
+    return write_table(told.select(F.col("id").alias("post_id"), "lang"), "wall_post_languages", out)
