@@ -25,7 +25,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+# A whole attribute, so that nothing inside a value is taken for a name.
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 # Elements without a text of their own, up to their end tag.
 UNREAD = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
@@ -35,18 +36,21 @@ INLINE = {
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 # Elements and names of classes, ids and roles that speak for or against the text inside.
-CONTENT_TAGS = {"article", "main"}
-BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
+BOILERPLATE_TAGS = {"nav", "footer", "aside", "menu", "dialog", "head"}
 CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 BOILERPLATE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-    "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "login", "masthead", "menu", "modal", "nav",
-    "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "recommended", "related", "replies",
-    "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "comment", "comments", "complementary", "contentinfo", "disqus", "popup", "promo", "promotion", "recommended", "related",
+    "replies", "sponsor", "sponsored", "widget",
+}
+# These also name what a wrapper has beside its text, as in "has-sidebar".
+LAYOUT_NAMES = {
+    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies", "footer",
+    "form", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "search", "share",
+    "sharing", "sidebar", "social", "subscribe", "toolbar",
 }
 
 # Evidence, in log odds of being content.
-INSIDE_CONTENT, INSIDE_BOILERPLATE = 4.0, -6.0
+INSIDE_CONTENT, INSIDE_LAYOUT, INSIDE_BOILERPLATE, HIDDEN = 4.0, -5.5, -6.0, -8.0
 START, PER_CHARACTER, MOST_FOR_LENGTH, ALL_LINKS = -1.0, 1 / 60, 3.0, -4.0
 # Costs of different labels for neighbours on the page, and for neighbours under one parent.
 NEIGHBOURS, SIBLINGS = 0.4, 0.6
@@ -76,18 +80,27 @@ def _context(tag: str, rest: str, outer: float) -> float:
     """Evidence for text in an element; the innermost element that says anything decides."""
     names: set[str] = set()
     for name, *values in ATTRIBUTE.findall(rest) if rest else ():
-        value = "".join(values).lower()
-        if name.lower() in ("hidden", "aria-hidden"):
+        name, value = name.lower(), "".join(values).lower()
+        if name in ("hidden", "aria-hidden"):
             if value != "false":
-                return INSIDE_BOILERPLATE
-        else:
+                return HIDDEN
+        elif name in ("class", "id", "role"):
             names.update(re.split(r"[^a-z]+", value))
+    if outer == HIDDEN:
+        return HIDDEN
+    if tag in ("html", "body"):
+        # Their names tell what else is on the page; a body also ends a head left open.
+        return INSIDE_CONTENT if names & CONTENT_NAMES else 0.0
+    if tag == "main":
+        return INSIDE_CONTENT
     if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or (tag == "header" and outer <= 0):
         return INSIDE_BOILERPLATE
-    # Within boilerplate only an article of its own could be content, and there it is a teaser.
-    if outer >= 0 and (tag in CONTENT_TAGS or names & CONTENT_NAMES):
+    # Within boilerplate an article is a teaser, but not within a wrapper that only names the layout.
+    if tag == "article" and outer > INSIDE_BOILERPLATE:
         return INSIDE_CONTENT
-    return outer
+    if tag == "form" or names & LAYOUT_NAMES:
+        return min(outer, INSIDE_LAYOUT)
+    return INSIDE_CONTENT if outer >= 0 and names & CONTENT_NAMES else outer
 
 
 def page_blocks(html: str) -> list[Block]:

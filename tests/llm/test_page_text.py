@@ -53,6 +53,19 @@ def test_made_up_pages():
         assert main_text(html) == text
 
 
+def test_articles_survive_names_of_the_layout():
+    page = f"<p>{LONG}</p>"
+    for wrapper in (
+        '<div style="overflow:hidden">', '<div data-note="hidden id=sidebar">', '<div class="content-sidebar-wrap">',
+        '<form id="page-form">', '</div><head><body class="has-sidebar cookies-not-set">',
+    ):
+        for inner in ("article", "main", 'article class="post tag-search"'):
+            assert main_text(f"{wrapper}<{inner}>{page}</{inner.split()[0]}>") == LONG.strip(), (wrapper, inner)
+    assert main_text(f'<div style="overflow:hidden">{page}</div>') == LONG.strip()
+    for wrapper in ("<div hidden>", "<div HIDDEN=''>", "<div aria-hidden=true>", "<aside>", '<div class="related-posts">'):
+        assert main_text(f"{wrapper}<article>{page}</article>") == "", wrapper
+
+
 def test_large_pages_take_time_in_proportion():
     body = "<div>" * 20_000 + "<p>word word.</p>" * 20_000 + "<b>x" * 20_000 + '<a "' * 2000 + "</i>" * 20_000
     assert main_text(f"<article>{body}</article>").startswith("word word. word word.")
