@@ -30,6 +30,8 @@ ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 
 # Elements without a text of their own, up to their end tag.
 UNREAD = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object"}
+# Those whose content is never markup: without an end tag they reach to the end of the page.
+RAW = {"script", "style", "title", "textarea", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -108,6 +110,7 @@ def page_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     stack = [Element("", -1, 0, 0.0, False)]
     opened: Counter = Counter()
+    endless: set[str] = set()  # elements without a further end tag on the page
     parts: list[str] = []
     linked, at, count = 0, 0, 0
 
@@ -147,8 +150,15 @@ def page_blocks(html: str) -> list[Block]:
         if m["end"]:
             pop(tag)
         elif tag in UNREAD:
+            if tag in endless or (tag == "svg" and m["rest"].endswith("/")):
+                continue
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            if end:
+                at = end.end()
+            elif tag in RAW:
+                at = len(html)
+            else:
+                endless.add(tag)
         elif tag not in VOID and not m["rest"].endswith("/"):
             if tag not in INLINE:
                 pop("p")  # a paragraph ends where the next block begins

@@ -66,6 +66,14 @@ def test_articles_survive_names_of_the_layout():
         assert main_text(f"{wrapper}<article>{page}</article>") == "", wrapper
 
 
+def test_unread_elements_without_an_end_tag_do_not_hide_the_page():
+    for empty in ('<svg viewBox="0 0 1 1"/>', "<svg/>", "<button>", "<object data=x>"):
+        assert main_text(f"{empty}<article>{empty}<p>{LONG}</p></article>") == LONG.strip(), empty
+    icons = '<svg class="a" /><p>Between.</p><svg><text>drawn</text></svg>'
+    assert main_text(f"<article>{icons}<p>{LONG}</p></article>") == f"Between. {LONG.strip()}"
+    assert main_text(f"<article><p>{LONG}</p><script>var unread;") == LONG.strip()
+
+
 def test_large_pages_take_time_in_proportion():
     body = "<div>" * 20_000 + "<p>word word.</p>" * 20_000 + "<b>x" * 20_000 + '<a "' * 2000 + "</i>" * 20_000
     assert main_text(f"<article>{body}</article>").startswith("word word. word word.")
