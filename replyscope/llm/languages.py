@@ -20,7 +20,8 @@ from replyscope.llm.words import text_slices
 from replyscope.sources.tables import read_table
 
 UNKNOWN = "und"
-# Bounds of what is learned: labelled documents, and words for each language.
+# Bounds of what is learned for each language: about so many labelled documents, and words.
+# A language with fewer documents is learned from all of them.
 TRAINING_DOCUMENTS = 20_000
 WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 5
@@ -136,10 +137,23 @@ class LanguageScorer:
         return languages, scores
 
 
+def sample_languages(labelled: DataFrame, documents: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``documents`` rows of each language, or all if it has fewer."""
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    large = rows.groupBy("lang").count().filter(F.col("count") > documents).collect()
+    if not large:
+        return rows
+    # The hash below which about the wanted number of rows lies keeps texts out of a global sort.
+    below = F
+    for lang, n in large:
+        below = below.when(F.col("lang") == lang, int(-(1 << 63) + documents / n * ((1 << 64) - 1)))
+    return rows.filter(F.xxhash64("text") <= below.otherwise((1 << 63) - 1))
+
+
 def learn_languages(
     labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words_per_language: int = WORDS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``documents`` rows, taken in the order of a hash of their text."""
+    """Learn from the ``text`` and ``lang`` of about ``documents`` rows of each language at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,11 +167,7 @@ def learn_languages(
                     ["lang", "word", "n"],
                 )
 
-    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("h"))
-    # The hash below which about the wanted number of rows lies keeps texts out of a global sort.
-    share = min(1.0, documents / max(1, rows.select("lang").count()))
-    sample = rows.filter(F.col("h") <= int(-(1 << 63) + share * ((1 << 64) - 1)) if share < 1 else F.lit(True))
-    counts = sample.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
+    counts = sample_languages(labelled, documents).mapInArrow(count, "lang string, word string, n long")
     counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = counts.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= words_per_language)

@@ -7,7 +7,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from replyscope.llm.languages import held_out, identify_languages, learn_languages
+from replyscope.llm.languages import held_out, identify_languages, learn_languages, sample_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta", "ru"], "bb": ["sch", "ung", "ei", "ost", "ber"], "cc": ["ção", "ñe", "ué", "io", "ra"]}
 
@@ -45,3 +45,11 @@ def test_nothing_learned_means_no_language(spark):
     model = learn_languages(docs)
     assert [tuple(r)[3:] for r in identify_languages(docs, model).collect()] == [("und", 0.0)]
     assert identify_languages(docs.limit(0), model).count() == 0
+
+
+def test_rare_languages_are_learned_beside_frequent_ones(spark):
+    rows = [(i, "xx", f"tomato potato number {i}") for i in range(3000)] + [(5000, "yy", "brücke lücke")]
+    labelled = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    n = {r.lang: r["count"] for r in sample_languages(labelled, 100).groupBy("lang").count().collect()}
+    assert n["yy"] == 1 and 50 < n["xx"] < 150
+    assert learn_languages(labelled, documents=100).languages == ["xx", "yy"]
