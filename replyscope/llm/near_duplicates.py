@@ -158,15 +158,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     Returns one row per input row: ``doc_id``, ``fingerprint`` (16 lowercase hex digits) and
     ``component_id``, the smallest ``doc_id`` reachable over links of at most ``radius`` bits.
     A null or empty text has fingerprint zero and is linked like any other. Rows without an id
-    keep a null ``doc_id`` and join the group of their fingerprint; a group that has no id at
-    all has a null ``component_id``. Repeated rows are answered each. Other columns are ignored.
+    keep a null ``doc_id`` and link others like any row; a group that has no id at all has a
+    null ``component_id``. Repeated rows are answered each. Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    keepers = materialize(prints.groupBy("simhash").agg(F.min("doc_id").alias("keeper")).filter("keeper IS NOT NULL"))
-    groups = connected_components(near_duplicate_links(keepers, radius))
-    labels = keepers.join(groups, F.col("keeper") == F.col("node"), "left").select(
-        "simhash", F.coalesce("component", "keeper").alias("component_id")
+    # Fingerprints are the nodes, so those that only rows without an id have link others too.
+    distinct = materialize(prints.groupBy("simhash").agg(F.min("doc_id").alias("low")))
+    groups = connected_components(near_duplicate_links(distinct.withColumn("keeper", F.col("simhash")), radius))
+    labels = distinct.join(groups, F.col("simhash") == F.col("node"), "left").select(
+        "simhash", "low", F.coalesce("component", "simhash").alias("component")
     )
+    labels = materialize(labels)
+    lowest = materialize(labels.groupBy("component").agg(F.min("low").alias("component_id")))
+    labels = labels.join(lowest, "component").select("simhash", "component_id")
     return prints.join(labels, "simhash", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -86,3 +86,20 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark, documents):
     got = sorted((r.doc_id or -1, r.component_id or -1) for r in near_duplicate_groups(documents(rows)).collect())
     assert got == [(-1, -1), (-1, 7), (7, 7), (7, 7), (9, 7)]
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_rows_without_an_id_link_others(spark, documents):
+    rng, vocabulary = random.Random(3), [f"word{i}" for i in range(300)]
+    distance = lambda a, b: (simhash(a) ^ simhash(b)).bit_count()
+    while True:
+        words = rng.choices(vocabulary, k=150)
+        chain = [" ".join(words)]
+        for _ in range(2):
+            words[rng.randrange(len(words))] = rng.choice(vocabulary)
+            chain.append(" ".join(words))
+        first, middle, last = chain
+        if 0 < distance(first, middle) <= 3 and 0 < distance(middle, last) <= 3 < distance(first, last):
+            break
+    rows = [(5, first), (None, middle), (8, last), (9, "far from the others")]
+    got = sorted((r.doc_id or -1, r.component_id) for r in near_duplicate_groups(documents(rows)).collect())
+    assert got == [(-1, 5), (5, 5), (8, 5), (9, 9)]
