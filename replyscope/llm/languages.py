@@ -24,6 +24,8 @@ UNKNOWN = "und"
 # A language with fewer documents is learned from all of them.
 TRAINING_DOCUMENTS = 20_000
 WORDS_PER_LANGUAGE = 20_000
+# Documents of each language that tell how many of its words are usually known.
+COMPARED_DOCUMENTS = 1_000
 LONGEST_GRAM = 5
 # Words a task remembers; when full, the memory starts afresh.
 REMEMBERED = 250_000
@@ -86,6 +88,7 @@ class LanguageModel:
                     grams[size - 1][gram] = n if have is None else have + n
         grams[0].pop(" ", None)  # every word has its edges
         self.words = LogFrequencies(words, len(self.languages))
+        self.seen = np.array(list(words.values())).reshape(len(words), len(self.languages)) > 0
         self.grams = [LogFrequencies(g, len(self.languages)) for g in grams]
 
     def evidence(self, word: str) -> np.ndarray:
@@ -99,6 +102,11 @@ class LanguageModel:
                 return np.add.reduce(found) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
+    def known(self, word: str) -> np.ndarray:
+        """For each language, whether the word was learned in it."""
+        row = self.words.rows.get(word)
+        return np.zeros(len(self.languages), bool) if row is None else self.seen[row]
+
 
 class LanguageScorer:
     """Scores texts, remembering the rows of the words met so far."""
@@ -110,31 +118,41 @@ class LanguageScorer:
     def _restart(self) -> None:
         self.rows = Learned(self._add)
         self.table = np.zeros((1 << 12, len(self.model.languages)), np.float32)
+        self.known = np.zeros(self.table.shape, bool)
 
     def _add(self, word: str) -> int:
         row = len(self.rows)
         if row >= len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+            self.known = np.concatenate([self.known, np.zeros_like(self.known)])
         self.table[row] = self.model.evidence(word)
+        self.known[row] = self.model.known(word)
         return row
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and probability of each text; UNKNOWN and 0 for a text without letters."""
-        languages, scores = [], []
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[int], list[int]]:
+        """Language and probability of each text, its number of words, and how many of them that language has.
+
+        A text without letters is UNKNOWN with 0.
+        """
+        languages, scores, sizes, known = [], [], [], []
         for text in texts:
             words = LETTERS.findall(text.lower()) if text else []
+            sizes.append(len(words))
             if not words or not self.model.languages:
                 languages.append(UNKNOWN)
                 scores.append(0.0)
+                known.append(0)
                 continue
             if len(self.rows) > REMEMBERED:
                 self._restart()
             rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
             total = self.table[rows].sum(axis=0, dtype=np.float64)
             odds = np.exp(total - total.max())
-            languages.append(self.model.languages[int(odds.argmax())])
+            best = int(odds.argmax())
+            languages.append(self.model.languages[best])
             scores.append(float(odds.max() / odds.sum()))
-        return languages, scores
+            known.append(int(np.count_nonzero(self.known[rows, best])))
+        return languages, scores, sizes, known
 
 
 def sample_languages(labelled: DataFrame, documents: int) -> DataFrame:
@@ -174,28 +192,41 @@ def learn_languages(
     return LanguageModel([(r.lang, r.word, r.n) for r in top.select("lang", "word", "n").collect()])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, count_words: bool = False) -> DataFrame:
     """The input's rows and columns plus ``lang_pred`` and ``lang_score``, read off the text alone.
 
+    With ``count_words`` there are also ``lang_words``, the number of words, and ``lang_known``, how
+    many of them were learned in the predicted language. The score says which of the languages fits
+    best, and nears 1 with length even if none does; the share of known words tells that.
+
     A null text, or one without a letter, is ``und`` with score 0. Repeated rows and rows without
     an id are answered each.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    added = {"lang_pred": "''", "lang_score": "0D", **({"lang_words": "0L", "lang_known": "0L"} if count_words else {})}
+    docs = docs.drop(*added)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.selectExpr("*", "'' AS lang_pred", "0D AS lang_score").schema
+    schema = docs.selectExpr("*", *[f"{value} AS {name}" for name, value in added.items()]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = LanguageScorer(shared.value)
         for batch in batches:
             for part in text_slices(batch):
-                languages, scores = scorer.predict(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=schema.names
-                )
+                found = scorer.predict(part.column("text").to_pylist())
+                kinds = [pa.string(), pa.float64(), pa.int64(), pa.int64()][: len(added)]
+                columns = [pa.array(values, kind) for values, kind in zip(found, kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
+def usual_known_shares(labelled: DataFrame, model: LanguageModel, documents: int = COMPARED_DOCUMENTS) -> dict[str, float]:
+    """For each language, the median share of known words in labelled documents that the model did not learn from."""
+    found = identify_languages(sample_languages(labelled, documents), model, count_words=True)
+    share = F.col("lang_known") / F.col("lang_words")
+    right = found.filter("lang = lang_pred AND lang_words > 0")
+    return dict(right.groupBy("lang").agg(F.percentile_approx(share, 0.5)).collect())
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every stored document, learned from the labelled ones that are not held out."""
     docs = read_table(spark, base, "documents")
