@@ -25,6 +25,7 @@ MIN_DOCUMENTS = 30  # a language keeps the terms that at least so many of its do
 TOP_TERMS = 50  # terms reported of every source
 BLOCK_TERMS = 512  # terms multiplied together
 BLOCK_COLUMNS = 1024  # columns of one matrix product
+SHARES = 32  # tasks that compare the counts of one language with its sources
 REMEMBERED = 300_000  # counts that a task holds before it passes them on
 PART_BYTES = 1 << 20  # bytes of a long text split into words together
 
@@ -131,8 +132,11 @@ def source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     )
     # Every term of the one source against its absence from the other, by levels of equal counts.
     levels = counts.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
+    # A language may hold most levels, so each is dealt out over several tasks.
+    dealt = others.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     lone = (
-        levels.join(others, "lang")
+        levels.withColumn("share", F.pmod(F.xxhash64("source", "p"), F.lit(SHARES)).cast("int"))
+        .join(dealt, ["lang", "share"])
         .filter("source != item")
         .groupBy("lang", "source", "item")
         .agg(F.sum(F.col("n") * F.abs(F.col("p") - F.col("q_absent"))).alias("value"))
