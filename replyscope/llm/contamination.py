@@ -83,7 +83,7 @@ def _find_shingles(part: pa.RecordBatch, widths: list[int], bitmap: np.ndarray)
 
 
 def _shingle_counts(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
-    """How often the documents hold each of the shingles: ``(shingle, n)``; others may be listed too."""
+    """How often the documents hold each of the shingles: ``(shingle, n)``, stored; others may be listed too."""
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(shingles, "shingle"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,11 +92,15 @@ def _shingle_counts(docs: DataFrame, shingles: DataFrame, widths: list[int]) ->
                 values, n = np.unique(_find_shingles(part, widths, bitmap.value)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["shingle", "n"])
 
-    return docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = materialize(
+        docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    )
+    bitmap.destroy()
+    return counts
 
 
 def _candidates(docs: DataFrame, prefixes: DataFrame, widths: list[int], window_words: int) -> DataFrame:
-    """Each document with its number of words and the places of the shingles that windows are looked up by.
+    """Each document with its number of words and the places of the shingles that windows are looked up by, stored.
 
     A place has the shingle, the number of its first word, the words around it that a window
     could reach, and how many of those stand before it.
@@ -124,9 +128,11 @@ def _candidates(docs: DataFrame, prefixes: DataFrame, widths: list[int], window_
                     [part.column("doc_id"), pa.array(words.count()), places], ["doc_id", "n_words", "places"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    found = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_words long, places array<struct<shingle: long, at: int, before: int, around: string>>"
-    )
+    ))
+    bitmap.destroy()
+    return found
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -151,7 +157,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         rarest.join(windows, "passage").select("passage", "size", "items", F.col("x.shingle"), F.col("x.offset"))
     )
 
-    found = materialize(_candidates(docs, prefixes, widths, window_words))
+    found = _candidates(docs, prefixes, widths, window_words)
     found = found.withColumn("row", F.monotonically_increasing_id())
     places = found.select("row", F.explode("places").alias("p")).select("row", "p.*")
     first = F.col("before") - F.col("offset")

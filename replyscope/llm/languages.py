@@ -31,7 +31,9 @@ LONGEST_GRAM = 5
 REMEMBERED = 250_000
 SMOOTHING = 0.5
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Digits of other scripts, fractions and numerals such as ½ or Ⅷ are word characters, but no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -156,8 +158,8 @@ class LanguageScorer:
 
 
 def sample_languages(labelled: DataFrame, documents: int) -> DataFrame:
-    """``lang`` and ``text`` of about ``documents`` rows of each language, or all if it has fewer."""
-    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    """``doc_id``, ``lang`` and ``text`` of about ``documents`` rows of each language, or all if it has fewer."""
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     large = rows.groupBy("lang").count().filter(F.col("count") > documents).collect()
     if not large:
         return rows
@@ -165,7 +167,8 @@ def sample_languages(labelled: DataFrame, documents: int) -> DataFrame:
     below = F
     for lang, n in large:
         below = below.when(F.col("lang") == lang, int(-(1 << 63) + documents / n * ((1 << 64) - 1)))
-    return rows.filter(F.xxhash64("text") <= below.otherwise((1 << 63) - 1))
+    # The id takes part, so that a language of few different texts is sampled evenly, too.
+    return rows.filter(F.xxhash64("text", "doc_id") <= below.otherwise((1 << 63) - 1))
 
 
 def learn_languages(
@@ -175,7 +178,7 @@ def learn_languages(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=1 << 20):
                 counts: Counter = Counter()
                 for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
                     counts.update((lang, word) for word in LETTERS.findall(text.lower()))
@@ -185,7 +188,7 @@ def learn_languages(
                     ["lang", "word", "n"],
                 )
 
-    counts = sample_languages(labelled, documents).mapInArrow(count, "lang string, word string, n long")
+    counts = sample_languages(labelled, documents).select("lang", "text").mapInArrow(count, "lang string, word string, n long")
     counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = counts.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= words_per_language)

@@ -76,7 +76,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_documents: int) -> Data
         )
     )
     once = places.select("h1", "h2", "doc_id").distinct()
-    common = once.groupBy("h1", "h2").count().filter(F.col("count") >= min_documents).select("h1", "h2")
+    # Stored, so that adaptive execution can split the places of a line that very many documents hold.
+    common = materialize(once.groupBy("h1", "h2").count().filter(F.col("count") >= min_documents).select("h1", "h2"))
     return materialize(places.join(common, ["h1", "h2"]))
 
 

@@ -29,8 +29,6 @@ VOCABULARY = "word_bpe_49k.json"
 REMEMBERED = 400_000
 # Pieces of more characters than this are not remembered.
 LONG_PIECE = 40
-# Words of at most this many bytes are merged in one go; cutting them would save nothing.
-SHORT_WORD = 24
 # Printable ASCII and accented Latin letters: here normalizing is lower-casing, and the
 # vocabulary's split rule comes down to LATIN_WORDS.
 LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]+")
@@ -90,6 +88,9 @@ class PieceEncoder:
 
     def fragments(self, word: str) -> list[str]:
         """Cut a word between bytes that are neighbours in no token."""
+        pairs = map("".join, zip(word, word[1:]))
+        if self.joinable.issuperset(pairs):
+            return [word]
         cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joinable), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
@@ -97,11 +98,10 @@ class PieceEncoder:
         """Ids of a piece of text that starts and ends at white space or the text's ends."""
         out: list[int] = []
         for word in self.words(piece):
-            if len(word) > SHORT_WORD:
-                *inner, word = self.fragments(word)
-                for part in inner:
-                    out += [t.id for t in self.merge_inner(part)]
-            out += [t.id for t in self.merge_last(word)]
+            *inner, last = self.fragments(word)
+            for part in inner:
+                out += [t.id for t in self.merge_inner(part)]
+            out += [t.id for t in self.merge_last(last)]
         return out
 
     def encode(self, text: bytes | None) -> bytes:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
@@ -117,7 +117,7 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
             table[0] = 1
             tables.append(np.cumprod(table, dtype=np.uint64))
         have = (tables[0], tables[1])
-        if size <= 8 * SLICE_BYTES:
+        if size <= 2 * SLICE_BYTES:
             _powers[base] = have
     return have
 
@@ -142,8 +142,18 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """64-bit hash of each word's bytes."""
-    return span_hashes(words.data.astype(np.uint64) + np.uint64(1), words.starts, words.ends, BYTE_BASE)
+    """64-bit hash of each word's bytes.
+
+    Every byte adds a mixed value of itself and its place in the word, so words that repeat a
+    pattern have hashes as different as any others.
+    """
+    if not len(words.starts):
+        return np.empty(0, np.uint64)
+    sizes = words.ends - words.starts
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    values = (place.astype(np.uint64) << np.uint64(8)) + words.data[place + np.repeat(words.starts, sizes)]
+    return mix(np.add.reduceat(mix(values + np.uint64(1)), first) + sizes.astype(np.uint64))
 
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, length: int | np.ndarray, base: int = WORD_BASES[0]) -> np.ndarray:

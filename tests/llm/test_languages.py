@@ -7,7 +7,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from replyscope.llm.languages import held_out, identify_languages, learn_languages, sample_languages
+from replyscope.llm.languages import LETTERS, held_out, identify_languages, learn_languages, sample_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta", "ru"], "bb": ["sch", "ung", "ei", "ost", "ber"], "cc": ["ção", "ñe", "ué", "io", "ra"]}
 
@@ -53,3 +53,8 @@ def test_rare_languages_are_learned_beside_frequent_ones(spark):
     n = {r.lang: r["count"] for r in sample_languages(labelled, 100).groupBy("lang").count().collect()}
     assert n["yy"] == 1 and 50 < n["xx"] < 150
     assert learn_languages(labelled, documents=100).languages == ["xx", "yy"]
+
+
+def test_numerals_are_no_letters():
+    assert LETTERS.findall("½ ² ① Ⅷ 12 ٣ _ -") == []
+    assert LETTERS.findall("a½b élan Ⅷ 中文") == ["a", "b", "élan", "中文"]

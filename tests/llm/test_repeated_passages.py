@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from replyscope.llm import repeated_passages
 from replyscope.llm.repeated_passages import remove_repeated_passages
+from replyscope.llm.words import find_words, word_hashes
 
 
 def brute(rows, size):
@@ -45,3 +47,11 @@ def test_removed_words_equal_brute_force(spark, documents, monkeypatch, size, li
 
 def test_empty_table(spark, documents):
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def test_words_of_mirrored_patterns_differ():
+    """Patterns whose polynomial hashes are equal for every odd base."""
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    mirror = pattern.translate(str.maketrans("ab", "ba"))
+    hashes = word_hashes(find_words(pa.array([f"{pattern} {mirror} x {pattern}", "x", None])))
+    assert hashes[0] == hashes[3] and hashes[2] == hashes[4] and len(set(hashes.tolist())) == 3
