@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,14 @@ SMOOTHING = 0.5
 
 # Digits of other scripts, fractions and numerals such as ½ or Ⅷ are word characters, but no letters.
 NUMERALS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+NUMERAL = re.compile(f"[{NUMERALS}]")
+LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def letter_words(text: str | None) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    text = (text or "").lower()
+    return LETTERS.findall(text if text.isascii() else NUMERAL.sub(" ", text))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -72,6 +80,27 @@ class LogFrequencies:
         return self.table[[self.rows[e] for e in entries if e in self.rows]]
 
 
+class GramFrequencies(LogFrequencies):
+    """The same for n-grams, of which there are many: only their hashes are kept, in order."""
+
+    def __init__(self, counts: dict[str, np.ndarray], languages: int):
+        super().__init__(counts, languages)
+        hashes = self._hashes(list(self.rows))
+        order = np.argsort(hashes)
+        self.rows, self.table = hashes[order], self.table[order]
+
+    @staticmethod
+    def _hashes(entries: list[str]) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
+
+    def find(self, entries: list[str]) -> np.ndarray:
+        hashes = self._hashes(entries)
+        at = np.searchsorted(self.rows, hashes)
+        found = at < len(self.rows)
+        found[found] = self.rows[at[found]] == hashes[found]
+        return self.table[at[found]]
+
+
 class LanguageModel:
     """Word and n-gram log frequencies for each language."""
 
@@ -91,7 +120,7 @@ class LanguageModel:
         grams[0].pop(" ", None)  # every word has its edges
         self.words = LogFrequencies(words, len(self.languages))
         self.seen = np.array(list(words.values())).reshape(len(words), len(self.languages)) > 0
-        self.grams = [LogFrequencies(g, len(self.languages)) for g in grams]
+        self.grams = [GramFrequencies(g, len(self.languages)) for g in grams]
 
     def evidence(self, word: str) -> np.ndarray:
         """A word's log frequencies, or the mean of those of its longest known n-grams."""
@@ -138,7 +167,7 @@ class LanguageScorer:
         """
         languages, scores, sizes, known = [], [], [], []
         for text in texts:
-            words = LETTERS.findall(text.lower()) if text else []
+            words = letter_words(text)
             sizes.append(len(words))
             if not words or not self.model.languages:
                 languages.append(UNKNOWN)
@@ -181,7 +210,7 @@ def learn_languages(
             for part in text_slices(batch, limit=1 << 20):
                 counts: Counter = Counter()
                 for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-                    counts.update((lang, word) for word in LETTERS.findall(text.lower()))
+                    counts.update((lang, word) for word in letter_words(text))
                 langs, words = [k[0] for k in counts], [k[1] for k in counts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(list(counts.values()), pa.int64())],

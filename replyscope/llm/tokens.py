@@ -26,7 +26,7 @@ from replyscope.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Remembered pieces per task; when full, the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Pieces of more characters than this are not remembered.
 LONG_PIECE = 40
 # Printable ASCII and accented Latin letters: here normalizing is lower-casing, and the
@@ -127,6 +127,12 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    """Ids packed as 32-bit integers, as a list for each text."""
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``(doc_id, token_ids)`` of every row's whole text.
 
@@ -140,9 +146,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 texts = part.column("text").cast(pa.binary()).to_pylist()
-                packed = [codec.encode(t) for t in texts]
-                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                ids = _id_lists([codec.encode(t) for t in texts])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
@@ -164,13 +168,35 @@ def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
     return plain.mapInArrow(run, "doc_id long, token_ids array<int>, decoded string")
 
 
+def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """``(doc_id, token_ids, decoded)`` of every row, as ``decode_ids(encode_texts(docs))`` gives it.
+
+    Both happen in one pass, so that a task holds the vocabulary once.
+    """
+    path = vocabulary_path(path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceEncoder(path)
+        for batch in batches:
+            for part in text_slices(batch):
+                packed = [codec.encode(t) for t in part.column("text").cast(pa.binary()).to_pylist()]
+                texts = pa.array([codec.decode(np.frombuffer(ids, np.int32).tolist()) for ids in packed], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), _id_lists(packed), texts], ["doc_id", "token_ids", "decoded"]
+                )
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, token_ids array<int>, decoded string"
+    )
+
+
 def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Encode and decode every row's text and return its token count and the digests of both.
 
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (decimal ids joined by one blank) and
     ``decoded_sha256`` (the decoded text in UTF-8), in lowercase hex.
     """
-    return decode_ids(encode_texts(docs, path), path).select(
+    return encode_and_decode(docs, path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),

@@ -7,7 +7,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from replyscope.llm.languages import LETTERS, held_out, identify_languages, learn_languages, sample_languages
+from replyscope.llm.languages import held_out, identify_languages, learn_languages, letter_words, sample_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta", "ru"], "bb": ["sch", "ung", "ei", "ost", "ber"], "cc": ["ção", "ñe", "ué", "io", "ra"]}
 
@@ -56,5 +56,5 @@ def test_rare_languages_are_learned_beside_frequent_ones(spark):
 
 
 def test_numerals_are_no_letters():
-    assert LETTERS.findall("½ ² ① Ⅷ 12 ٣ _ -") == []
-    assert LETTERS.findall("a½b élan Ⅷ 中文") == ["a", "b", "élan", "中文"]
+    assert letter_words("½ ² ① Ⅷ 12 ٣ _ -") == []
+    assert letter_words("a½b élan Ⅷ 中文") == ["a", "b", "élan", "中文"]
