@@ -41,7 +41,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 def letter_words(text: str | None) -> list[str]:
     """The runs of letters in a text, in lower case."""
     text = (text or "").lower()
-    return LETTERS.findall(text if text.isascii() else NUMERAL.sub(" ", text))
+    words = LETTERS.findall(text)
+    return words if not words or "".join(words).isalpha() else LETTERS.findall(NUMERAL.sub(" ", text))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
