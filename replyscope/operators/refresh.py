@@ -1,14 +1,15 @@
 """Incremental refresh of thread results when new archived copies arrive.
 
-The thread state is three tables, each linear in the data: the message store,
-every seed's reduced roles (one row per seed), and the interaction records. A
-batch of raw copies changes the store. Each batch walks the merged store's
-parent links by pointer jumping (``walk_up``: log-depth rounds over the
-messages, no per-seed chain rows) and reads every seed's roles off the walk.
-An anchor's interaction rows are *replaced* when a seed that held it before or
-holds it now changed roles, or when its anchor, touch or support message is in
-the batch (its text or time may have changed); every other row is kept as
-stored, so the result equals a full recompute.
+The thread state is three tables, each linear in the data: the stored messages, one row of
+reduced roles per seed, and the interaction records. Every row carries its *conversation*:
+the highest message known above it, stored or not. A conversation that waits for a missing
+parent is therefore named after that parent, and replies to the same missing message are one
+conversation before it arrives.
+
+A batch touches the conversations of its messages and of their parents, which the names tell
+without walking anything. Only those are walked again (``walk_up``: log-depth rounds over
+their messages), and all their rows are replaced. Chains never leave a conversation, so every
+other row still holds and the result equals a full recompute.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replyscope.config import Rules
+from replyscope.functions.links import message_url
 from replyscope.operators import chains as chain_ops
 from replyscope.operators import roles as role_ops
 from replyscope.operators import store as store_ops
@@ -29,24 +31,15 @@ from replyscope.sources.export import export_seeds
 from replyscope.sources.sinks import read_latest, write_version
 
 STATE_TABLES = ("store", "roles", "interactions")
-# Columns of a seed's roles row; a change in any of them re-renders its anchors.
-ROLE_COLUMNS = ("seed_ord", "anchor_id", "touch_id", "support_id", "chain_end")
 
 
 @dataclass(frozen=True)
 class ThreadState:
+    """``store`` holds ``message_store``'s columns, ``conversation`` and the mark ``unanswered``."""
+
     store: DataFrame
     roles: DataFrame
     interactions: DataFrame
-    # The seeds and per-round jump tables of the walk that made this state; not saved.
-    seeds: DataFrame | None = None
-    jumps: tuple[DataFrame, ...] = ()
-
-    def chain_members(self) -> DataFrame:
-        """Ids on some seed's chain, from the walk that made this state (see ``chain_members``)."""
-        if self.seeds is None:
-            raise ValueError("this state was read back from tables and holds no walk")
-        return chain_ops.chain_members(self.seeds, list(self.jumps))
 
     def save(self, folder: str, version: int | None = None) -> "ThreadState":
         """Write every table as a new version under ``folder`` and return the state read back."""
@@ -66,51 +59,63 @@ class ThreadState:
         return ThreadState(**tables)
 
 
-def _interactions(kept: DataFrame, store: DataFrame, rules: Rules) -> DataFrame:
-    touch = thread_ops.thread_report(thread_ops.first_touch_pairs(kept), store, rules)
-    support = thread_ops.thread_report(thread_ops.first_support_pairs(kept), store, rules)
-    return to_interactions(touch, support)
+def mark_unanswered(store: DataFrame, on_chain: DataFrame, export: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """Add ``unanswered``: whether the export lists the message as a customer's, and it is neither dead nor on a chain.
+
+    ``export`` is the parsed export (see ``export_seeds``), ``on_chain`` lists ids on any seed's chain.
+    """
+    listed = export.where(~F.col("is_seed")).select(F.col("message_id").alias("id")).where(F.col("id").isNotNull())
+    waiting = (
+        listed.distinct()
+        .join(tombstones.select("id").distinct(), "id", "left_anti")
+        .join(on_chain.select("id").distinct(), "id", "left_anti")
+        .withColumn("_waiting", F.lit(True))
+    )
+    return store.join(waiting, "id", "left").withColumn("unanswered", F.coalesce("_waiting", F.lit(False))).drop("_waiting")
+
+
+def unanswered_report(store: DataFrame) -> DataFrame:
+    """The unanswered thread report, read off the stored marks."""
+    return store.where("unanswered").select(
+        F.col("id").cast("string").alias("post_id"), message_url(F.col("user_id"), F.col("id")).alias("post_url"),
+        F.col("created_ts").alias("post_ts"), F.col("text").alias("post_text"),
+    )
 
 
-def _walk(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules):
-    """Every seed's roles from one pointer-jumping walk, with the seeds and the walk's jump tables."""
-    seeds = thread_ops.stored_seeds(export_seeds(export, rules), store)
+def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
+    """Compute the thread state of whole conversations from their messages (see ``message_store``)."""
+    seeds_listed = export_seeds(export, rules)
+    seeds = thread_ops.stored_seeds(seeds_listed, store)
     links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
     walked, jumps = chain_ops.walk_up(links)
+    tops = store.select(F.col("id").alias("top_id"), F.col("in_reply_to_status_id").alias("above"))
+    names = materialize(
+        walked.select("id", "top_id").join(tops, "top_id").select("id", F.coalesce("above", "top_id").alias("conversation"))
+    )
+    marked = mark_unanswered(store, chain_ops.chain_members(seeds, jumps), seeds_listed, tombstones)
     roles = materialize(thread_ops.roles_from_walk(walked, seeds))
-    return roles, seeds, tuple(jumps)
+    kept = thread_ops.first_seed_per_anchor(roles)
+    touch = thread_ops.thread_report(thread_ops.first_touch_pairs(kept), store, rules)
+    support = thread_ops.thread_report(thread_ops.first_support_pairs(kept), store, rules)
+    records = to_interactions(touch, support)
 
+    def named(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(names.withColumnRenamed("id", key), key)
 
-def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
-    """Compute the full thread state from a store (see ``message_store``)."""
-    roles, seeds, jumps = _walk(store, export, tombstones, rules)
-    kept = thread_ops.first_seed_per_anchor(roles)
-    return ThreadState(store, roles, _interactions(kept, store, rules), seeds, jumps)
+    return ThreadState(named(marked, "id"), named(roles, "seed_id"), named(records, "user_tweet_id"))
 
 
-def stale_anchors(old_roles: DataFrame, roles: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """Anchors whose interaction rows must be rendered again.
+def touched_conversations(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """Names of the conversations that a batch of raw copies may change, ``(conversation)``.
 
-    The anchors, before and after, of every seed whose roles row appeared,
-    disappeared or changed, and the anchors whose anchor, touch or support
-    message is among ``changed_ids``.
+    A message changes the conversation that holds it, the one it answers into, and the one that
+    waited for it.
     """
-    old = old_roles.select("seed_id", *[F.col(c).alias(f"old_{c}") for c in ROLE_COLUMNS])
-    same = F.lit(True)
-    for c in ROLE_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    moved = (
-        roles.join(old, "seed_id", "full_outer")
-        .where(~same)
-        .select(F.explode(F.array("anchor_id", "old_anchor_id")).alias("anchor_id"))
-    )
-    ids = changed_ids.select(F.col("id").alias("key"))
-    hit = (
-        roles.select("anchor_id", F.explode(F.array("anchor_id", "touch_id", "support_id")).alias("key"))
-        .join(ids, "key", "left_semi")
-        .select("anchor_id")
+    ids = materialize(
+        batch.select(F.explode(F.array("id", "in_reply_to_status_id")).alias("id")).where(F.col("id").isNotNull()).distinct()
     )
-    return moved.unionByName(hit).where(F.col("anchor_id").isNotNull()).distinct()
+    held = store.select("id", "conversation").join(ids, "id", "left_semi").select("conversation")
+    return materialize(held.union(ids).distinct())
 
 
 def refresh_threads(
@@ -123,18 +128,18 @@ def refresh_threads(
 ) -> ThreadState:
     """Apply a batch of raw archive copies to the thread state.
 
-    With ``full`` everything is recomputed from the merged store; otherwise the
-    roles are walked again and only the anchors they or the batch touch are
-    rendered again. Both give the same rows.
+    Only the conversations that the batch touches are walked, and only their rows are replaced;
+    with ``full`` all are. Both give the same rows. Export and tombstones must be those that the
+    state was made with; after a change of either, refresh with ``full``.
     """
-    store = materialize(store_ops.upsert_messages(state.store, batch))
+    messages = state.store.drop("conversation", "unanswered")
     if full:
-        return build_state(store, export, tombstones, rules)
-    roles, seeds, jumps = _walk(store, export, tombstones, rules)
-    changed = batch.select("id").where(F.col("id").isNotNull()).distinct()
-    anchors = materialize(stale_anchors(state.roles, roles, changed))
-    kept = thread_ops.first_seed_per_anchor(roles.join(anchors, "anchor_id", "left_semi"))
-    fresh = _interactions(kept, store, rules)
-    stale = anchors.select(F.col("anchor_id").alias("user_tweet_id"))
-    interactions = state.interactions.join(stale, "user_tweet_id", "left_anti").unionByName(fresh)
-    return ThreadState(store, roles, interactions, seeds, jumps)
+        return build_state(materialize(store_ops.upsert_messages(messages, batch)), export, tombstones, rules)
+    touched = touched_conversations(state.store, batch)
+    old = state.store.join(touched, "conversation", "left_semi").select(messages.columns)
+    fresh = build_state(materialize(store_ops.upsert_messages(old, batch)), export, tombstones, rules)
+
+    def replaced(name: str) -> DataFrame:
+        return getattr(state, name).join(touched, "conversation", "left_anti").unionByName(getattr(fresh, name))
+
+    return ThreadState(**{name: replaced(name) for name in STATE_TABLES})

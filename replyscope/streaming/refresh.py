@@ -17,10 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from replyscope.config import Rules
 from replyscope.operators import store as store_ops
-from replyscope.operators import threads as thread_ops
 from replyscope.operators import wall as wall_ops
-from replyscope.operators.refresh import STATE_TABLES, ThreadState, build_state, refresh_threads
-from replyscope.sources.sinks import committed_versions, read_latest, version_path, write_version
+from replyscope.operators.refresh import STATE_TABLES, ThreadState, build_state, refresh_threads, unanswered_report
+from replyscope.sources.sinks import committed_versions, read_latest, remove_own_output, version_path, write_version
 
 
 def _state_at(spark: SparkSession, folder: str, version: int) -> ThreadState:
@@ -48,7 +47,9 @@ def start_thread_refresh(
 ) -> StreamingQuery:
     """Stream raw archive files; per batch upsert the message store and accounts and refresh interactions.
 
-    Also keeps the unanswered thread report current under ``state_dir/unanswered``.
+    Also keeps the unanswered thread report current under ``state_dir/unanswered``. A batch walks
+    only the conversations that it touches. Of the versions that this run writes, those that no
+    restart can need any more are deleted.
     """
     state_dir = state_dir.rstrip("/")
     if _latest_version(spark, state_dir) is None:
@@ -56,17 +57,23 @@ def start_thread_refresh(
         build_state(store_ops.message_store(empty), export, tombstones, rules).save(state_dir, version=0)
         write_version(accounts, f"{state_dir}/accounts", 0)
 
+    written: dict[int, list[str]] = {}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        # This batch reads version batch_id; the one before it may still be open in a reader.
+        for version in [v for v in written if v < batch_id - 1]:
+            for path in written.pop(version):
+                remove_own_output(session, path)
         before = _state_at(session, state_dir, batch_id)
         after = refresh_threads(before, batch, export, tombstones, rules)
         saved = after.save(state_dir, version=batch_id + 1)
         known = session.read.parquet(version_path(f"{state_dir}/accounts", batch_id))
         write_version(store_ops.upsert_accounts(known, batch), f"{state_dir}/accounts", batch_id + 1)
-        unanswered = thread_ops.unanswered_messages(
-            _export_seeds(export, rules), after.chain_members(), saved.store, tombstones
-        ).select(*thread_ops.REPORT4)
-        write_version(unanswered, f"{state_dir}/unanswered", batch_id + 1)
+        write_version(unanswered_report(saved.store), f"{state_dir}/unanswered", batch_id + 1)
+        written[batch_id + 1] = [
+            version_path(f"{state_dir}/{name}", batch_id + 1) for name in (*STATE_TABLES, "accounts", "unanswered")
+        ]
 
     reader = spark.readStream.schema(source_schema)
     if max_files_per_batch:
@@ -80,12 +87,6 @@ def start_thread_refresh(
     )
 
 
-def _export_seeds(export: DataFrame, rules: Rules) -> DataFrame:
-    from replyscope.sources.export import export_seeds
-
-    return export_seeds(export, rules)
-
-
 def current_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
     """The latest committed version of one table kept by a streaming job."""
     return read_latest(spark, f"{state_dir.rstrip('/')}/{name}")
