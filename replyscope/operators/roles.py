@@ -45,10 +45,9 @@ def flag_columns(rules: Rules, text: str, channel: str = THREAD) -> dict[str, Co
     return {use: contains_any(text, rules.patterns(channel, use)) for use in FLAG_USES}
 
 
-def reply_tags(store: DataFrame, roles: DataFrame, rules: Rules) -> DataFrame:
+def reply_tags(store: DataFrame, rules: Rules) -> DataFrame:
     """Signature flags of every stored brand message."""
-    brand = roles.where(F.col("is_brand")).select("id")
-    msgs = store.select("id", "text").join(brand, "id", "left_semi")
+    msgs = store.where(is_brand_author(rules))
     flags = flag_columns(rules, "text")
     return msgs.select(
         "id",

@@ -118,6 +118,27 @@ def message_store(thread_messages: DataFrame) -> DataFrame:
     return _finish(_collapse(distinct_copies(thread_messages)))
 
 
+def store_columns(thread_messages: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and the given columns of ``message_store``, reading and shuffling only what they are made of.
+
+    For jobs that need a few columns once: one aggregation that combines before the shuffle. Repeated
+    deliveries are equal, so they can't change a first or latest copy.
+    """
+    raw = {"user_id": F.col("user.id"), "created_ts": F.col("created_at")}
+    fixed = [c for c in columns if c not in MUTABLE]
+    latest = [c for c in columns if c in MUTABLE]
+    flat = thread_messages.select("id", "seq", *[raw.get(c, F.col(c)).alias(c) for c in columns])
+    if not columns:
+        return flat.select("id").distinct()
+    aggs = [F.min_by(F.struct(*fixed), F.col("seq")).alias("f")] if fixed else []
+    aggs += [F.max_by(F.struct(*latest), F.col("seq")).alias("m")] if latest else []
+    rows = flat.groupBy("id").agg(*aggs)
+    source = {c: F.col(f"f.{c}" if c in fixed else f"m.{c}") for c in columns}
+    if "created_ts" in source:
+        source["created_ts"] = parse_created_at(source["created_ts"])[0]
+    return rows.select("id", *[source[c].alias(c) for c in columns])
+
+
 def upsert_messages(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge raw incoming copies into a store built by ``message_store``.
 

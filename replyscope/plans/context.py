@@ -97,6 +97,12 @@ class ThreadContext:
             return self._store
         return bucketed(store_ops.message_store(self.thread_messages), "id")
 
+    def stored(self, *columns: str) -> DataFrame:
+        """A few columns of the store for jobs that read it once; the store itself isn't written for them."""
+        if self._store is not None:
+            return self._store.select("id", *columns)
+        return store_ops.store_columns(self.thread_messages, *columns)
+
     @cached_property
     def roles(self) -> DataFrame:
         return role_ops.message_roles(self.store, self.rules)

@@ -33,7 +33,7 @@ def required_field_audit(spark: SparkSession, base: str) -> DataFrame:
 def fetch_worklist(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Referenced ids labelled stored, dead or missing; the missing ones are written as a worklist."""
     ctx = ThreadContext(spark, base)
-    labelled = write_table(fetch_ops.fetch_worklist(ctx.export, ctx.store, ctx.tombstones), "fetch_status", out)
+    labelled = write_table(fetch_ops.fetch_worklist(ctx.export, ctx.stored("in_reply_to_status_id"), ctx.tombstones), "fetch_status", out)
     write_table(labelled.where("status = 'missing'").select("id"), "fetch_worklist", out)
     return labelled
 
@@ -53,4 +53,4 @@ def tombstone_merge(spark: SparkSession, base: str, out: str | None = None) -> D
 def fetch_backlog_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Missing messages and the hours needed to fetch them all under the lookup quota."""
     ctx = ThreadContext(spark, base)
-    return fetch_ops.fetch_backlog(fetch_ops.fetch_worklist(ctx.export, ctx.store, ctx.tombstones))
+    return fetch_ops.fetch_backlog(fetch_ops.fetch_worklist(ctx.export, ctx.stored("in_reply_to_status_id"), ctx.tombstones))

@@ -36,7 +36,7 @@ def message_store(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def message_roles(spark: SparkSession, base: str) -> DataFrame:
     """Every stored message as customer, support, reply or broadcast, by its author and support markers."""
     ctx = ThreadContext(spark, base)
-    return ctx.roles
+    return role_ops.message_roles(ctx.stored("user_id", "text", "in_reply_to_status_id"), ctx.rules)
 
 
 def export_seeds(spark: SparkSession, base: str) -> DataFrame:
@@ -171,24 +171,24 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def brand_reply_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per brand account, its stored messages counted by role (support, reply, broadcast)."""
-    return role_ops.brand_reply_mix(ThreadContext(spark, base).roles)
+    return role_ops.brand_reply_mix(message_roles(spark, base))
 
 
 def reply_tags(spark: SparkSession, base: str) -> DataFrame:
     """Every stored brand message with its agent, care-team and escalation flags from the thread markers."""
     ctx = ThreadContext(spark, base)
-    return role_ops.reply_tags(ctx.store, ctx.roles, ctx.rules)
+    return role_ops.reply_tags(ctx.stored("user_id", "text"), ctx.rules)
 
 
 def message_permalinks(spark: SparkSession, base: str) -> DataFrame:
     """The public link of every stored thread message (null if the message has no id)."""
-    store = ThreadContext(spark, base).store
+    store = ThreadContext(spark, base).stored("user_id")
     return store.select("id", message_url(F.col("user_id"), F.col("id")).alias("url"))
 
 
 def report_dates(spark: SparkSession, base: str) -> DataFrame:
     """Each stored message's time in report, API and database styles, and its UTC day."""
-    store = ThreadContext(spark, base).store
+    store = ThreadContext(spark, base).stored("created_ts")
     return store.select(
         "id",
         render_report("created_ts").alias("report_text"),
@@ -200,7 +200,7 @@ def report_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def serial_dates(spark: SparkSession, base: str) -> DataFrame:
     """Every stored message's time as a spreadsheet serial date: days since 1899-12-30 plus the day fraction."""
-    store = ThreadContext(spark, base).store
+    store = ThreadContext(spark, base).stored("created_ts")
     return store.select("id", serial_date("created_ts").alias("serial"))
 
 
@@ -217,20 +217,22 @@ def timestamp_normalize(spark: SparkSession, base: str) -> DataFrame:
 def live_messages(spark: SparkSession, base: str) -> DataFrame:
     """The message store without messages known to be dead."""
     ctx = ThreadContext(spark, base)
-    return store_ops.live_messages(ctx.store, ctx.tombstones).select("id", "user_id", "created_ts")
+    return store_ops.live_messages(ctx.stored("user_id", "created_ts"), ctx.tombstones).select("id", "user_id", "created_ts")
 
 
 def export_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Stored messages named by the export; listed-twice ids give one row, unknown ids none."""
     ctx = ThreadContext(spark, base)
     ids = ctx.export.select(F.col("message_id").alias("id"))
-    return store_ops.lookup_by_ids(ctx.store, ids).select("id", "user_id", "created_ts", "text")
+    # Copies are looked up before they are merged, so only the asked ones are shuffled and read in full.
+    copies = store_ops.lookup_by_ids(ctx.thread_messages, ids)
+    return store_ops.store_columns(copies, "user_id", "created_ts", "text")
 
 
 def hydrated_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every stored message joined to its stored author; messages without a stored author are dropped."""
     ctx = ThreadContext(spark, base)
-    return store_ops.hydrate_messages(ctx.store, ctx.table("accounts"))
+    return store_ops.hydrate_messages(ctx.stored("user_id", "created_ts", "text"), ctx.table("accounts"))
 
 
 def archive_first_seen(spark: SparkSession, base: str) -> DataFrame:
