@@ -35,9 +35,11 @@ def thread_reports_from_files(
     Every report becomes a table under ``out``. The result has one row per report row, named by
     ``report``; an unanswered message has no reply columns.
     """
+    # Parsed once and stored, so that later steps know how large the archive is.
+    messages = write_table(read_message_arrays(spark, archives), "archive")
     ctx = ThreadContext(
         spark,
-        thread_messages=read_message_arrays(spark, archives),
+        thread_messages=messages,
         listening_export=materialize(read_listening_csv(spark, exports)),  # several reports read it
         tombstones=read_tombstone_file(spark, dead_ids),
         rules=rules,

@@ -8,10 +8,15 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replyscope.functions.timestamps import parse_api_time
+from replyscope.sources.json_arrays import all_values, read_array_ids, read_array_objects
+
+log = logging.getLogger(__name__)
 
 # Keys every archived message record must carry.
 REQUIRED_KEYS = ("id", "created_at", "text", "lang", "source", "favorited", "retweeted", "truncated")
@@ -155,13 +160,16 @@ SAVED_MESSAGE = (
 def read_message_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read archive files that hold one JSON array of message objects each.
 
-    A file is read by one task, so parallelism comes from having many files. A file that is
-    not valid JSON stops the read: a report without its messages would be wrong unnoticed.
+    Large files are split between tasks. A file that is not one complete array stops the read,
+    as does a record with a value of the wrong type: a report without its messages would be wrong unnoticed.
     """
-    return spark.read.schema(SAVED_MESSAGE).json(path, multiLine=True, mode="FAILFAST", encoding="UTF-8")
+    (records,) = all_values(read_array_objects(spark, path))
+    return records.select(F.from_json("record", SAVED_MESSAGE, {"mode": "FAILFAST"}).alias("m")).select("m.*")
 
 
 def read_tombstone_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read files holding one bare JSON array of ids each, as ``(id)``."""
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(F.explode(F.from_json("value", "array<bigint>")).alias("id")).where(F.col("id").isNotNull())
+    """Read files holding one bare JSON array of ids each, as ``(id)``. Broken files are left out and named in the log."""
+    files = read_array_ids(spark, path)
+    for row in files.broken.collect():
+        log.warning("not one complete JSON array, left out: %s", row.source_file)
+    return files.values.select("id")
