@@ -193,7 +193,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS, minimiser_
     if not crowded.value.any():
         return spans
     windows = materialize(source.mapInArrow(crowded_windows, f"one long, two long, {PLACE}"))
-    repeated = windows.groupBy("one", "two").count().filter("count > 1").drop("count")
+    # Stored, so that adaptive execution can split the places of a very common window.
+    repeated = materialize(windows.groupBy("one", "two").count().filter("count > 1").drop("count"))
     return spans.union(
         windows.join(repeated, ["one", "two"]).select("doc_id", "text_hash", "at", F.col("at") + window_words)
     )
