@@ -19,6 +19,7 @@ from replyscope.operators import store as store_ops
 from replyscope.operators import threads as thread_ops
 from replyscope.operators.interactions import stored_interaction_lookup as lookup_interactions
 from replyscope.operators.interactions import to_interactions
+from replyscope.operators.suggestions import reply_suggestions as suggest_replies
 from replyscope.operators.threads import REPORT4, REPORT12
 from replyscope.plans.context import ThreadContext, public
 from replyscope.plans.output import write_table
@@ -83,6 +84,13 @@ def thread_unanswered(spark: SparkSession, base: str) -> DataFrame:
     return public(ThreadContext(spark, base).unanswered(), REPORT4)
 
 
+def reply_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """For each unanswered message, the most similar answered one and its first reply, as a draft for the care team."""
+    ctx = ThreadContext(spark, base)
+    # Both reports are read several times by the search.
+    return suggest_replies(materialize(public(ctx.unanswered(), REPORT4)), materialize(public(ctx.first_touch(), REPORT12)))
+
+
 def message_response_lookup(spark: SparkSession, base: str, ids: DataFrame | None = None) -> DataFrame:
     """Response times of chosen brand messages (``ids`` with an ``id`` column; all stored ones by default).
 

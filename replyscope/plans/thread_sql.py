@@ -350,3 +350,34 @@ SELECT id, name, CAST(created_at AS TIMESTAMP), screen_name, url, description, s
        followers_count, friends_count, listed_count, location, time_zone, lang, protected, verified, geo_enabled
 FROM accounts WHERE id NOT IN (SELECT id FROM latest)
 """
+
+REPLY_SUGGESTIONS_SQL = f"""
+WITH unanswered AS ({THREAD_UNANSWERED_SQL}), answered AS ({THREAD_FIRST_TOUCH_SQL}),
+open_words AS (
+    SELECT DISTINCT post_id, unnest(regexp_split_to_array(lower(post_text), '[ \\t\\r\\n]+')) AS word FROM unanswered),
+known_words AS (
+    SELECT DISTINCT post_id, unnest(regexp_split_to_array(lower(post_text), '[ \\t\\r\\n]+')) AS word FROM answered),
+o AS (SELECT *, count(*) OVER (PARTITION BY post_id) AS n FROM open_words WHERE word <> '' AND word NOT LIKE '@%'),
+k AS (SELECT *, count(*) OVER (PARTITION BY post_id) AS n FROM known_words WHERE word <> '' AND word NOT LIKE '@%'),
+pairs AS (
+    SELECT o.post_id, k.post_id AS match_id, count(*) / (any_value(o.n) + any_value(k.n) - count(*)) AS similarity
+    FROM o JOIN k USING (word) GROUP BY ALL)
+SELECT p.post_id, p.match_id, p.similarity, a.reply_text
+FROM pairs p JOIN answered a ON a.post_id = p.match_id
+WHERE p.similarity >= 0.5
+QUALIFY row_number() OVER (PARTITION BY p.post_id ORDER BY p.similarity DESC, CAST(p.match_id AS BIGINT)) = 1
+"""
+
+FETCH_SCHEDULE_SQL = _with(*_BASE, _CHAINS_CTE, recursive=True) + """
+, ids AS (SELECT message_id AS id FROM export_seeds WHERE message_id IS NOT NULL
+          UNION SELECT in_reply_to_status_id FROM store WHERE in_reply_to_status_id IS NOT NULL),
+last_attempt AS (SELECT id, error_code FROM fetch_log QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+gone AS (SELECT id FROM tombstones WHERE id IS NOT NULL
+         UNION SELECT id FROM last_attempt WHERE id IS NOT NULL AND error_code IN (34, 144, 179, 63)),
+missing AS (SELECT id FROM ids WHERE id NOT IN (SELECT id FROM store WHERE id IS NOT NULL) AND id NOT IN (SELECT id FROM gone)),
+held AS (SELECT parent AS id, seed_id FROM chain_tops WHERE parent IS NOT NULL
+         UNION SELECT message_id, message_id FROM export_seeds WHERE is_seed AND message_id IS NOT NULL),
+counted AS (SELECT m.id, count(DISTINCT h.seed_id) AS n_seeds FROM missing m LEFT JOIN held h USING (id) GROUP BY m.id),
+placed AS (SELECT *, row_number() OVER (ORDER BY n_seeds DESC, id) AS place FROM counted)
+SELECT id, n_seeds, place, TIMESTAMP '2024-04-01' + INTERVAL 15 MINUTE * ((place - 1) // 180) AS fetch_at FROM placed
+"""
