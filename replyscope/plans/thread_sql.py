@@ -381,3 +381,19 @@ counted AS (SELECT m.id, count(DISTINCT h.seed_id) AS n_seeds FROM missing m LEF
 placed AS (SELECT *, row_number() OVER (ORDER BY n_seeds DESC, id) AS place FROM counted)
 SELECT id, n_seeds, place, TIMESTAMP '2024-04-01' + INTERVAL 15 MINUTE * ((place - 1) // 180) AS fetch_at FROM placed
 """
+
+DEAD_CONTENT_PURGE_SQL = """
+WITH last_attempt AS (SELECT id, error_code FROM fetch_log QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+dead AS (SELECT id FROM tombstones UNION SELECT id FROM last_attempt WHERE error_code IN (34, 144, 179, 63)),
+lines AS (
+    SELECT line_no, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                          AND json_type(line, '$.id') IN ('UBIGINT', 'BIGINT')
+                    THEN TRY_CAST(json_extract_string(line, '$.id') AS BIGINT) END AS id
+    FROM archive_lines),
+records AS (
+    SELECT 'thread_messages' AS source, seq AS record_no, id FROM thread_messages
+    UNION ALL SELECT 'archive_lines', line_no, id FROM lines
+    UNION ALL SELECT 'listening_export', row_no, TRY_CAST(regexp_extract(article_url, '/status/([0-9]+)', 1) AS BIGINT)
+    FROM listening_export)
+SELECT source, record_no, id, count(*) AS n_rows FROM records WHERE id IN (SELECT id FROM dead) GROUP BY ALL
+"""

@@ -87,6 +87,13 @@ def archive_ingest(archive_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages, quarantine
 
 
+def archive_line_ids(archive_lines: DataFrame) -> DataFrame:
+    """The lines with the ``message_id`` of their record; null for lines that ``archive_ingest`` puts in quarantine."""
+    name, *how = ARCHIVE_FIELDS[0]
+    parsed = parse_lines(archive_lines)
+    return parsed.select(*archive_lines.columns, F.when(F.col("_is_object"), _typed("_v", *how)).alias("message_id"))
+
+
 def _record_keys(archive_lines: DataFrame) -> DataFrame:
     """Records (lines that parse as a JSON object) with their distinct top-level and author keys."""
     parsed = parse_lines(archive_lines).where(F.col("_is_object"))
