@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A candidate span has at most so many tokens and characters, and a digit, an @ or a spelled-out @ in it.
 MOST_TOKENS = 14
 MOST_CHARACTERS = 90
+# Tokens whose candidate spans are held at once.
+LOT_TOKENS = 1024
 TRIGGER = re.compile(r"[0-9@]|[\[(]\s?at\s?[\])]", re.IGNORECASE)
 TRIGGER_TOKEN = re.compile(r"[0-9@]|\bat\b", re.IGNORECASE)
 # What ties a span to the text before it: part of a longer word or address, or a country code.
@@ -110,12 +113,17 @@ def span_features(text: str, start: int, end: int) -> list[float]:
 
 
 class Candidates:
-    """All spans of a stretch of text that may be entities, by their last token."""
+    """All spans that may be entities and end in a stretch of text, by their last token.
 
-    def __init__(self, text: str, start: int, end: int):
-        self.tokens = [m.span() for m in TOKEN.finditer(text, start, end)]
+    They may begin in the ``earlier`` tokens, which come right before the stretch.
+    """
+
+    def __init__(self, text: str, start: int, end: int, earlier: Sequence[tuple[int, int]] = ()):
+        self.earlier = len(earlier)
+        self.tokens = [*earlier, *(m.span() for m in TOKEN.finditer(text, start, end))]
         self.spans, features = [], []
-        for last, (_, stop) in enumerate(self.tokens):
+        for last in range(self.earlier, len(self.tokens)):
+            stop = self.tokens[last][1]
             trigger = False
             for first in range(last, max(-1, last - MOST_TOKENS), -1):
                 begin, finish = self.tokens[first]
@@ -128,6 +136,60 @@ class Candidates:
         self.features = np.array(features) if features else np.zeros((0, FEATURES))
 
 
+class Cut:
+    """The best way to cut tokens into entities and other words, found while they are read.
+
+    Only the end that later tokens can still change is kept, however long the text is.
+    """
+
+    def __init__(self) -> None:
+        self.tokens: list[tuple[int, int]] = []
+        # For the place after each token: the best score up to there, and the length and kind of an entity ending there.
+        self.total: list[float] = [0.0]
+        self.choice: list[tuple[int, str] | None] = [None]
+
+    def read(self, c: Candidates, scores: np.ndarray) -> None:
+        """Go on with the new tokens of ``c``, whose spans have these scores for each kind."""
+        kinds = scores.argmax(axis=1) if len(scores) else []
+        ending: list[list[tuple[int, float, str]]] = [[] for _ in c.tokens]
+        for i, (first, last) in enumerate(c.spans):
+            if scores[i, kinds[i]] > 0:
+                ending[last].append((last + 1 - first, scores[i, kinds[i]], KINDS[kinds[i]]))
+        for last in range(c.earlier, len(c.tokens)):
+            self.tokens.append(c.tokens[last])
+            self.total.append(self.total[-1])
+            self.choice.append(None)
+            for length, score, kind in ending[last]:
+                value = self.total[-1 - length] + score
+                if value > self.total[-1]:
+                    self.total[-1], self.choice[-1] = value, (length, kind)
+
+    def _before(self, place: int) -> int:
+        return place - (self.choice[place][0] if self.choice[place] else 1)
+
+    def settled(self) -> int:
+        """A place that the best cut passes whatever tokens follow, as late as can be told."""
+        end = len(self.tokens)
+        # What follows goes on from one of these places; their best cuts meet further up.
+        places = set(range(max(0, end + 1 - MOST_TOKENS), end + 1))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(self._before(last))
+        return places.pop()
+
+    def take(self, place: int) -> list[tuple[int, str, int]]:
+        """Let go of the tokens before ``place`` and return their entities as ``(start, kind, end)``."""
+        out, at = [], place
+        while at:
+            first = self._before(at)
+            if self.choice[at]:
+                out.append((self.tokens[first][0], self.choice[at][1], self.tokens[at - 1][1]))
+            at = first
+        del self.tokens[:place], self.total[:place], self.choice[:place]
+        return out[::-1]
+
+
 class SpanField:
     """Weights of span features for each kind; a token outside all entities scores zero."""
 
@@ -136,30 +198,18 @@ class SpanField:
 
     def best(self, c: Candidates) -> list[tuple[int, str, int]]:
         """The highest-scoring set of non-overlapping entities, as ``(start, kind, end)``."""
-        scores = c.features @ self.weights
-        kinds = scores.argmax(axis=1) if len(scores) else []
-        total, choice = [0.0], [None]
-        ending: list[list[int]] = [[] for _ in c.tokens]
-        for i, (_, last) in enumerate(c.spans):
-            if scores[i, kinds[i]] > 0:
-                ending[last].append(i)
-        for last in range(len(c.tokens)):
-            total.append(total[-1])
-            choice.append(None)
-            for i in ending[last]:
-                value = total[c.spans[i][0]] + scores[i, kinds[i]]
-                if value > total[-1]:
-                    total[-1], choice[-1] = value, i
-        out, at = [], len(c.tokens)
-        while at:
-            i = choice[at]
-            if i is None:
-                at -= 1
-            else:
-                first, last = c.spans[i]
-                out.append((c.tokens[first][0], KINDS[kinds[i]], c.tokens[last][1]))
-                at = first
-        return out[::-1]
+        cut = Cut()
+        cut.read(c, c.features @ self.weights)
+        return cut.take(len(cut.tokens))
+
+    def entities(self, text: str, start: int, end: int) -> Iterator[tuple[int, str, int]]:
+        """The same for a stretch of text of any length, whose candidates are looked at in lots."""
+        cut = Cut()
+        for lot in batched(TOKEN.finditer(text, start, end), LOT_TOKENS):
+            c = Candidates(text, lot[0].start(), lot[-1].end(), cut.tokens[1 - MOST_TOKENS :])
+            cut.read(c, c.features @ self.weights)
+            yield from cut.take(cut.settled())
+        yield from cut.take(len(cut.tokens))
 
     def chances(self, c: Candidates) -> np.ndarray:
         """Probability of each candidate span with each kind, over all ways to cut the tokens."""
@@ -266,7 +316,7 @@ def find_personal_data(text: str | None, model: SpanField) -> tuple[list, list]:
     base = pattern_spans(text)
     extra, taken = [], sorted((start, end) for start, _, end in base)
     for start, end in _stretches(text):
-        extra += model.best(Candidates(text, start, end))
+        extra.extend(model.entities(text, start, end))
     free, i = [], 0
     for span in extra:
         while i < len(taken) and taken[i][1] <= span[0]:

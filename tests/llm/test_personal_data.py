@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from replyscope.llm import personal_data as module
 from replyscope.llm.personal_data import (
     Candidates,
     document_personal_data,
@@ -76,6 +78,27 @@ def test_field_adds_what_patterns_miss_and_leaves_clean_text_alone(model):
     assert find_personal_data(clean, model) == ([], [])
 
 
+@pytest.mark.parametrize("lot", [1, 5, 64])
+def test_lots_do_not_change_the_choice_of_spans(model, monkeypatch, lot):
+    monkeypatch.setattr(module, "LOT_TOKENS", lot)
+    rng = random.Random(lot)
+    for _ in range(40):
+        text = "".join(made_up_sentence(rng)[0] for _ in range(6)) + " ".join(str(rng.randrange(10**6)) for _ in range(60))
+        assert list(model.entities(text, 0, len(text))) == model.best(Candidates(text, 0, len(text)))
+
+
+def test_memory_does_not_grow_with_a_text_full_of_numbers(model):
+    peaks = []
+    for n in (4_000, 16_000):
+        text = " ".join(str(i) for i in range(n))
+        tracemalloc.start()
+        for _ in model.entities(text, 0, len(text)):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
+
+
 def test_table_with_odd_rows(spark, documents, model):
     long = "é " * 40_000 + "a@b.example " + "7" * 60_000 + "." * 1000
     rows = [(1, None), (2, ""), (3, "x@y.zz"), (3, "x@y.zz"), (None, "10.0.0.1"), (4, long)]
