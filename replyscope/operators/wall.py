@@ -34,15 +34,15 @@ def wall_post_permalinks(posts: DataFrame, rules: Rules) -> DataFrame:
     return posts.select("post_id", wall_post_url(rules.wall_page_id, F.col("post_id")).alias("post_url"))
 
 
+def is_customer_post(rules: Rules) -> Column:
+    """Whether a post is on the brand page, not written by it, and made inside the window."""
+    page = _lit_or_null(rules.wall_page_id)
+    return (F.col("page_id") == page) & (F.col("from_user_id") != page) & _in_window("posted_at", rules)
+
+
 def customer_posts(posts: DataFrame, rules: Rules) -> DataFrame:
     """Customer posts on the brand page inside the window, as the 4-column report."""
-    page = _lit_or_null(rules.wall_page_id)
-    keep = (
-        (F.col("page_id") == page)
-        & (F.col("from_user_id") != page)
-        & _in_window("posted_at", rules)
-    )
-    return posts.where(keep).select(
+    return posts.where(is_customer_post(rules)).select(
         "post_id",
         wall_post_url(rules.wall_page_id, F.col("post_id")).alias("post_url"),
         F.col("posted_at").alias("post_ts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,18 @@ from replyscope.operators import queues as queue_ops
 from replyscope.operators import summaries as summary_ops
 from replyscope.operators import wall as wall_ops
 from replyscope.operators.cases import customer_cases as customer_cases_of
+from replyscope.operators.roles import is_brand_author
 from replyscope.operators.store import message_store
+from replyscope.operators.surges import word_surges as surging_words
 from replyscope.operators.threads import REPORT4, REPORT12
 from replyscope.plans.context import ThreadContext, public
 
 # The hours over which the open queue is reported unless others are asked for.
 QUEUE_START = datetime(2023, 12, 1, tzinfo=UTC)
 QUEUE_END = DEFAULT_RUN_TIME
+# The days whose words are judged unless others are asked for; 28 days of messages lie before the first.
+SURGES_FIRST = date(2023, 12, 29)
+SURGES_LAST = date(2024, 3, 14)
 
 
 def _channels(spark: SparkSession, base: str, run_time: datetime | None) -> tuple[ThreadContext, DataFrame]:
@@ -189,3 +194,19 @@ def customer_cases(spark: SparkSession, base: str) -> DataFrame:
     """Each customer's contacts with the brand joined into cases, with span, effort and who wrote last."""
     ctx = ThreadContext(spark, base)
     return customer_cases_of(message_store(ctx.thread_messages), ctx.accounts)
+
+
+def word_surges(spark: SparkSession, base: str, first: date = SURGES_FIRST, last: date = SURGES_LAST) -> DataFrame:
+    """Words that far more customers of a channel use on a day than usual: signs of an outage or a faulty release."""
+    ctx = ThreadContext(spark, base)
+    rules = ctx.accounts
+    thread = ctx.stored("user_id", "created_ts", "text").where(~is_brand_author(rules)).select(
+        F.lit(summary_ops.THREAD).alias("channel"), F.col("user_id").cast("string").alias("customer"),
+        F.col("created_ts").alias("at"), "text",
+    )
+    by_support = F.coalesce(F.col("from_user_id") == F.lit(rules.wall_support_id), F.lit(False))
+    wall = ctx.table("wall_posts").where(wall_ops.is_customer_post(rules) & ~by_support).select(
+        F.lit(summary_ops.WALL).alias("channel"), F.col("from_user_id").alias("customer"),
+        F.col("posted_at").alias("at"), F.col("message").alias("text"),
+    )
+    return surging_words(thread.unionByName(wall), first, last)

@@ -184,3 +184,23 @@ SELECT customer AS user_id, min(created_ts) AS opened_at, max(created_ts) AS las
        arg_max(by_brand, (created_ts, id)) AS brand_last
 FROM numbered GROUP BY customer, case_no
 """
+
+WORD_SURGES_SQL = f"""
+WITH messages AS (
+    SELECT 'thread' AS channel, CAST(user_id AS VARCHAR) AS customer, CAST(created_ts AS DATE) AS day, text
+    FROM ({thread_sql.MESSAGE_STORE_SQL})
+    WHERE user_id NOT IN (SELECT account_id FROM brand_accounts WHERE channel = 'thread' AND account_id IS NOT NULL)
+    UNION ALL
+    SELECT 'wall', from_user_id, CAST(posted_at AS DATE), message FROM wall_posts
+    WHERE post_id IN (SELECT post_id FROM ({wall_sql.WALL_CUSTOMER_POSTS_SQL}))
+      AND from_user_id NOT IN (SELECT CAST(account_id AS VARCHAR) FROM brand_accounts WHERE channel = 'wall')),
+said AS (SELECT DISTINCT channel, customer, day, unnest(regexp_split_to_array(lower(text), '[ \\t\\r\\n]+')) AS word
+         FROM messages WHERE customer IS NOT NULL AND day IS NOT NULL),
+daily AS (SELECT channel, day, word, count(*) AS n_customers FROM said WHERE word <> '' AND word NOT LIKE '@%' GROUP BY ALL),
+usual AS (
+    SELECT *, coalesce(sum(n_customers) OVER (PARTITION BY channel, word ORDER BY day
+        RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 28.0 AS expected FROM daily)
+SELECT channel, day, word, n_customers, CAST(expected AS DOUBLE) AS expected,
+       (n_customers - expected) / sqrt(expected + 1) AS score
+FROM usual WHERE day BETWEEN DATE '2023-12-29' AND DATE '2024-03-14' AND (n_customers - expected) / sqrt(expected + 1) >= 3
+"""

@@ -31,6 +31,7 @@ CASES = [
     (summary_jobs.open_queue_hourly, summary_sql.OPEN_QUEUE_HOURLY_SQL),
     (summary_jobs.answer_curve, summary_sql.ANSWER_CURVE_SQL),
     (summary_jobs.customer_cases, summary_sql.CUSTOMER_CASES_SQL),
+    (summary_jobs.word_surges, summary_sql.WORD_SURGES_SQL),
 ]
 
 
