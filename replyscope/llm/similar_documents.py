@@ -274,6 +274,21 @@ def _crowd_links(rows: DataFrame, full: DataFrame) -> DataFrame:
     return met.repartition("region").sortWithinPartitions("region").mapInArrow(run, "a long, b long")
 
 
+def _paired_blocks(rows: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Regions too large for one task, as smaller ones ``(region, node)`` in which any two of their sets still meet.
+
+    The sets are dealt into blocks, and every two blocks make a region. Those with sets of one group only are left out.
+    """
+    twice = F.greatest(F.sqrt(F.col("n") * F.col("total") / REGION_LIMIT), F.col("total") / REGION_SHINGLES) * 2
+    blocks = F.greatest(F.ceil(twice), F.lit(2)).cast("int")
+    own = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("block != other")
+    region = F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other"))
+    met = materialize(met.select(region.alias("region"), "node").join(grouped.select("node", "group"), "node"))
+    mixed = materialize(met.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high"))
+    return met.join(mixed, "region", "left_semi").select("region", "node")
+
+
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -297,11 +312,11 @@ def _remaining_links(regions: DataFrame, classes: DataFrame, sets: DataFrame, gr
             .groupBy("region")
             .agg(
                 F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                F.min("node").alias("first"), F.sum("n_shingles").cast("double").alias("total"),
+                F.sum("n_shingles").cast("double").alias("total"),
             )
             .filter("low != high")
             .withColumn("fits", (F.col("n") * F.col("total") <= REGION_LIMIT) & (F.col("total") <= REGION_SHINGLES))
-            .select("region", "n", "first", "fits")
+            .select("region", "n", "total", "fits")
         )
         rows = materialize(regions.select("region", "node").join(materialize(mixed), "region"))
         small = rows.filter(F.col("n") <= PAIR_LIMIT).join(grouped, "node").groupBy("region").agg(
@@ -315,8 +330,7 @@ def _remaining_links(regions: DataFrame, classes: DataFrame, sets: DataFrame, gr
         if crowded.isEmpty():
             break
     else:
-        # Sets that still crowd are nearly equal: one of each region is compared with all others.
-        pairs.append(rows.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")))
+        crowds.append(_paired_blocks(rows, grouped))
     pairs, crowds = _distinct_pairs(reduce(DataFrame.union, pairs)), reduce(DataFrame.union, crowds)
     full = _whole_sets(_ends(pairs).union(crowds.select("node")), classes, sets)
     return materialize(_confirmed(pairs, full).union(_crowd_links(crowds, full)))

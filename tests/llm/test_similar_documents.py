@@ -74,6 +74,15 @@ def test_crowds_are_compared_whole(spark, documents, monkeypatch):
     assert got == brute(rows)
 
 
+def test_crowds_larger_than_a_task_lose_no_link(spark, documents, monkeypatch):
+    monkeypatch.setattr(similar_documents, "REGION_LIMIT", 15 * 15 * 110)
+    monkeypatch.setattr(similar_documents, "DEPTHS", similar_documents.DEPTHS[:1])
+    monkeypatch.setattr(similar_documents, "FIRST_ORDERS", 0)
+    rows = list(enumerate(near_copies(random.Random(9), 3, 120)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(documents(rows)).collect()}
+    assert got == brute(rows)
+
+
 def test_rows_without_id_and_repeated_rows(spark, documents):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(None, text), (8, text + " more"), (8, text + " more"), (3, "more " + text), (None, "alone"), (None, None)]
