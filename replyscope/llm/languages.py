@@ -21,12 +21,8 @@ from replyscope.llm.words import text_slices
 from replyscope.sources.tables import read_table
 
 UNKNOWN = "und"
-# Bounds of what is learned for each language: about so many labelled documents, and words.
-# A language with fewer documents is learned from all of them.
-TRAINING_DOCUMENTS = 20_000
+# The most frequent words kept of each language.
 WORDS_PER_LANGUAGE = 20_000
-# Documents of each language that tell how many of its words are usually known.
-COMPARED_DOCUMENTS = 1_000
 LONGEST_GRAM = 5
 # Words a task remembers; when full, the memory starts afresh.
 REMEMBERED = 250_000
@@ -202,9 +198,9 @@ def sample_languages(labelled: DataFrame, documents: int) -> DataFrame:
 
 
 def learn_languages(
-    labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words_per_language: int = WORDS_PER_LANGUAGE
+    labelled: DataFrame, documents: int | None = None, words_per_language: int = WORDS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of about ``documents`` rows of each language at most."""
+    """Learn from the ``text`` and ``lang`` of all rows, or of about ``documents`` rows of each language if given."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +214,8 @@ def learn_languages(
                     ["lang", "word", "n"],
                 )
 
-    counts = sample_languages(labelled, documents).select("lang", "text").mapInArrow(count, "lang string, word string, n long")
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL") if documents is None else sample_languages(labelled, documents)
+    counts = rows.select("lang", "text").mapInArrow(count, "lang string, word string, n long")
     counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     top = counts.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= words_per_language)
@@ -252,9 +249,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, count_words: bool
     return docs.mapInArrow(run, schema)
 
 
-def usual_known_shares(labelled: DataFrame, model: LanguageModel, documents: int = COMPARED_DOCUMENTS) -> dict[str, float]:
-    """For each language, the median share of known words in labelled documents that the model did not learn from."""
-    found = identify_languages(sample_languages(labelled, documents), model, count_words=True)
+def usual_known_shares(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """For each language, the median share of known words in all labelled documents; the model should not have learned from them."""
+    rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    found = identify_languages(rows, model, count_words=True)
     share = F.col("lang_known") / F.col("lang_words")
     right = found.filter("lang = lang_pred AND lang_words > 0")
     return dict(right.groupBy("lang").agg(F.percentile_approx(share, 0.5)).collect())

@@ -7,7 +7,14 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from replyscope.llm.languages import held_out, identify_languages, learn_languages, letter_words, sample_languages
+from replyscope.llm.languages import (
+    held_out,
+    identify_languages,
+    learn_languages,
+    letter_words,
+    sample_languages,
+    usual_known_shares,
+)
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta", "ru"], "bb": ["sch", "ung", "ei", "ost", "ber"], "cc": ["ção", "ñe", "ué", "io", "ra"]}
 
@@ -55,6 +62,17 @@ def test_rare_languages_are_learned_beside_frequent_ones(spark):
     assert learn_languages(labelled, documents=100).languages == ["xx", "yy"]
 
 
+def test_all_labelled_documents_count(spark):
+    # Made up: all but the first 21,000 documents have words of their own.
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "'xx' AS lang", "if(id < 21000, 'tomato', concat('tomato ', repeat('k', int(id % 9 + 1)))) AS text")
+    model = learn_languages(rows)
+    assert sum(model.words.rows[w] >= 0 for w in ["tomato", *["k" * n for n in range(1, 10)]]) == 10
+    counts = learn_languages(rows.filter("doc_id < 5000"))
+    half = rows.select("doc_id", "lang", F.when(F.col("doc_id") % 1000 < 501, "tomato").otherwise("tomato unseen").alias("text"))
+    assert usual_known_shares(half, counts) == {"xx": 1.0}
+    assert usual_known_shares(half.filter("doc_id % 1000 > 2"), counts) == {"xx": 0.5}
+
+
 def test_numerals_are_no_letters():
     assert letter_words("½ ² ① Ⅷ 12 ٣ _ -") == []
     assert letter_words("a½b élan Ⅷ 中文") == ["a", "b", "élan", "中文"]
