@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -46,6 +47,19 @@ def test_equals_comparing_all_pairs(spark, least):
     assert _found(spark, asked, known, least) == _all_pairs(asked, known, least)
 
 
+def test_many_sets_of_few_words_are_compared_in_time(spark):
+    """Made-up texts of 60 words: nearly every two of them share one of their rarest words."""
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(60)]
+    made_up = lambda: " ".join(rng.sample(vocabulary, 10))
+    asked, known = [(i, made_up()) for i in range(8000)], [(i, made_up()) for i in range(10_000, 18_000)]
+    start = time.monotonic()
+    found = _found(spark, asked, known, 0.5)
+    assert time.monotonic() - start < 60
+    some = asked[:40]
+    assert {i: found[i] for i, _ in some if i in found} == _all_pairs(some, known, 0.5)
+
+
 def test_draft_is_the_first_reply_of_the_match(spark):
     unanswered = spark.createDataFrame([("7", "no signal today"), ("8", "hello")], "post_id string, post_text string")
     answered = spark.createDataFrame(
