@@ -1,15 +1,19 @@
-"""Toxicity of texts from a small convolutional network, trained here in numpy.
+"""Toxicity of texts from a small convolutional network, trained here on all labelled texts.
 
 Words and their first letters are hashed into an embedding table. Filters over one, two and
 three neighbouring words slide along the text, each keeps its strongest response, and a
 logistic layer reads those. The bar for calling a text toxic is set for each language, and
 scores are shifted so that ``THRESHOLD`` is the bar in every language. The language is guessed
 from the same hashed words.
+
+Training runs in rounds. In each, every task improves the network on its own documents, and the
+tasks' networks are averaged. The bars come from counts over all documents kept for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,11 +23,12 @@ from pyspark.sql import functions as F
 
 from replyscope.llm.languages import held_out
 from replyscope.llm.words import BYTE_BASE, LOWER_ASCII, byte_class, find_words, span_hashes, text_slices
+from replyscope.session import materialize
 from replyscope.sources.tables import read_table
 
 THRESHOLD = 0.3
-# Labelled documents learned from, for each label.
-TRAINING_DOCUMENTS = 4000
+# Labelled documents that one task learns from.
+TASK_DOCUMENTS = 8000
 BUCKETS = 1 << 16
 PREFIX_BYTES = 4
 DIMENSIONS = 8
@@ -32,6 +37,8 @@ FILTERS = 8
 STEPS = 250
 BATCH_DOCUMENTS = 100
 RATE = 0.02
+ROUNDS = 4  # of averaging, if there are several tasks
+LOGIT_STEP = 1 / 64  # log odds are counted in steps of this size to find the bars
 
 LETTERS_AND_DIGITS = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
@@ -102,47 +109,69 @@ def _segments(first: np.ndarray, full: np.ndarray) -> np.ndarray:
     return np.stack([first[full], ends], axis=1).ravel()[:-1]
 
 
-def _word_evidence(whole: np.ndarray, head: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How surely each bucket is more common in toxic texts: log odds over their standard error."""
+def _hashed_lots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_hashed_words``, which needs many bytes for each byte of text and so goes by small lots."""
+    lots = [_hashed_words(texts[low : low + BATCH_DOCUMENTS]) for low in range(0, max(1, len(texts)), BATCH_DOCUMENTS)]
+    whole, head = (np.concatenate([lot[i] for lot in lots]) for i in (0, 1))
+    return whole, head, np.cumsum(np.concatenate([[0], *[np.diff(lot[2]) for lot in lots]])).astype(np.int64)
+
+
+def _seen_in(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean and how many toxic texts each bucket is."""
     seen = np.zeros((2, 2 * BUCKETS))
+    whole, head, first = _hashed_lots(texts)
     for label, low, high in zip(toxic.astype(int), first[:-1], first[1:]):
         for buckets in (whole, head):
             seen[label, np.unique(buckets[low:high])] += 1
+    return seen
+
+
+def _word_evidence(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How surely each bucket is more common in toxic texts: log odds over their standard error."""
     rest, bad = seen + 0.5
-    odds = np.log(bad / (toxic.sum() + 1)) - np.log(rest / ((~toxic).sum() + 1))
+    odds = np.log(bad / (sizes[1] + 1)) - np.log(rest / (sizes[0] + 1))
     return odds / np.sqrt(1 / bad + 1 / rest)
 
 
-def train_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit the network by gradient descent with per-weight rates; only the strongest responses learn."""
+def _new_weights(seen: np.ndarray, sizes: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
+    """The network before training, and with ``past `` before each name how much that weight has moved."""
     rng = np.random.default_rng(seed)
-    # Hashing needs many bytes for each byte of text, so it goes by small lots.
-    lots = [_hashed_words(texts[low : low + BATCH_DOCUMENTS]) for low in range(0, max(1, len(texts)), BATCH_DOCUMENTS)]
-    whole, head = (np.concatenate([lot[i] for lot in lots]) for i in (0, 1))
-    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(lot[2]) for lot in lots]))]).astype(np.int64)
     count = FILTERS * len(WIDTHS)
-    model = ToxicityModel(
-        rng.normal(0, 0.1, (2 * BUCKETS, DIMENSIONS)).astype(np.float32),
-        [rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
-        np.zeros(count, np.float32), rng.normal(0, 0.3, count).astype(np.float32), -1.0,
-    )
+    weights = {"embedding": rng.normal(0, 0.1, (2 * BUCKETS, DIMENSIONS))}
+    weights |= {f"filter {i}": rng.normal(0, 0.3, (w, DIMENSIONS, FILTERS)) for i, w in enumerate(WIDTHS)}
+    weights |= {"filter bias": np.zeros(count), "output": np.abs(rng.normal(0, 0.3, count)), "bias": np.array([-1.0])}
     # The first dimension starts as what word counts say, so that strong words reach the peaks at once.
-    model.embedding[:, 0] = np.maximum(_word_evidence(whole, head, first, toxic), 0) / 4
-    model.embedding[0] = 0
-    for w in model.filters:
-        w[:, 0] = np.abs(w[:, 0])
-    model.output[:] = np.abs(model.output)
-    weights = {"embedding": model.embedding, "bias": model.filter_bias, "output": model.output}
-    weights |= {str(i): w for i, w in enumerate(model.filters)}
-    past = {k: np.full(v.shape, 1e-4, np.float32) for k, v in weights.items()}
-    past_bias = 1e-4
+    weights["embedding"][:, 0] = np.maximum(_word_evidence(seen, sizes), 0) / 4
+    weights["embedding"][0] = 0
+    for i in range(len(WIDTHS)):
+        weights[f"filter {i}"][:, 0] = np.abs(weights[f"filter {i}"][:, 0])
+    weights |= {f"past {name}": np.full(w.shape, 1e-4) for name, w in weights.items()}
+    return {name: w.astype(np.float32) for name, w in weights.items()}
+
+
+def _network(weights: dict[str, np.ndarray]) -> ToxicityModel:
+    filters = [weights[f"filter {i}"] for i in range(len(WIDTHS))]
+    return ToxicityModel(weights["embedding"], filters, weights["filter bias"], weights["output"], float(weights["bias"][0]))
+
+
+def train_network(
+    weights: dict[str, np.ndarray], texts: pa.Array, toxic: np.ndarray, weigh: np.ndarray, passes: int, seed: int
+) -> dict[str, np.ndarray]:
+    """Improve the weights by gradient descent with per-weight rates; only the strongest responses learn.
+
+    ``weigh`` says how much an error counts for a clean and for a toxic text.
+    """
+    rng = np.random.default_rng(seed)
+    whole, head, first = _hashed_lots(texts)
+    weights = {name: w.copy() for name, w in weights.items()}
+    model = _network(weights)
 
     def step(name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        past[name][rows] += gradient**2
-        weights[name][rows] -= RATE * gradient / np.sqrt(past[name][rows])
+        weights[f"past {name}"][rows] += gradient**2
+        weights[name][rows] -= RATE * gradient / np.sqrt(weights[f"past {name}"][rows])
 
     full = np.flatnonzero(np.diff(first) > max(WIDTHS) - 1)
-    for _ in range(-(-STEPS * BATCH_DOCUMENTS // max(1, len(full)))):
+    for _ in range(passes):
         for part in np.array_split(rng.permutation(full), max(1, len(full) // BATCH_DOCUMENTS)):
             if not len(part):
                 continue
@@ -157,12 +186,11 @@ def train_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> Toxicity
             places = np.where(responses == peaks[owner], np.arange(len(responses))[:, None], 0)
             where = np.maximum.reduceat(places, bounds)[::2]
             active = np.maximum(peaks, 0)
-            error = 1 / (1 + np.exp(-np.clip(active @ model.output + model.bias, -30, 30))) - toxic[part]
-            error = (error / len(part)).astype(np.float32)
+            error = 1 / (1 + np.exp(-np.clip(active @ model.output + weights["bias"], -30, 30))) - toxic[part]
+            error = (error * weigh[toxic[part].astype(int)] / len(part)).astype(np.float32)
             down = error[:, None] * model.output * (peaks > 0)
             step("output", active.T @ error)
-            past_bias += error.sum() ** 2
-            model.bias -= RATE * error.sum() / np.sqrt(past_bias)
+            step("bias", error.sum(keepdims=True))
             touched, changes = [], []
             for i, w in enumerate(model.filters):
                 own = slice(i * FILTERS, (i + 1) * FILTERS)
@@ -174,75 +202,125 @@ def train_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> Toxicity
                     for buckets in (whole, head):
                         touched.append(buckets[at[spot.ravel()]])
                         changes.append(change)
-                step(str(i), gradient)
-            step("bias", down.sum(axis=0))
+                step(f"filter {i}", gradient)
+            step("filter bias", down.sum(axis=0))
             rows, inverse = np.unique(np.concatenate(touched), return_inverse=True)
             total = np.zeros((len(rows), DIMENSIONS), np.float32)
             np.add.at(total, inverse, np.concatenate(changes))
             total[rows == 0] = 0
             step("embedding", total, rows)
-    return model
+    return weights
+
+
+def _summed(rows: DataFrame, work: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The sums of the arrays that ``work`` gives for each partition, added up on the executors; {} without rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if batches:
+            found = work(pa.Table.from_batches(batches).combine_chunks())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)], pa.binary())], ["found"])
 
+    def add(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return {name: a[name] + b[name] for name in a} if a and b else a or b
 
-def calibrate(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray, langs: list[str | None], toxic_share: float) -> None:
+    found = rows.mapInArrow(run, "found binary").rdd.map(lambda row: pickle.loads(bytes(row.found)))
+    return found.treeAggregate({}, add, add)
+
+
+def _column(rows: pa.Table, name: str) -> pa.Array:
+    column = rows.column(name)
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
+def calibrate(model: ToxicityModel, kept: DataFrame, toxic_share: float) -> None:
     """Learn to tell the languages apart, and shift each one's scores so that its best bar is THRESHOLD.
 
-    ``texts`` were not trained on; ``toxic_share`` is the share of toxic texts among all, which
-    weighs the two labels' errors. A language with few examples of a label keeps the common bar.
+    ``kept`` are labelled documents that were not trained on; ``toxic_share`` is the share of toxic texts
+    among all, which weighs the two labels' errors. A language with few examples of a label keeps the common bar.
     """
-    names = sorted({lang for lang in langs if lang is not None})
-    counts = np.full((2 * BUCKETS, max(1, len(names))), 0.1)
-    parts = [slice(low, low + BATCH_DOCUMENTS) for low in range(0, len(texts), BATCH_DOCUMENTS)]
-    for part in parts:
-        whole, _, first = _hashed_words(texts[part])
-        for i, name in enumerate(names):
-            own = np.repeat([lang == name for lang in langs[part]], np.diff(first))
-            np.add.at(counts[:, i], whole[own], 1)
+    names = sorted(row.lang for row in kept.filter("lang IS NOT NULL").select("lang").distinct().collect())
+
+    def count_words(rows: pa.Table) -> dict[str, np.ndarray]:
+        counts = np.zeros((2 * BUCKETS, max(1, len(names))))
+        whole, _, first = _hashed_lots(_column(rows, "text"))
+        langs = np.array([names.index(lang) if lang is not None else -1 for lang in rows.column("lang").to_pylist()])
+        own = np.repeat(langs, np.diff(first))
+        np.add.at(counts, (whole[own >= 0], own[own >= 0]), 1)
+        return {"counts": counts}
+
+    counts = _summed(kept, count_words).get("counts", np.zeros((2 * BUCKETS, max(1, len(names))))) + 0.1
     model.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
     model.language_words[0] = 0
-    hashed = (_hashed_words(texts[part]) for part in parts)
-    both = [(model.logits(whole, head, first), model.languages(whole, first)) for whole, head, first in hashed]
-    logits, guessed = (np.concatenate(found) for found in zip(*both))
+    shared = kept.sparkSession.sparkContext.broadcast(model)
+    bins = int(64 / LOGIT_STEP)
+
+    def count_logits(rows: pa.Table) -> dict[str, np.ndarray]:
+        """How many clean and toxic texts of each guessed language have log odds in each step."""
+        whole, head, first = _hashed_lots(_column(rows, "text"))
+        at = np.clip((shared.value.logits(whole, head, first) + 32) / LOGIT_STEP, 0, bins - 1).astype(int)
+        found = np.zeros((counts.shape[1], 2, bins))
+        np.add.at(found, (shared.value.languages(whole, first), np.asarray(_column(rows, "toxic")), at), 1)
+        return {"found": found}
+
+    found = _summed(kept, count_logits).get("found", np.zeros((counts.shape[1], 2, bins)))
 
-    def bar(rows: np.ndarray) -> float:
+    def bar(clean: np.ndarray, bad: np.ndarray) -> float:
         """The middle of the widest range of log odds with the fewest weighted errors."""
-        order = np.argsort(logits[rows])
-        values, bad = logits[rows][order], toxic[rows][order]
-        missed = np.append(0, np.cumsum(bad)) * toxic_share / max(1, bad.sum())
-        raised = (np.append(0, np.cumsum(~bad))[-1] - np.append(0, np.cumsum(~bad))) * (1 - toxic_share) / max(1, (~bad).sum())
+        used = np.flatnonzero(clean + bad)
+        values = (used + 0.5) * LOGIT_STEP - 32
+        missed = np.append(0, np.cumsum(bad[used])) * toxic_share / max(1, bad.sum())
+        raised = (clean.sum() - np.append(0, np.cumsum(clean[used]))) * (1 - toxic_share) / max(1, clean.sum())
         edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
         gaps = np.where(missed + raised <= (missed + raised).min() + 1e-12, np.diff(edges), -1)
         best = int(gaps.argmax())
         return float(edges[best] + edges[best + 1]) / 2
 
     at = np.log(THRESHOLD / (1 - THRESHOLD))
-    enough = lambda rows: min(toxic[rows].sum(), (~toxic[rows]).sum()) >= 20
-    everything = np.arange(len(toxic))
-    common = at - bar(everything) if enough(everything) else 0.0
-    own = [np.flatnonzero(guessed == i) for i in range(model.language_words.shape[1])]
-    model.language_shift = np.array([at - bar(rows) if enough(rows) else common for rows in own])
+    enough = lambda both: both.sum(axis=1).min() >= 20
+    everything = found.sum(axis=0)
+    common = at - bar(*everything) if enough(everything) else 0.0
+    model.language_shift = np.array([at - bar(*own) if enough(own) else common for own in found])
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from at most ``per_label`` labelled documents of each label, a quarter of them for the bars.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from all labelled documents, a quarter of them for the bars.
 
     Labels other than 0 and 1 are ignored. Without labelled documents every score is the same.
     """
     known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chosen = [
-        known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)
-    ]
-    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    # Both samples together have at most 2 * per_label rows.
-    sample = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.orderBy("doc_id").toArrow().combine_chunks()
-    texts, toxic = rows.column("text").combine_chunks(), np.asarray(rows.column("toxic")) == 1
-    test = np.arange(len(toxic)) % 4 == 3
-    model = train_network(texts.filter(pa.array(~test)), toxic[~test])
-    if test.any():
-        langs = [lang for lang, use in zip(rows.column("lang").to_pylist(), test) if use]
-        share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-        calibrate(model, texts.filter(pa.array(test)), toxic[test], langs, min(max(share, 0.01), 0.99))
+    labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id")
+    labelled = labelled.withColumn("kept", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3)
+    counts = {(r.kept, r.toxic): r["count"] for r in labelled.groupBy("kept", "toxic").count().collect()}
+    sizes = np.array([counts.get((False, label), 0) for label in (0, 1)])
+    tasks = -(-int(sizes.sum()) // TASK_DOCUMENTS) or 1
+    # Dealt out once and stored as dealt, since every round reads them. Each task's network is as large as thousands of
+    # texts, so there must not be more tasks than that.
+    labelled = materialize(labelled.repartition(4 * tasks, F.xxhash64("doc_id", F.lit(1))).coalesce(tasks))
+    trained, kept = labelled.filter("NOT kept"), labelled.filter("kept")
+
+    def examples(rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
+        rows = rows.sort_by("doc_id")  # the same network in every run
+        return _column(rows, "text"), np.asarray(_column(rows, "toxic")) == 1
+
+    seen = _summed(trained, lambda rows: {"seen": _seen_in(*examples(rows))}).get("seen", np.zeros((2, 2 * BUCKETS)))
+    weights = _new_weights(seen, sizes)
+    weigh = sizes.sum() / np.maximum(1, 2 * sizes)
+    rounds = ROUNDS if tasks > 1 else 1
+    passes = -(-STEPS * BATCH_DOCUMENTS // max(1, rounds * int(sizes.sum()) // tasks))
+    for turn in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+        def improve(rows: pa.Table) -> dict[str, np.ndarray]:
+            found = train_network(shared.value, *examples(rows), weigh, passes, turn)
+            return {name: w * len(rows) for name, w in found.items()} | {"rows": np.array([len(rows)])}
+
+        found = _summed(trained, improve)
+        shared.destroy()
+        weights = {name: (found[name] / found["rows"]).astype(np.float32) for name in weights} if found else weights
+    model = _network(weights)
+    toxic = sum(n for (_, label), n in counts.items() if label == 1)
+    calibrate(model, kept, min(max(toxic / max(1, sum(counts.values())), 0.01), 0.99))
     return model
 
 

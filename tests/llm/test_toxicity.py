@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from replyscope.llm import toxicity
 from replyscope.llm.languages import held_out
 from replyscope.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 
@@ -37,6 +38,20 @@ def test_held_out_texts_are_told_apart(spark):
     assert all(got[i].score < THRESHOLD for i in (-1, None, -2))
 
 
+def test_all_labelled_texts_count_however_many_tasks_learn(spark, monkeypatch):
+    """An insult that only a few of very many texts hold is learned, too."""
+    monkeypatch.setattr(toxicity, "TASK_DOCUMENTS", 700)
+    rows = made_up_rows(3000)
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    learned = []
+    monkeypatch.setattr(toxicity, "_new_weights", lambda seen, sizes, make=toxicity._new_weights: learned.append(sizes) or make(seen, sizes))
+    model = learn_toxicity(docs, labels.filter(~held_out()))
+    assert 0.5 * len(rows) < learned[0].sum() < 0.62 * len(rows)  # three quarters of three quarters
+    got = {r.doc_id: r.score >= THRESHOLD for r in score_toxicity(docs, model).filter(held_out()).collect()}
+    assert sum(got[r[0]] == r[3] for r in rows if r[0] in got) >= 0.95 * len(got)
+
+
 def test_no_labels_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "aa")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
