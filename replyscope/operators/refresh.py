@@ -26,7 +26,7 @@ from replyscope.operators import roles as role_ops
 from replyscope.operators import store as store_ops
 from replyscope.operators import threads as thread_ops
 from replyscope.operators.interactions import to_interactions
-from replyscope.session import materialize
+from replyscope.session import materialize, stored
 from replyscope.sources.export import export_seeds
 from replyscope.sources.sinks import read_latest, write_version
 
@@ -134,10 +134,10 @@ def refresh_threads(
     """
     messages = state.store.drop("conversation", "unanswered")
     if full:
-        return build_state(materialize(store_ops.upsert_messages(messages, batch)), export, tombstones, rules)
+        return build_state(stored(store_ops.upsert_messages(messages, batch)), export, tombstones, rules)
     touched = touched_conversations(state.store, batch)
     old = state.store.join(touched, "conversation", "left_semi").select(messages.columns)
-    fresh = build_state(materialize(store_ops.upsert_messages(old, batch)), export, tombstones, rules)
+    fresh = build_state(stored(store_ops.upsert_messages(old, batch)), export, tombstones, rules)
 
     def replaced(name: str) -> DataFrame:
         return getattr(state, name).join(touched, "conversation", "left_anti").unionByName(getattr(fresh, name))
