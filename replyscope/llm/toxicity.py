@@ -6,8 +6,8 @@ logistic layer reads those. The bar for calling a text toxic is set for each lan
 scores are shifted so that ``THRESHOLD`` is the bar in every language. The language is guessed
 from the same hashed words.
 
-Training runs in rounds. In each, every task improves the network on its own documents, and the
-tasks' networks are averaged. The bars come from counts over all documents kept for them.
+Training runs in rounds. In each, every task improves the network on its own documents, lot by lot,
+and the tasks' changes are averaged. The bars come from counts over all documents kept for them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,14 @@ from replyscope.session import materialize
 from replyscope.sources.tables import read_table
 
 THRESHOLD = 0.3
-# Labelled documents that one task learns from.
+# Labelled documents that a task holds at once.
 TASK_DOCUMENTS = 8000
+# Lots that are worth a task of their own: a network's changes take as much room as hundreds of texts.
+TASK_LOTS = 2
+# Most tasks that learn side by side. Each sends a network's changes, so their volume doesn't grow with the documents.
+TASKS = 64
+# Up to so many labels go to every executor (about 100 MB); the texts then stay where they are read.
+SENT_LABELS = 5_000_000
 BUCKETS = 1 << 16
 PREFIX_BYTES = 4
 DIMENSIONS = 8
@@ -116,6 +123,22 @@ def _hashed_lots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, head, np.cumsum(np.concatenate([[0], *[np.diff(lot[2]) for lot in lots]])).astype(np.int64)
 
 
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in lots of ``TASK_DOCUMENTS``."""
+    held, count = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            part = batch.slice(0, TASK_DOCUMENTS - count)
+            batch = batch.slice(part.num_rows)
+            held.append(part)
+            count += part.num_rows
+            if count == TASK_DOCUMENTS:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _seen_in(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """In how many clean and how many toxic texts each bucket is."""
     seen = np.zeros((2, 2 * BUCKETS))
@@ -212,20 +235,25 @@ def train_network(
     return weights
 
 
-def _summed(rows: DataFrame, work: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    """The sums of the arrays that ``work`` gives for each partition, added up on the executors; {} without rows."""
+def _added(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: a[name] + b[name] for name in a} if a and b else a or b
+
+
+def _summed(rows: DataFrame, work: Callable[[Iterator[pa.Table]], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The sums of the arrays that ``work`` gives for each partition's lots, added up on the executors; {} without rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [batch for batch in batches if batch.num_rows]
-        if batches:
-            found = work(pa.Table.from_batches(batches).combine_chunks())
+        found = work(_lots(batches))
+        if found:
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(found)], pa.binary())], ["found"])
 
-    def add(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        return {name: a[name] + b[name] for name in a} if a and b else a or b
-
     found = rows.mapInArrow(run, "found binary").rdd.map(lambda row: pickle.loads(bytes(row.found)))
-    return found.treeAggregate({}, add, add)
+    return found.treeAggregate({}, _added, _added)
+
+
+def _counted(rows: DataFrame, count: Callable[[pa.Table], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The sums of the arrays that ``count`` gives for each lot."""
+    return _summed(rows, lambda lots: reduce(_added, map(count, lots), {}))
 
 
 def _column(rows: pa.Table, name: str) -> pa.Array:
@@ -249,7 +277,7 @@ def calibrate(model: ToxicityModel, kept: DataFrame, toxic_share: float) -> None
         np.add.at(counts, (whole[own >= 0], own[own >= 0]), 1)
         return {"counts": counts}
 
-    counts = _summed(kept, count_words).get("counts", np.zeros((2 * BUCKETS, max(1, len(names))))) + 0.1
+    counts = _counted(kept, count_words).get("counts", np.zeros((2 * BUCKETS, max(1, len(names))))) + 0.1
     model.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
     model.language_words[0] = 0
     shared = kept.sparkSession.sparkContext.broadcast(model)
@@ -263,7 +291,7 @@ def calibrate(model: ToxicityModel, kept: DataFrame, toxic_share: float) -> None
         np.add.at(found, (shared.value.languages(whole, first), np.asarray(_column(rows, "toxic")), at), 1)
         return {"found": found}
 
-    found = _summed(kept, count_logits).get("found", np.zeros((counts.shape[1], 2, bins)))
+    found = _counted(kept, count_logits).get("found", np.zeros((counts.shape[1], 2, bins)))
 
     def bar(clean: np.ndarray, bad: np.ndarray) -> float:
         """The middle of the widest range of log odds with the fewest weighted errors."""
@@ -289,21 +317,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Labels other than 0 and 1 are ignored. Without labelled documents every score is the same.
     """
     known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    if known.count() <= SENT_LABELS:
+        known = F.broadcast(known)
     labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id")
     labelled = labelled.withColumn("kept", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3)
     counts = {(r.kept, r.toxic): r["count"] for r in labelled.groupBy("kept", "toxic").count().collect()}
     sizes = np.array([counts.get((False, label), 0) for label in (0, 1)])
-    tasks = -(-int(sizes.sum()) // TASK_DOCUMENTS) or 1
-    # Dealt out once and stored as dealt, since every round reads them. Each task's network is as large as thousands of
-    # texts, so there must not be more tasks than that.
-    labelled = materialize(labelled.repartition(4 * tasks, F.xxhash64("doc_id", F.lit(1))).coalesce(tasks))
+    tasks = min(TASKS, -(-int(sizes.sum()) // (TASK_LOTS * TASK_DOCUMENTS)) or 1)
+    # Dealt out once and stored as dealt, since every round reads them. The order makes the same lots in every run.
+    dealt = labelled.repartition(4 * tasks, F.xxhash64("doc_id", F.lit(1))).coalesce(tasks)
+    labelled = materialize(dealt.sortWithinPartitions(F.xxhash64("doc_id", F.lit(2))))
     trained, kept = labelled.filter("NOT kept"), labelled.filter("kept")
 
     def examples(rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
         rows = rows.sort_by("doc_id")  # the same network in every run
         return _column(rows, "text"), np.asarray(_column(rows, "toxic")) == 1
 
-    seen = _summed(trained, lambda rows: {"seen": _seen_in(*examples(rows))}).get("seen", np.zeros((2, 2 * BUCKETS)))
+    seen = _counted(trained, lambda rows: {"seen": _seen_in(*examples(rows))}).get("seen", np.zeros((2, 2 * BUCKETS)))
     weights = _new_weights(seen, sizes)
     weigh = sizes.sum() / np.maximum(1, 2 * sizes)
     rounds = ROUNDS if tasks > 1 else 1
@@ -311,13 +341,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     for turn in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-        def improve(rows: pa.Table) -> dict[str, np.ndarray]:
-            found = train_network(shared.value, *examples(rows), weigh, passes, turn)
-            return {name: w * len(rows) for name, w in found.items()} | {"rows": np.array([len(rows)])}
+        def improve(lots: Iterator[pa.Table]) -> dict[str, np.ndarray]:
+            """How the task's documents change the weights: mostly not at all, which takes little room."""
+            found, count = shared.value, 0
+            for rows in lots:
+                found = train_network(found, *examples(rows), weigh, passes, turn)
+                count += len(rows)
+            changes = {name: (w - shared.value[name]) * count for name, w in found.items()}
+            return changes | {"rows": np.array([count])} if count else {}
 
         found = _summed(trained, improve)
         shared.destroy()
-        weights = {name: (found[name] / found["rows"]).astype(np.float32) for name in weights} if found else weights
+        weights = {name: (w + found[name] / found["rows"]).astype(np.float32) for name, w in weights.items()} if found else weights
     model = _network(weights)
     toxic = sum(n for (_, label), n in counts.items() if label == 1)
     calibrate(model, kept, min(max(toxic / max(1, sum(counts.values())), 0.01), 0.99))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from replyscope.llm import toxicity
 from replyscope.llm.languages import held_out
 from replyscope.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
@@ -58,3 +60,33 @@ def test_no_labels_and_empty_tables(spark):
     model = learn_toxicity(docs, labels)
     assert score_toxicity(docs, model).count() == 1
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_what_tasks_send_does_not_grow_with_the_texts(spark, monkeypatch):
+    """However many texts there are, only so many tasks learn, each from lot after lot of them."""
+    monkeypatch.setattr(toxicity, "TASK_DOCUMENTS", 200)
+    monkeypatch.setattr(toxicity, "TASKS", 2)
+    rows = made_up_rows(3000)
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    sent, trained = [], []
+
+    def summed(rows, work, real=toxicity._summed):
+        sent.append(rows.rdd.getNumPartitions())
+        found = real(rows, work)
+        trained.extend(found["rows"] if "rows" in found else [])
+        return found
+
+    monkeypatch.setattr(toxicity, "_summed", summed)
+    model = learn_toxicity(docs, labels.filter(~held_out()))
+    assert max(sent) == 2
+    assert len(set(trained)) == 1 and 0.5 * len(rows) < trained[0] < 0.62 * len(rows)  # every text in every round
+    got = {r.doc_id: r.score >= THRESHOLD for r in score_toxicity(docs, model).filter(held_out()).collect()}
+    assert sum(got[r[0]] == r[3] for r in rows if r[0] in got) >= 0.95 * len(got)
+
+
+def test_lots_hold_every_row_once():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(low, low + size))}) for low, size in ((0, 5), (5, 0), (5, 20_000), (20_005, 3))]
+    lots = list(toxicity._lots(iter(batches)))
+    assert [len(lot) for lot in lots] == [8000, 8000, 4008]
+    assert [n for lot in lots for n in lot.column("n").to_pylist()] == list(range(20_008))
