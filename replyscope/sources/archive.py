@@ -170,8 +170,8 @@ def read_message_arrays(spark: SparkSession, path: str) -> DataFrame:
     Large files are split between tasks. A file that is not one complete array stops the read,
     as does a record with a value of the wrong type: a report without its messages would be wrong unnoticed.
     """
-    (records,) = all_values(read_array_objects(spark, path))
-    return records.select(F.from_json("record", SAVED_MESSAGE, {"mode": "FAILFAST"}).alias("m")).select("m.*")
+    (records,) = all_values(read_array_objects(spark, path, lambda text: F.from_json(text, SAVED_MESSAGE, {"mode": "FAILFAST"})))
+    return records.select("record.*")
 
 
 def read_tombstone_file(spark: SparkSession, path: str) -> DataFrame:
