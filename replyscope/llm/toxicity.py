@@ -46,6 +46,7 @@ BATCH_DOCUMENTS = 100
 RATE = 0.02
 ROUNDS = 4  # of averaging, if there are several tasks
 LOGIT_STEP = 1 / 64  # log odds are counted in steps of this size to find the bars
+LOGIT_BINS = int(64 / LOGIT_STEP)
 
 LETTERS_AND_DIGITS = byte_class((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
@@ -133,8 +134,9 @@ def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             held.append(part)
             count += part.num_rows
             if count == TASK_DOCUMENTS:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held, count = [], 0
+                lot = pa.Table.from_batches(held).combine_chunks()
+                held, count = [], 0  # first, so that the lot's texts are held only once
+                yield lot
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
@@ -261,6 +263,20 @@ def _column(rows: pa.Table, name: str) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
+def logit_counts(model: ToxicityModel, rows: pa.Table) -> np.ndarray:
+    """How many clean and toxic texts of each guessed language have log odds in each step.
+
+    The network's responses take hundreds of bytes for each word, so it reads a few texts at a time.
+    """
+    found = np.zeros((model.language_words.shape[1], 2, LOGIT_BINS))
+    for low in range(0, len(rows), BATCH_DOCUMENTS):
+        part = rows.slice(low, BATCH_DOCUMENTS)
+        whole, head, first = _hashed_words(_column(part, "text"))
+        at = np.clip((model.logits(whole, head, first) + 32) / LOGIT_STEP, 0, LOGIT_BINS - 1).astype(int)
+        np.add.at(found, (model.languages(whole, first), np.asarray(_column(part, "toxic")), at), 1)
+    return found
+
+
 def calibrate(model: ToxicityModel, kept: DataFrame, toxic_share: float) -> None:
     """Learn to tell the languages apart, and shift each one's scores so that its best bar is THRESHOLD.
 
@@ -281,17 +297,7 @@ def calibrate(model: ToxicityModel, kept: DataFrame, toxic_share: float) -> None
     model.language_words = np.log(counts / counts.sum(axis=0)).astype(np.float32)
     model.language_words[0] = 0
     shared = kept.sparkSession.sparkContext.broadcast(model)
-    bins = int(64 / LOGIT_STEP)
-
-    def count_logits(rows: pa.Table) -> dict[str, np.ndarray]:
-        """How many clean and toxic texts of each guessed language have log odds in each step."""
-        whole, head, first = _hashed_lots(_column(rows, "text"))
-        at = np.clip((shared.value.logits(whole, head, first) + 32) / LOGIT_STEP, 0, bins - 1).astype(int)
-        found = np.zeros((counts.shape[1], 2, bins))
-        np.add.at(found, (shared.value.languages(whole, first), np.asarray(_column(rows, "toxic")), at), 1)
-        return {"found": found}
-
-    found = _counted(kept, count_logits).get("found", np.zeros((counts.shape[1], 2, bins)))
+    found = _counted(kept, lambda rows: {"found": logit_counts(shared.value, rows)}).get("found", np.zeros((counts.shape[1], 2, LOGIT_BINS)))
 
     def bar(clean: np.ndarray, bad: np.ndarray) -> float:
         """The middle of the widest range of log odds with the fewest weighted errors."""
@@ -365,7 +371,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, limit=1 << 20):
+            for part in text_slices(batch):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(shared.value.score(part.column("text")))], ["doc_id", "score"]
                 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from replyscope.llm import toxicity
@@ -90,3 +91,24 @@ def test_lots_hold_every_row_once():
     lots = list(toxicity._lots(iter(batches)))
     assert [len(lot) for lot in lots] == [8000, 8000, 4008]
     assert [n for lot in lots for n in lot.column("n").to_pylist()] == list(range(20_008))
+
+
+def test_bars_are_counted_over_a_few_texts_at_a_time():
+    """All texts count, but the network never holds its responses to more than one small lot."""
+    read = []
+
+    class Recorded(toxicity.ToxicityModel):
+        def logits(self, whole, head, first):
+            read.append(len(first) - 1)
+            return super().logits(whole, head, first)
+
+    rows = made_up_rows(1050)
+    table = pa.table({"text": [r[1] for r in rows], "toxic": [r[3] for r in rows]})
+    base = toxicity._network(toxicity._new_weights(np.zeros((2, 2 * toxicity.BUCKETS)), np.array([1, 1])))
+    model = Recorded(base.embedding, base.filters, base.filter_bias, base.output, base.bias)
+    found = toxicity.logit_counts(model, table)
+    assert sum(read) == len(rows) and max(read) <= toxicity.BATCH_DOCUMENTS
+    assert found.sum(axis=(0, 2)).tolist() == [sum(r[3] == label for r in rows) for label in (0, 1)]
+    whole, head, first = toxicity._hashed_lots(table.column("text").chunk(0))
+    at = np.clip((base.logits(whole, head, first) + 32) / toxicity.LOGIT_STEP, 0, toxicity.LOGIT_BINS - 1).astype(int)
+    assert (found.sum(axis=(0, 1)) == np.bincount(at, minlength=toxicity.LOGIT_BINS)).all()
