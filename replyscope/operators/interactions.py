@@ -25,7 +25,8 @@ SUPPORT = "support"
 UPSERT_KEY = ("user_tweet_id", "support_tweet_id", "gos_type")
 
 
-def _records(report: DataFrame, kind: str) -> DataFrame:
+def interaction_records(report: DataFrame) -> DataFrame:
+    """Turn report rows with their ``post_key``, ``reply_id`` and ``gos_type`` into interaction records."""
     return report.select(
         F.col("post_key").alias("user_tweet_id"),
         F.col("post_url").alias("user_tweet_url"),
@@ -35,13 +36,15 @@ def _records(report: DataFrame, kind: str) -> DataFrame:
         F.col("reply_ts").alias("support_tweet_date"),
         F.col("reply_text").alias("support_tweet_text"),
         F.col("gos").alias("support_gos"),
-        F.lit(kind).alias("gos_type"),
+        "gos_type",
     )
 
 
 def to_interactions(first_touch: DataFrame, first_support: DataFrame) -> DataFrame:
     """Turn report rows (with their ``post_key`` and ``reply_id``) into interaction records."""
-    return _records(first_touch, FIRST_TOUCH).unionByName(_records(first_support, SUPPORT))
+    kinds = ((first_touch, FIRST_TOUCH), (first_support, SUPPORT))
+    touch, support = (interaction_records(report.withColumn("gos_type", F.lit(kind))) for report, kind in kinds)
+    return touch.unionByName(support)
 
 
 def upsert_interactions(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from replyscope.operators import chains as chain_ops
 from replyscope.operators import roles as role_ops
 from replyscope.operators import store as store_ops
 from replyscope.operators import threads as thread_ops
-from replyscope.operators.interactions import to_interactions
+from replyscope.operators.interactions import FIRST_TOUCH, SUPPORT, interaction_records
 from replyscope.session import materialize, stored
 from replyscope.sources.export import export_seeds
 from replyscope.sources.sinks import read_latest, write_version
@@ -95,9 +95,10 @@ def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rule
     marked = mark_unanswered(store, chain_ops.chain_members(seeds, jumps), seeds_listed, tombstones)
     roles = materialize(thread_ops.roles_from_walk(walked, seeds))
     kept = thread_ops.first_seed_per_anchor(roles)
-    touch = thread_ops.thread_report(thread_ops.first_touch_pairs(kept), store, rules)
-    support = thread_ops.thread_report(thread_ops.first_support_pairs(kept), store, rules)
-    records = to_interactions(touch, support)
+    # Both kinds together, so that the texts are looked up once.
+    touch = thread_ops.first_touch_pairs(kept).withColumn("gos_type", F.lit(FIRST_TOUCH))
+    support = thread_ops.first_support_pairs(kept).withColumn("gos_type", F.lit(SUPPORT))
+    records = interaction_records(thread_ops.thread_report(touch.unionByName(support), store, rules, keep=("gos_type",)))
 
     def named(rows: DataFrame, key: str) -> DataFrame:
         return rows.join(names.withColumnRenamed("id", key), key)

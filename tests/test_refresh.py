@@ -6,10 +6,12 @@ All messages here are made up for the tests.
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
 
-from replyscope.config import Rules
+from replyscope.config import Marker, Rules
+from replyscope.operators import refresh
 from replyscope.operators.refresh import STATE_TABLES, build_state, refresh_threads, touched_conversations, unanswered_report
 from replyscope.operators.store import message_store
 from replyscope.session import materialize
@@ -98,3 +100,21 @@ def test_any_split_ends_in_the_same_state(spark, rules):
         state = refresh_threads(state, spark.createDataFrame(batch, MESSAGE), export, dead, rules)
         state = type(state)(*(materialize(getattr(state, name)) for name in STATE_TABLES))
     assert tables(state) == whole
+
+
+def test_texts_are_looked_up_once_for_both_kinds_of_records(spark, rules, monkeypatch):
+    """First-touch and support records come from one report over the stored texts."""
+    reported = []
+
+    def report(pairs, *args, real=refresh.thread_ops.thread_report, **kwargs):
+        reported.append(sorted(tuple(r) for r in pairs.select("post_key", "reply_id", "gos_type").collect()))
+        return real(pairs, *args, **kwargs)
+
+    monkeypatch.setattr(refresh.thread_ops, "thread_report", report)
+    signed = replace(rules, markers=(Marker("thread", "is_support", "signed", True),))
+    rows = [message(10), (11, 11, (BRAND,), "2024-01-01 01:00:00", "signed", "en", 10, None, False, 0, False, 0, None)]
+    store = materialize(message_store(spark.createDataFrame(rows, MESSAGE)))
+    state = build_state(store, spark.createDataFrame(listing([11], [11]), EXPORT), spark.createDataFrame([], "id long"), signed)
+    assert reported == [[(10, 11, "first_touch"), (10, 11, "support")]]
+    found = {(r.gos_type, r.user_tweet_text, r.support_tweet_text) for r in state.interactions.collect()}
+    assert found == {("first_touch", "text 10", "signed"), ("support", "text 10", "signed")}
