@@ -25,8 +25,11 @@ SUPPORT = "support"
 UPSERT_KEY = ("user_tweet_id", "support_tweet_id", "gos_type")
 
 
-def interaction_records(report: DataFrame) -> DataFrame:
-    """Turn report rows with their ``post_key``, ``reply_id`` and ``gos_type`` into interaction records."""
+def interaction_records(report: DataFrame, carried: tuple[str, ...] = ("gos_type",)) -> DataFrame:
+    """Turn report rows with their ``post_key``, ``reply_id`` and ``gos_type`` into interaction records.
+
+    ``carried`` names the columns that are taken over as they are.
+    """
     return report.select(
         F.col("post_key").alias("user_tweet_id"),
         F.col("post_url").alias("user_tweet_url"),
@@ -36,7 +39,7 @@ def interaction_records(report: DataFrame) -> DataFrame:
         F.col("reply_ts").alias("support_tweet_date"),
         F.col("reply_text").alias("support_tweet_text"),
         F.col("gos").alias("support_gos"),
-        "gos_type",
+        *carried,
     )
 
 

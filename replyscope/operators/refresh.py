@@ -59,19 +59,25 @@ class ThreadState:
         return ThreadState(**tables)
 
 
-def mark_unanswered(store: DataFrame, on_chain: DataFrame, export: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """Add ``unanswered``: whether the export lists the message as a customer's, and it is neither dead nor on a chain.
+def parsed_export(export: DataFrame, rules: Rules) -> DataFrame:
+    """``export_seeds`` of an export; one that is parsed already stays as it is."""
+    return export if "is_seed" in export.columns else export_seeds(export, rules)
 
-    ``export`` is the parsed export (see ``export_seeds``), ``on_chain`` lists ids on any seed's chain.
+
+def with_marks(names: DataFrame, on_chain: DataFrame, export: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """Add ``unanswered`` to ``names`` (``id``, ``conversation``), in one shuffle of ids.
+
+    It tells whether the export lists the message as a customer's, and it is neither dead nor on a
+    chain. ``export`` is the parsed export, ``on_chain`` lists ids on any seed's chain.
     """
-    listed = export.where(~F.col("is_seed")).select(F.col("message_id").alias("id")).where(F.col("id").isNotNull())
-    waiting = (
-        listed.distinct()
-        .join(tombstones.select("id").distinct(), "id", "left_anti")
-        .join(on_chain.select("id").distinct(), "id", "left_anti")
-        .withColumn("_waiting", F.lit(True))
+    listed = export.where(~F.col("is_seed")).select(F.col("message_id").alias("id"), F.lit(True).alias("listed"))
+    settled = tombstones.select("id").union(on_chain.select("id")).withColumn("settled", F.lit(True))
+    said = names.unionByName(listed, allowMissingColumns=True).unionByName(settled, allowMissingColumns=True)
+    marks = said.groupBy("id").agg(
+        F.max("conversation").alias("conversation"),
+        (F.coalesce(F.bool_or("listed"), F.lit(False)) & F.bool_or("settled").isNull()).alias("unanswered"),
     )
-    return store.join(waiting, "id", "left").withColumn("unanswered", F.coalesce("_waiting", F.lit(False))).drop("_waiting")
+    return marks.where(F.col("conversation").isNotNull())
 
 
 def unanswered_report(store: DataFrame) -> DataFrame:
@@ -84,39 +90,42 @@ def unanswered_report(store: DataFrame) -> DataFrame:
 
 def build_state(store: DataFrame, export: DataFrame, tombstones: DataFrame, rules: Rules) -> ThreadState:
     """Compute the thread state of whole conversations from their messages (see ``message_store``)."""
-    seeds_listed = export_seeds(export, rules)
-    seeds = thread_ops.stored_seeds(seeds_listed, store)
+    export = parsed_export(export, rules)
+    seeds = thread_ops.stored_seeds(export, store)
     links = materialize(chain_ops.parent_links(store, tombstones, role_ops.role_column(rules)))
     walked, jumps = chain_ops.walk_up(links)
     tops = store.select(F.col("id").alias("top_id"), F.col("in_reply_to_status_id").alias("above"))
     names = materialize(
         walked.select("id", "top_id").join(tops, "top_id").select("id", F.coalesce("above", "top_id").alias("conversation"))
     )
-    marked = mark_unanswered(store, chain_ops.chain_members(seeds, jumps), seeds_listed, tombstones)
+    # Stored, so that Spark knows how small they are and sends them to the texts, not the texts to them.
+    marks = stored(with_marks(names, chain_ops.chain_members(seeds, jumps), export, tombstones))
     roles = materialize(thread_ops.roles_from_walk(walked, seeds))
     kept = thread_ops.first_seed_per_anchor(roles)
     # Both kinds together, so that the texts are looked up once.
     touch = thread_ops.first_touch_pairs(kept).withColumn("gos_type", F.lit(FIRST_TOUCH))
     support = thread_ops.first_support_pairs(kept).withColumn("gos_type", F.lit(SUPPORT))
-    records = interaction_records(thread_ops.thread_report(touch.unionByName(support), store, rules, keep=("gos_type",)))
-
-    def named(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(names.withColumnRenamed("id", key), key)
-
-    return ThreadState(named(marked, "id"), named(roles, "seed_id"), named(records, "user_tweet_id"))
+    # Pairs get their conversation before their texts, which then need not be shuffled for it.
+    pairs = touch.unionByName(support).join(names.withColumnRenamed("id", "post_key"), "post_key")
+    carried = ("gos_type", "conversation")
+    records = interaction_records(thread_ops.thread_report(pairs, store, rules, keep=carried), carried)
+    return ThreadState(store.join(marks, "id"), roles.join(names.withColumnRenamed("id", "seed_id"), "seed_id"), records)
 
 
 def touched_conversations(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """Names of the conversations that a batch of raw copies may change, ``(conversation)``.
+    """Names of the stored conversations that a batch of raw copies may change, ``(conversation)``.
 
     A message changes the conversation that holds it, the one it answers into, and the one that
-    waited for it.
+    waited for it. Most messages start or continue conversations of their own batch, so the names
+    are few. They are stored, so that their true size is known: Spark then sends them to the tasks
+    that read the stored tables, instead of shuffling those tables with all their texts.
     """
     ids = materialize(
         batch.select(F.explode(F.array("id", "in_reply_to_status_id")).alias("id")).where(F.col("id").isNotNull()).distinct()
     )
     held = store.select("id", "conversation").join(ids, "id", "left_semi").select("conversation")
-    return materialize(held.union(ids).distinct())
+    waiting = store.select("conversation").join(ids.withColumnRenamed("id", "conversation"), "conversation", "left_semi")
+    return stored(held.union(waiting).distinct())
 
 
 def refresh_threads(

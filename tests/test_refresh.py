@@ -68,6 +68,15 @@ def test_only_conversations_of_the_batch_are_touched(spark, rules):
     assert sorted(r.post_id for r in unanswered_report(after.store).collect()) == ["12", "21", "30"]
 
 
+def test_conversations_that_start_in_the_batch_are_not_looked_up(spark, rules):
+    """Only stored conversations are named, so the names stay few however large the batch is."""
+    stored_rows = spark.createDataFrame([(10, 10), (11, 10), (21, 20)], "id long, conversation long")
+    batch = [message(i, i - 1 if i % 2 else None) for i in range(100, 160)]
+    for more, names in (([], set()), ([message(12, 11)], {10}), ([message(20)], {20})):
+        touched = touched_conversations(stored_rows, spark.createDataFrame(batch + more, MESSAGE))
+        assert {r.conversation for r in touched.collect()} == names
+
+
 def test_rows_of_other_conversations_are_not_computed_again(spark, rules):
     rows = [message(10), message(11, 10, BRAND), message(30), message(31, 30, BRAND)]
     export = spark.createDataFrame(listing([11, 31], {11, 31}), EXPORT)
