@@ -18,7 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from replyscope.config import Rules
 from replyscope.operators import store as store_ops
 from replyscope.operators import wall as wall_ops
-from replyscope.operators.refresh import STATE_TABLES, ThreadState, build_state, refresh_threads, unanswered_report
+from replyscope.operators.refresh import (
+    STATE_TABLES, ThreadState, build_state, parsed_export, refresh_threads, unanswered_report,
+)
+from replyscope.session import stored
 from replyscope.sources.sinks import committed_versions, read_latest, remove_own_output, version_path, write_version
 
 
@@ -53,9 +56,13 @@ def start_thread_refresh(
     """
     state_dir = state_dir.rstrip("/")
     if _latest_version(spark, state_dir) is None:
-        empty = spark.createDataFrame([], source_schema)
-        build_state(store_ops.message_store(empty), export, tombstones, rules).save(state_dir, version=0)
+        # Without messages nothing of the export or the tombstones counts.
+        empty = spark.read.schema(source_schema).parquet(source_dir).limit(0)
+        build_state(store_ops.message_store(empty), export.limit(0), tombstones.limit(0), rules).save(state_dir, version=0)
         write_version(accounts, f"{state_dir}/accounts", 0)
+    # Every batch looks up messages in both, so links are parsed and dead ids collapsed once.
+    listed = stored(parsed_export(export, rules).select("seed_ord", "message_id", "is_seed").where("message_id IS NOT NULL"))
+    dead = stored(tombstones.select("id").distinct())
 
     written: dict[int, list[str]] = {}
 
@@ -66,7 +73,7 @@ def start_thread_refresh(
             for path in written.pop(version):
                 remove_own_output(session, path)
         before = _state_at(session, state_dir, batch_id)
-        after = refresh_threads(before, batch, export, tombstones, rules)
+        after = refresh_threads(before, batch, listed, dead, rules)
         saved = after.save(state_dir, version=batch_id + 1)
         known = session.read.parquet(version_path(f"{state_dir}/accounts", batch_id))
         write_version(store_ops.upsert_accounts(known, batch), f"{state_dir}/accounts", batch_id + 1)
